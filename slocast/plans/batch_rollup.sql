@@ -1,0 +1,52 @@
+-- Per-second host rollup: last sample joined with latency statistics, SLO flagged.
+WITH s AS (
+WITH m AS (
+    SELECT DISTINCT topic, "partition", "offset", key, value FROM stat_messages
+), f AS (
+    SELECT "partition", "offset", decode(key) AS series_id,
+           list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
+                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+    FROM m
+), p AS (
+    SELECT series_id, "partition", "offset",
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS epoch,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS cpu,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS mem
+    FROM f
+)
+SELECT series_id, make_timestamp(epoch * 1000000) AS ts, cpu, mem, "partition", "offset"
+FROM p
+WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND cpu IS NOT NULL AND mem IS NOT NULL
+
+), r AS (
+WITH m AS (
+    SELECT DISTINCT topic, "partition", "offset", key, value FROM response_messages
+), f AS (
+    SELECT "partition", "offset", decode(key) AS series_id,
+           list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
+                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+    FROM m
+), p AS (
+    SELECT series_id, "partition", "offset",
+           CASE WHEN len(f) = 2 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS millis,
+           CASE WHEN len(f) = 2 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS epoch
+    FROM f
+)
+SELECT series_id, make_timestamp(epoch * 1000000) AS ts, millis AS response_ms, "partition", "offset"
+FROM p
+WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND millis IS NOT NULL AND millis >= 0
+
+), last AS (
+    SELECT series_id, ts, arg_max(cpu, ("offset", "partition")) AS cpu,
+           arg_max(mem, ("offset", "partition")) AS mem
+    FROM s GROUP BY series_id, ts
+), lat AS (
+    SELECT series_id, ts, CAST(sum(response_ms) AS BIGINT) AS summation, count(*) AS count,
+           max(response_ms) AS max, count(*) FILTER (WHERE response_ms >= 70) AS violations
+    FROM r WHERE response_ms > 0 GROUP BY series_id, ts
+)
+SELECT last.series_id, last.ts, cpu, mem, summation, count, max, violations,
+       CAST(floor(summation / count) AS BIGINT) AS mean,
+       violations > 0 OR floor(summation / count) >= 70 AS violation
+FROM last JOIN lat USING (series_id, ts)
+WHERE cpu <> 0

@@ -1,0 +1,17 @@
+-- Valid request-latency messages, one row per (topic, partition, offset); 0 ms kept.
+WITH m AS (
+    SELECT DISTINCT topic, "partition", "offset", key, value FROM response_messages
+), f AS (
+    SELECT "partition", "offset", decode(key) AS series_id,
+           list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
+                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+    FROM m
+), p AS (
+    SELECT series_id, "partition", "offset",
+           CASE WHEN len(f) = 2 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS millis,
+           CASE WHEN len(f) = 2 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS epoch
+    FROM f
+)
+SELECT series_id, make_timestamp(epoch * 1000000) AS ts, millis AS response_ms, "partition", "offset"
+FROM p
+WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND millis IS NOT NULL AND millis >= 0

@@ -1,0 +1,18 @@
+-- Valid host-sample messages, one row per (topic, partition, offset).
+WITH m AS (
+    SELECT DISTINCT topic, "partition", "offset", key, value FROM stat_messages
+), f AS (
+    SELECT "partition", "offset", decode(key) AS series_id,
+           list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
+                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+    FROM m
+), p AS (
+    SELECT series_id, "partition", "offset",
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS epoch,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS cpu,
+           CASE WHEN len(f) = 3 AND regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS mem
+    FROM f
+)
+SELECT series_id, make_timestamp(epoch * 1000000) AS ts, cpu, mem, "partition", "offset"
+FROM p
+WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND cpu IS NOT NULL AND mem IS NOT NULL
