@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slocast import SLO_MS
 from slocast.operators import messages as M
+from slocast.operators import quality as Q
 from slocast.operators import rollup as R
 from slocast.session import scratch_path
 from slocast.sources.sinks import write_by_date, write_table
@@ -79,3 +80,48 @@ def batch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rollup_keep_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollup variant counting 0 ms replies and keeping zero-cpu seconds."""
     return rollup_frame(spark, tables_dir, keep_zeros=True)
+
+
+def message_dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic row, message, copy, valid, rejected and same-value counts."""
+    return Q.message_dedup_audit(read_table(spark, tables_dir, "stat_messages"),
+                                 read_table(spark, tables_dir, "response_messages"))
+
+
+def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lateness of messages per topic and host."""
+    return Q.late_message_report(
+        M.parse_stats_with_broker_time(read_table(spark, tables_dir, "stat_messages")),
+        M.parse_responses_with_broker_time(read_table(spark, tables_dir, "response_messages")))
+
+
+def sample_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of seconds without a host sample."""
+    samples = M.parse_stats(read_table(spark, tables_dir, "stat_messages"), dedupe=False)
+    return Q.sample_gaps(R.latest_stats(samples, with_counts=False))
+
+
+def host_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series sending samples, latencies, both or neither, against the inventory."""
+    return Q.host_coverage(read_table(spark, tables_dir, "hosts"), parse_stats(spark, tables_dir),
+                           parse_responses(spark, tables_dir), rollup_frame(spark, tables_dir))
+
+
+def hourly_host_slo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly SLO summary per host."""
+    return Q.hourly_host_slo(rollup_frame(spark, tables_dir))
+
+
+def worst_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hosts with most violating seconds."""
+    return Q.worst_hosts(rollup_frame(spark, tables_dir))
+
+
+def role_slo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violating seconds per host role and hour."""
+    return Q.role_slo_summary(rollup_frame(spark, tables_dir), read_table(spark, tables_dir, "hosts"))
+
+
+def minute_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate per-host, per-minute latency percentiles."""
+    return Q.minute_latency_percentiles(parse_responses(spark, tables_dir))
