@@ -70,8 +70,8 @@ SELECT p.series_id, lines, rejected, missing_metric,
        coalesce(CAST(epoch(last_ts) - epoch(first_ts) + 1 - records AS BIGINT), 0) AS missing_seconds
 FROM per_kind p LEFT JOIN kept k USING (series_id)"""
 
-# Records with the stand-in score, alarms (threshold 0.5), next violation and both labels.
-LABELLED_CTE = ARCHIVE_RECORDS_CTE + r""",
+# Stand-in score, alarms (threshold 0.5), next violation and both labels over ``records``.
+LABELS_CTE = r"""
 scored AS (
     SELECT *, coalesce(abs(cpu - lag(cpu) OVER w) / 100.0, 0.0) AS score,
            max(seq) OVER (PARTITION BY series_id) AS max_seq
@@ -100,19 +100,10 @@ scored AS (
     SELECT * FROM forgiven WHERE seq <= max_seq - 50
 )"""
 
-RAISE_ALARMS_SQL = f"""WITH {LABELLED_CTE}
-SELECT series_id, seq, ts, score, alarm FROM alarmed"""
-
-NEXT_VIOLATION_SQL = f"""WITH {LABELLED_CTE}
-SELECT series_id, seq, violation, nv FROM alarmed"""
-
-LABELS_DOCUMENTED_SQL = f"""WITH {LABELLED_CTE}
-SELECT series_id, seq, alarm, violation, doc_label AS label, lead_score, lead_records FROM documented"""
-
-LABEL_RECORDS_SQL = f"""WITH {LABELLED_CTE}
-SELECT series_id, seq, alarm, violation, label, lead_score, lead_records FROM final"""
+# Records with the stand-in score, alarms (threshold 0.5), next violation and both labels.
+LABELLED_CTE = ARCHIVE_RECORDS_CTE + "," + LABELS_CTE
 
-EVALUATE_ALARMS_SQL = f"""WITH {LABELLED_CTE},
+PER_SERIES_REPORT = """
 per AS (
     SELECT series_id,
            count(*) FILTER (WHERE label = 'TP') AS tp, count(*) FILTER (WHERE label = 'FP') AS fp,
@@ -125,6 +116,20 @@ SELECT s.series_id, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(tn, 0
        CASE WHEN tp + fp + tn + fn > 0 THEN (tp + tn) / (tp + fp + tn + fn) END AS accuracy
 FROM (SELECT DISTINCT series_id FROM records) s LEFT JOIN per USING (series_id)"""
 
+RAISE_ALARMS_SQL = f"""WITH {LABELLED_CTE}
+SELECT series_id, seq, ts, score, alarm FROM alarmed"""
+
+NEXT_VIOLATION_SQL = f"""WITH {LABELLED_CTE}
+SELECT series_id, seq, violation, nv FROM alarmed"""
+
+LABELS_DOCUMENTED_SQL = f"""WITH {LABELLED_CTE}
+SELECT series_id, seq, alarm, violation, doc_label AS label, lead_score, lead_records FROM documented"""
+
+LABEL_RECORDS_SQL = f"""WITH {LABELLED_CTE}
+SELECT series_id, seq, alarm, violation, label, lead_score, lead_records FROM final"""
+
+EVALUATE_ALARMS_SQL = f"WITH {LABELLED_CTE},{PER_SERIES_REPORT}"
+
 FLEET_CONFUSION_SQL = f"""WITH {LABELLED_CTE},
 c AS (
     SELECT count(DISTINCT series_id) AS series,

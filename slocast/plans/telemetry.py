@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast import SLO_MS
+from slocast.functions.time import epoch_seconds
+from slocast.operators import archive as A
+from slocast.operators import evaluate as E
 from slocast.operators import messages as M
 from slocast.operators import quality as Q
 from slocast.operators import rollup as R
 from slocast.session import scratch_path
 from slocast.sources.sinks import write_by_date, write_table
 from slocast.sources.tables import read_table
+from slocast.sources.topics import write_topic, write_topic_dump
 
 ROLLUP_COLUMNS = ["series_id", "ts", "cpu", "mem", "summation", "count", "max", "violations",
                   "mean", "violation"]
@@ -125,3 +129,47 @@ def role_slo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minute_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate per-host, per-minute latency percentiles."""
     return Q.minute_latency_percentiles(parse_responses(spark, tables_dir))
+
+
+def evaluate_rollups_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollup, number, stand-in score, alarm, label and report per host from live messages."""
+    rollups = rollup_frame(spark, tables_dir)
+    records = A.number_records(rollups.select("series_id", "ts", F.col("cpu").cast("double").alias("cpu"),
+                                              "violation"))
+    scored = E.stand_in_score(records)
+    return E.evaluate_per_series(scored, E.label_all(scored))
+
+
+def rollup_wire(rollups: DataFrame) -> DataFrame:
+    """Rollups in the rollup topic's wire format: host key and one JSON object per second."""
+    body = F.to_json(F.struct(
+        epoch_seconds(F.col("ts")).alias("timestamp"), "cpu", "mem", "summation", "count", "max",
+        "violations", "mean"))
+    return rollups.select("series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"))
+
+
+def publish_rollups_to(spark: SparkSession, tables_dir: str, out_dir: str,
+                       servers: str | None = None, topic: str = "aggregate") -> DataFrame:
+    """Publish rollups to the rollup topic (Kafka, or a topic dump) and append the JSON
+    lines to ``<out_dir>/archive``; returns what was published, read back from the sink."""
+    wire = rollup_wire(rollup_frame(spark, tables_dir))
+    staged = f"{out_dir}/staged"
+    wire.write.parquet(staged)
+    wire = spark.read.parquet(staged)
+    if servers:
+        write_topic(wire, servers, topic)
+    else:
+        write_topic_dump(wire, f"{out_dir}/topic", topic)
+    wire.select("value").write.mode("append").text(f"{out_dir}/archive")
+    if servers:
+        return wire
+    dump = spark.read.parquet(f"{out_dir}/topic")
+    parsed = F.from_json(F.col("value").cast("string"), "timestamp bigint")
+    return dump.select(F.col("key").cast("string").alias("series_id"),
+                       F.timestamp_seconds(parsed["timestamp"]).alias("ts"), "key",
+                       F.col("value").cast("string").alias("value"))
+
+
+def publish_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render, publish and archive the rollups; return the published messages."""
+    return publish_rollups_to(spark, tables_dir, scratch_path(spark, "publish_rollups"))

@@ -1,51 +1,54 @@
 """DuckDB SQL stating what the message and rollup jobs return (test oracles)."""
 
-PARSE_STATS_SQL = r"""
-WITH m AS (
-    SELECT DISTINCT topic, "partition", "offset", key, value FROM stat_messages
-), f AS (
-    SELECT "partition", "offset", decode(key) AS series_id,
+from slocast.plans.archive_sql import LABELS_CTE, PER_SERIES_REPORT
+
+# Valid messages of both topics, each once, with their broker time.
+PARSED_CTE = r"""
+stat_msgs AS (
+    SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" AS broker_ts FROM stat_messages
+), stat_fields AS (
+    SELECT topic, "partition", "offset", broker_ts, decode(key) AS series_id,
            list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
                           lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
-    FROM m
-), p AS (
-    SELECT series_id, "partition", "offset",
+    FROM stat_msgs
+), stat_typed AS (
+    SELECT topic, series_id, "partition", "offset", broker_ts,
            CASE WHEN len(f) = 3 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS epoch,
            CASE WHEN len(f) = 3 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS cpu,
            CASE WHEN len(f) = 3 AND regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS mem
-    FROM f
-)
-SELECT series_id, make_timestamp(epoch * 1000000) AS ts, cpu, mem, "partition", "offset"
-FROM p
-WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND cpu IS NOT NULL AND mem IS NOT NULL
-"""
-
-PARSE_RESPONSES_SQL = r"""
-WITH m AS (
-    SELECT DISTINCT topic, "partition", "offset", key, value FROM response_messages
-), f AS (
-    SELECT "partition", "offset", decode(key) AS series_id,
+    FROM stat_fields
+), s AS (
+    SELECT topic, series_id, make_timestamp(epoch * 1000000) AS ts, cpu, mem, "partition", "offset", broker_ts
+    FROM stat_typed
+    WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND cpu IS NOT NULL AND mem IS NOT NULL
+), resp_msgs AS (
+    SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" AS broker_ts FROM response_messages
+), resp_fields AS (
+    SELECT topic, "partition", "offset", broker_ts, decode(key) AS series_id,
            list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
                           lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
-    FROM m
-), p AS (
-    SELECT series_id, "partition", "offset",
+    FROM resp_msgs
+), resp_typed AS (
+    SELECT topic, series_id, "partition", "offset", broker_ts,
            CASE WHEN len(f) = 2 AND regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS millis,
            CASE WHEN len(f) = 2 AND regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS epoch
-    FROM f
-)
-SELECT series_id, make_timestamp(epoch * 1000000) AS ts, millis AS response_ms, "partition", "offset"
-FROM p
-WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND millis IS NOT NULL AND millis >= 0
-"""
-
-# Both parsed topics and the rollup as named CTEs, for the queries built on them.
-ROLLUP_CTE = f"""
-s AS (
-{PARSE_STATS_SQL}
+    FROM resp_fields
 ), r AS (
-{PARSE_RESPONSES_SQL}
-), last AS (
+    SELECT topic, series_id, make_timestamp(epoch * 1000000) AS ts, millis AS response_ms, "partition",
+           "offset", broker_ts
+    FROM resp_typed
+    WHERE series_id IS NOT NULL AND epoch IS NOT NULL AND millis IS NOT NULL AND millis >= 0
+)"""
+
+PARSE_STATS_SQL = f"""WITH {PARSED_CTE}
+SELECT series_id, ts, cpu, mem, "partition", "offset" FROM s"""
+
+PARSE_RESPONSES_SQL = f"""WITH {PARSED_CTE}
+SELECT series_id, ts, response_ms, "partition", "offset" FROM r"""
+
+# The parsed topics plus the per-second rollup and its two sides.
+ROLLUP_CTE = PARSED_CTE + r""",
+last AS (
     SELECT series_id, ts, arg_max(cpu, ("offset", "partition")) AS cpu,
            arg_max(mem, ("offset", "partition")) AS mem, count(*) AS samples
     FROM s GROUP BY series_id, ts
@@ -78,6 +81,22 @@ SELECT last.series_id, last.ts, cpu, mem, summation, count, max, violations, mea
        violations > 0 OR mean >= 70 AS violation
 FROM last JOIN lat0 USING (series_id, ts)"""
 
+INGEST_MESSAGES_SQL = f"""WITH {PARSED_CTE}
+SELECT topic, "partition", "offset", 'sample' AS kind, series_id, ts, cpu, mem,
+       CAST(NULL AS BIGINT) AS response_ms, broker_ts FROM s
+UNION ALL
+SELECT topic, "partition", "offset", 'response' AS kind, series_id, ts,
+       CAST(NULL AS INTEGER) AS cpu, CAST(NULL AS INTEGER) AS mem, response_ms, broker_ts FROM r"""
+
+LATE_MESSAGE_REPORT_SQL = f"""WITH {PARSED_CTE},
+both_topics AS (
+    SELECT topic, series_id, ts, broker_ts FROM s UNION ALL SELECT topic, series_id, ts, broker_ts FROM r
+)
+SELECT topic, series_id, count(*) AS messages,
+       count(*) FILTER (WHERE (epoch_us(broker_ts) - epoch_us(ts) - 1000000) / 1e6 > 6) AS late,
+       max((epoch_us(broker_ts) - epoch_us(ts) - 1000000) / 1e6) AS max_lateness_s
+FROM both_topics GROUP BY ALL"""
+
 MESSAGE_REJECTS_SQL = r"""
 WITH m AS (
     SELECT DISTINCT topic, "partition", "offset", key, value, 3 AS n_fields FROM stat_messages
@@ -145,36 +164,6 @@ SELECT series_id, ts + INTERVAL 1 SECOND AS gap_start, nxt - INTERVAL 1 SECOND A
        CAST(epoch(nxt) - epoch(ts) - 1 AS BIGINT) AS seconds
 FROM n WHERE nxt IS NOT NULL AND epoch(nxt) - epoch(ts) > 1"""
 
-LATE_MESSAGE_REPORT_SQL = r"""
-WITH s AS (
-    SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM stat_messages
-), r AS (
-    SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM response_messages
-), ps AS (
-    SELECT topic, decode(key) AS series_id, "timestamp" AS broker_ts,
-           list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
-                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f, 3 AS n
-    FROM s
-    UNION ALL
-    SELECT topic, decode(key) AS series_id, "timestamp" AS broker_ts,
-           list_transform(string_split(regexp_replace(decode(value), '^\s+|\s+$', '', 'g'), ','),
-                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f, 2 AS n
-    FROM r
-), v AS (
-    SELECT topic, series_id, broker_ts,
-           CASE WHEN n = 3 THEN TRY_CAST(f[1] AS BIGINT) ELSE TRY_CAST(f[2] AS BIGINT) END AS epoch_s
-    FROM ps
-    WHERE series_id IS NOT NULL AND len(f) = n
-      AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '-?[0-9]+')))
-      AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
-      AND (n = 2 OR (TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL))
-      AND (n = 3 OR TRY_CAST(f[1] AS BIGINT) >= 0)
-)
-SELECT topic, series_id, count(*) AS messages,
-       count(*) FILTER (WHERE (epoch_us(broker_ts) - (epoch_s + 1) * 1000000) / 1e6 > 6) AS late,
-       max((epoch_us(broker_ts) - (epoch_s + 1) * 1000000) / 1e6) AS max_lateness_s
-FROM v GROUP BY ALL"""
-
 MESSAGE_DEDUP_AUDIT_SQL = f"""WITH rej AS ({MESSAGE_REJECTS_SQL}),
 allm AS (SELECT * FROM stat_messages UNION ALL SELECT * FROM response_messages),
 msgs AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM allm)
@@ -189,3 +178,16 @@ SELECT t.topic,
        (SELECT count(*) FROM msgs WHERE msgs.topic = t.topic)
            - (SELECT count(*) FROM (SELECT DISTINCT key, value FROM msgs WHERE msgs.topic = t.topic)) AS same_value
 FROM (SELECT DISTINCT topic FROM allm) t"""
+
+EVALUATE_ROLLUPS_END_TO_END_SQL = f"""WITH {ROLLUP_CTE},
+records AS (
+    SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY ts) AS seq, ts,
+           CAST(cpu AS DOUBLE) AS cpu, violation
+    FROM rollup
+),{LABELS_CTE},{PER_SERIES_REPORT}"""
+
+PUBLISH_ROLLUPS_SQL = f"""WITH {ROLLUP_CTE}
+SELECT series_id, ts, encode(series_id) AS key,
+       to_json({{'timestamp': CAST(epoch(ts) AS BIGINT), 'cpu': cpu, 'mem': mem, 'summation': summation,
+                'count': count, 'max': max, 'violations': violations, 'mean': mean}}) AS value
+FROM rollup"""

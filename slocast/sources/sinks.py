@@ -11,11 +11,10 @@ from slocast.functions.time import utc_date
 def write_by_date(df: DataFrame, path: str, ts_col: str = "ts", mode: str = "overwrite") -> None:
     """Write a table partitioned by the UTC date of ``ts_col``.
 
-    Rows are clustered by date before writing so each task writes few files.
+    The writer sorts each task's rows by date locally; no task is handed a
+    whole day, so a busy day is written by many tasks in parallel.
     """
-    (df.withColumn("date", utc_date(F.col(ts_col)))
-       .repartition("date")
-       .write.mode(mode).partitionBy("date").parquet(path))
+    df.withColumn("date", utc_date(F.col(ts_col))).write.mode(mode).partitionBy("date").parquet(path)
 
 
 def read_by_date(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
