@@ -1,0 +1,19 @@
+"""Array expressions used on sparse representations and forecast distributions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def unpredicted_share(active: Column, predicted: Column) -> Column:
+    """Share of ``active`` elements missing from ``predicted`` (1.0 when nothing was predicted)."""
+    missing = F.when(predicted.isNull(), F.size(active)).otherwise(F.size(F.array_except(active, predicted)))
+    return F.when(F.size(active) == 0, F.lit(0.0)).otherwise(missing / F.size(active)).cast("double")
+
+
+def best_value(probabilities: Column, values: Column) -> Column:
+    """``struct(value, probability)`` of the most probable entry; ties go to the first (lowest) one."""
+    top = F.array_max(probabilities)
+    pos = F.array_position(probabilities, top)
+    return F.struct(F.element_at(values, pos.cast("int")).alias("value"), top.alias("probability"))

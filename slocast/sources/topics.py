@@ -22,15 +22,26 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
     return df.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def stream_path(path: str) -> str:
+    """File streams watch folders; a single ``.parquet`` file is watched through a glob."""
+    if path.endswith(".parquet"):
+        return path[:-1] + "[t]"
+    return path
+
+
+def read_files_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(path))
+
+
 def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet topic dump, as a batch or as a file stream."""
     if not stream:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return read_files_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def write_topic(df: DataFrame, servers: str, topic: str) -> None:
