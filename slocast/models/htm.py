@@ -1,0 +1,433 @@
+"""Sequence-learning kernels run per series inside grouped Arrow UDFs.
+
+These follow the published algorithms: the spatial pooler (Cui, Ahmad and
+Hawkins 2017), temporal memory (Hawkins and Ahmad 2016), the anomaly score as
+the share of active columns that were not predicted (Ahmad et al. 2017) and
+an online softmax classifier from active cells to value buckets (Cui et al.
+2016).  Everything is numpy on one series' state; Spark supplies the
+parallelism across series (see ``models.jobs``).
+"""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+
+from slocast.models.params import ClassifierParams, EncoderParams, MemoryParams, PoolerParams, Preset
+
+
+def encode(values: list[float], p: EncoderParams) -> np.ndarray:
+    """Active bit indices of the concatenated per-field encodings."""
+    bits = []
+    for i, x in enumerate(values):
+        x = min(max(float(x), p.lo), p.hi)
+        b = int(np.floor((x - p.lo) * (p.n - p.w) / (p.hi - p.lo) + 0.5))
+        bits.append(np.arange(b, b + p.w) + i * p.n)
+    return np.concatenate(bits)
+
+
+class SpatialPooler:
+    """Global-inhibition pooler: the ``active`` columns with most connected active inputs win.
+
+    Small inputs keep a dense permanence matrix with a potential mask; large
+    inputs (an upper level reading 24,576 cell bits) keep permanences only for
+    each column's potential pool, a fixed random sample of the inputs.
+    """
+
+    DENSE_LIMIT = 4_000_000
+
+    def __init__(self, n_inputs: int, p: PoolerParams, potential_pct: float | None = None):
+        rng = np.random.default_rng(p.seed)
+        self.p = p
+        self.n_inputs = n_inputs
+        pct = p.potential_pct if potential_pct is None else potential_pct
+        self.dense = n_inputs * p.columns <= self.DENSE_LIMIT
+        if self.dense:
+            self.pool = rng.random((p.columns, n_inputs), dtype=np.float32) < pct
+            init = rng.uniform(p.connected - 0.05, p.connected + 0.05, (p.columns, n_inputs))
+            self.perm = np.where(self.pool, np.clip(init, 0.0, 1.0), 0.0).astype(np.float32)
+        else:
+            k = max(1, int(round(n_inputs * pct)))
+            self.pool = np.sort(np.stack([rng.choice(n_inputs, size=k, replace=False)
+                                          for _ in range(p.columns)]), axis=1).astype(np.int32)
+            self.perm = np.clip(rng.uniform(p.connected - 0.05, p.connected + 0.05, self.pool.shape),
+                                0.0, 1.0).astype(np.float32)
+
+    def compute(self, active_bits: np.ndarray, learn: bool) -> np.ndarray:
+        if self.dense:
+            overlap = (self.perm[:, active_bits] >= self.p.connected).sum(axis=1)
+        else:
+            mask = np.zeros(self.n_inputs, dtype=bool)
+            mask[active_bits] = True
+            hit = mask[self.pool]
+            overlap = (hit & (self.perm >= self.p.connected)).sum(axis=1)
+        winners = np.sort(np.argsort(-overlap, kind="stable")[: self.p.active])
+        if learn:
+            if self.dense:
+                delta = np.full((len(winners), self.n_inputs), -self.p.decrement, dtype=np.float32)
+                delta[:, active_bits] = self.p.increment
+                rows = np.clip(self.perm[winners] + delta, 0.0, 1.0)
+                self.perm[winners] = np.where(self.pool[winners], rows, 0.0)
+            else:
+                h = hit[winners]
+                rows = self.perm[winners] + np.where(h, self.p.increment, -self.p.decrement).astype(np.float32)
+                self.perm[winners] = np.clip(rows, 0.0, 1.0)
+        return winners
+
+    def state(self) -> dict:
+        return {"perm": self.perm, "pool": self.pool}
+
+    def load(self, s: dict) -> None:
+        self.perm, self.pool = s["perm"], s["pool"]
+
+
+class TemporalMemory:
+    """Cells in columns learning transitions through dendritic segments."""
+
+    def __init__(self, columns: int, p: MemoryParams):
+        self.p = p
+        self.columns = columns
+        self.n_cells = columns * p.cells_per_column
+        self.rng = np.random.default_rng(p.seed)
+        cap = 1024
+        self.seg_cell = np.zeros(cap, dtype=np.int32)
+        self.seg_used = np.zeros(cap, dtype=np.int64)
+        self.syn_pre = np.full((cap, p.max_synapses_per_segment), -1, dtype=np.int32)
+        self.syn_perm = np.zeros((cap, p.max_synapses_per_segment), dtype=np.float32)
+        self.n_seg = 0
+        self.cell_nseg = np.zeros(self.n_cells, dtype=np.int32)
+        self.iteration = 0
+        self.active_cells = np.zeros(self.n_cells, dtype=bool)
+        self.winner_cells = np.zeros(0, dtype=np.int32)
+        self.seg_active = np.zeros(0, dtype=bool)
+        self.seg_matching = np.zeros(0, dtype=bool)
+        self.seg_npot = np.zeros(0, dtype=np.int32)
+
+    # --- segment bookkeeping -------------------------------------------------
+    def _grow_capacity(self) -> None:
+        cap = len(self.seg_cell) * 2
+        k = self.p.max_synapses_per_segment
+        self.seg_cell = np.resize(self.seg_cell, cap)
+        self.seg_used = np.resize(self.seg_used, cap)
+        pre = np.full((cap, k), -1, dtype=np.int32)
+        pre[: self.n_seg] = self.syn_pre[: self.n_seg]
+        perm = np.zeros((cap, k), dtype=np.float32)
+        perm[: self.n_seg] = self.syn_perm[: self.n_seg]
+        self.syn_pre, self.syn_perm = pre, perm
+
+    def _new_segment(self, cell: int) -> int:
+        if self.cell_nseg[cell] >= self.p.max_segments_per_cell:
+            own = np.flatnonzero(self.seg_cell[: self.n_seg] == cell)
+            seg = int(own[np.argmin(self.seg_used[own])])
+            self.syn_pre[seg] = -1
+            self.syn_perm[seg] = 0.0
+        else:
+            if self.n_seg == len(self.seg_cell):
+                self._grow_capacity()
+            seg = self.n_seg
+            self.n_seg += 1
+            self.seg_cell[seg] = cell
+            self.cell_nseg[cell] += 1
+        self.seg_used[seg] = self.iteration
+        return seg
+
+    def _adapt(self, seg: int, prev_active: np.ndarray) -> None:
+        pre = self.syn_pre[seg]
+        valid = pre >= 0
+        hit = valid & prev_active[np.where(valid, pre, 0)]
+        perm = self.syn_perm[seg]
+        perm = np.where(hit, perm + self.p.increment, np.where(valid, perm - self.p.decrement, perm))
+        perm = np.clip(perm, 0.0, 1.0)
+        dead = valid & (perm <= 0.0)
+        self.syn_pre[seg] = np.where(dead, -1, pre)
+        self.syn_perm[seg] = np.where(dead, 0.0, perm).astype(np.float32)
+
+    def _grow(self, seg: int, candidates: np.ndarray, n: int) -> None:
+        if n <= 0 or len(candidates) == 0:
+            return
+        pre = self.syn_pre[seg]
+        candidates = candidates[~np.isin(candidates, pre)]
+        if len(candidates) == 0:
+            return
+        n = min(n, len(candidates))
+        chosen = self.rng.choice(candidates, size=n, replace=False)
+        free = np.flatnonzero(pre < 0)
+        if len(free) < n:
+            used = np.flatnonzero(pre >= 0)
+            weakest = used[np.argsort(self.syn_perm[seg, used], kind="stable")[: n - len(free)]]
+            free = np.concatenate([free, weakest])
+        slots = free[:n]
+        self.syn_pre[seg, slots] = chosen
+        self.syn_perm[seg, slots] = self.p.initial_permanence
+
+    # --- one time step ------------------------------------------------------
+    def compute(self, active_columns: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Activate cells for ``active_columns``; return (active cells, predicted columns for next step)."""
+        cpc = self.p.cells_per_column
+        prev_active = self.active_cells
+        prev_winners = self.winner_cells
+        n = self.n_seg
+        seg_cell = self.seg_cell[:n]
+        seg_active = self.seg_active if len(self.seg_active) == n else np.zeros(n, dtype=bool)
+        seg_matching = self.seg_matching if len(self.seg_matching) == n else np.zeros(n, dtype=bool)
+        seg_npot = self.seg_npot if len(self.seg_npot) == n else np.zeros(n, dtype=np.int32)
+        seg_col = seg_cell // cpc
+        active = np.zeros(self.n_cells, dtype=bool)
+        winners = []
+        col_is_active = np.zeros(self.columns, dtype=bool)
+        col_is_active[active_columns] = True
+        act_segs = np.flatnonzero(seg_active & col_is_active[seg_col])
+        match_segs = np.flatnonzero(seg_matching & col_is_active[seg_col])
+        act_by_col: dict[int, list[int]] = {}
+        for s in act_segs:
+            act_by_col.setdefault(int(seg_col[s]), []).append(int(s))
+        match_by_col: dict[int, list[int]] = {}
+        for s in match_segs:
+            match_by_col.setdefault(int(seg_col[s]), []).append(int(s))
+        for c in active_columns:
+            c = int(c)
+            segs = act_by_col.get(c)
+            if segs:
+                cells = np.unique(seg_cell[segs])
+                active[cells] = True
+                winners.extend(cells.tolist())
+                if learn:
+                    for s in segs:
+                        self._adapt(s, prev_active)
+                        self._grow(s, prev_winners, self.p.new_synapses - int(seg_npot[s]))
+                        self.seg_used[s] = self.iteration
+                continue
+            active[c * cpc:(c + 1) * cpc] = True
+            msegs = match_by_col.get(c)
+            if msegs:
+                best = max(msegs, key=lambda s: (seg_npot[s], -s))
+                winner = int(seg_cell[best])
+                if learn:
+                    self._adapt(best, prev_active)
+                    self._grow(best, prev_winners, self.p.new_synapses - int(seg_npot[best]))
+                    self.seg_used[best] = self.iteration
+            else:
+                counts = self.cell_nseg[c * cpc:(c + 1) * cpc]
+                winner = c * cpc + int(np.argmin(counts))
+                if learn and len(prev_winners):
+                    seg = self._new_segment(winner)
+                    self._grow(seg, prev_winners, self.p.new_synapses)
+            winners.append(winner)
+        self.active_cells = active
+        self.winner_cells = np.array(sorted(set(winners)), dtype=np.int32)
+        self._update_segments()
+        self.iteration += 1
+        predicted_cols = np.unique(self.seg_cell[: self.n_seg][self.seg_active] // cpc)
+        return np.flatnonzero(active), predicted_cols
+
+    def _update_segments(self) -> None:
+        n = self.n_seg
+        pre = self.syn_pre[:n]
+        valid = pre >= 0
+        hit = valid & self.active_cells[np.where(valid, pre, 0)]
+        perm = self.syn_perm[:n]
+        self.seg_active = (hit & (perm >= self.p.connected)).sum(axis=1) >= self.p.activation_threshold
+        self.seg_npot = (hit & (perm > 0)).sum(axis=1).astype(np.int32)
+        self.seg_matching = self.seg_npot >= self.p.match_threshold
+
+    # --- activation-only copy for look-ahead --------------------------------
+    def context(self) -> tuple:
+        return (self.active_cells.copy(), self.winner_cells.copy(), self.seg_active.copy(),
+                self.seg_matching.copy(), self.seg_npot.copy(), self.iteration)
+
+    def restore(self, ctx: tuple) -> None:
+        (self.active_cells, self.winner_cells, self.seg_active, self.seg_matching, self.seg_npot,
+         self.iteration) = ctx
+
+    def state(self) -> dict:
+        n = self.n_seg
+        return {"seg_cell": self.seg_cell[:n], "seg_used": self.seg_used[:n], "syn_pre": self.syn_pre[:n],
+                "syn_perm": self.syn_perm[:n], "cell_nseg": self.cell_nseg,
+                "active_cells": self.active_cells, "winner_cells": self.winner_cells,
+                "iteration": np.array([self.iteration]), "rng": np.frombuffer(
+                    repr(self.rng.bit_generator.state).encode(), dtype=np.uint8)}
+
+    def load(self, s: dict) -> None:
+        n = len(s["seg_cell"])
+        cap = max(1024, 1 << int(np.ceil(np.log2(max(n, 1)))))
+        k = self.p.max_synapses_per_segment
+        self.seg_cell = np.zeros(cap, dtype=np.int32)
+        self.seg_cell[:n] = s["seg_cell"]
+        self.seg_used = np.zeros(cap, dtype=np.int64)
+        self.seg_used[:n] = s["seg_used"]
+        self.syn_pre = np.full((cap, k), -1, dtype=np.int32)
+        self.syn_pre[:n] = s["syn_pre"]
+        self.syn_perm = np.zeros((cap, k), dtype=np.float32)
+        self.syn_perm[:n] = s["syn_perm"]
+        self.n_seg = n
+        self.cell_nseg = s["cell_nseg"]
+        self.active_cells = s["active_cells"]
+        self.winner_cells = s["winner_cells"]
+        self.iteration = int(s["iteration"][0])
+        import ast
+        self.rng.bit_generator.state = ast.literal_eval(bytes(s["rng"]).decode())
+        self._update_segments()
+
+
+class Classifier:
+    """Per-horizon softmax over value buckets, weights kept only for cells seen."""
+
+    def __init__(self, n_cells: int, p: ClassifierParams, lo: float = 0.0, hi: float = 100.0):
+        self.p = p
+        self.lo, self.hi = lo, hi
+        self.row_of = np.full(n_cells, -1, dtype=np.int64)
+        self.w = np.zeros((p.steps, 64, p.buckets), dtype=np.float32)
+        self.n_rows = 0
+        self.bucket_sum = np.zeros(p.buckets)
+        self.bucket_n = np.zeros(p.buckets)
+        self.history: list[np.ndarray] = []
+
+    def bucket(self, x: float) -> int:
+        x = min(max(float(x), self.lo), self.hi)
+        return int(round((x - self.lo) / (self.hi - self.lo) * (self.p.buckets - 1)))
+
+    def _rows(self, cells: np.ndarray, create: bool) -> np.ndarray:
+        rows = self.row_of[cells]
+        if create and (rows < 0).any():
+            new = cells[rows < 0]
+            need = self.n_rows + len(new)
+            if need > self.w.shape[1]:
+                cap = max(need, self.w.shape[1] * 2)
+                w = np.zeros((self.p.steps, cap, self.p.buckets), dtype=np.float32)
+                w[:, : self.n_rows] = self.w[:, : self.n_rows]
+                self.w = w
+            self.row_of[new] = np.arange(self.n_rows, need)
+            self.n_rows = need
+            rows = self.row_of[cells]
+        return rows[rows >= 0]
+
+    def values(self) -> np.ndarray:
+        centers = self.lo + np.arange(self.p.buckets) * (self.hi - self.lo) / (self.p.buckets - 1)
+        return np.where(self.bucket_n > 0, self.bucket_sum / np.maximum(self.bucket_n, 1), centers)
+
+    def infer(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Most probable value and its probability for each horizon (ties: lowest bucket)."""
+        rows = self._rows(cells, create=False)
+        logits = self.w[:, rows].sum(axis=1) if len(rows) else np.zeros((self.p.steps, self.p.buckets))
+        logits = logits - logits.max(axis=1, keepdims=True)
+        prob = np.exp(logits)
+        prob /= prob.sum(axis=1, keepdims=True)
+        best = prob.argmax(axis=1)
+        return self.values()[best], prob[np.arange(self.p.steps), best]
+
+    def learn(self, cells: np.ndarray, actual: float) -> None:
+        b = self.bucket(actual)
+        self.bucket_sum[b] += actual
+        self.bucket_n[b] += 1
+        self.history.append(cells)
+        self.history = self.history[-(self.p.steps + 1):]
+        for k in range(1, self.p.steps + 1):
+            if len(self.history) <= k:
+                break
+            rows = self._rows(self.history[-1 - k], create=True)
+            if not len(rows):
+                continue
+            logits = self.w[k - 1, rows].sum(axis=0)
+            prob = np.exp(logits - logits.max())
+            prob /= prob.sum()
+            err = -prob
+            err[b] += 1.0
+            self.w[k - 1, rows] += (self.p.alpha * err).astype(np.float32)
+
+    def state(self) -> dict:
+        hist = self.history
+        lens = np.array([len(h) for h in hist], dtype=np.int64)
+        return {"row_of": self.row_of, "w": self.w[:, : self.n_rows], "bucket_sum": self.bucket_sum,
+                "bucket_n": self.bucket_n, "hist_len": lens,
+                "hist": np.concatenate(hist) if hist else np.zeros(0, dtype=np.int64)}
+
+    def load(self, s: dict) -> None:
+        self.row_of = s["row_of"]
+        self.n_rows = s["w"].shape[1]
+        self.w = np.ascontiguousarray(s["w"]) if self.n_rows else self.w
+        self.bucket_sum, self.bucket_n = s["bucket_sum"], s["bucket_n"]
+        parts = np.split(s["hist"], np.cumsum(s["hist_len"])[:-1]) if len(s["hist_len"]) else []
+        self.history = list(parts)
+
+
+class Network:
+    """A preset's topology: encoder -> (pooler -> memory) x levels -> score [-> classifier]."""
+
+    def __init__(self, preset: Preset):
+        self.preset = preset
+        p = preset
+        n_in = p.encoder.n * len(p.fields)
+        self.levels = []
+        for level in range(p.levels):
+            pooler = SpatialPooler(n_in, p.pooler, None if level == 0 else p.upper_potential_pct)
+            memory = TemporalMemory(p.pooler.columns, p.memory)
+            self.levels.append((pooler, memory))
+            n_in = p.pooler.columns * p.memory.cells_per_column
+        self.classifier = Classifier(n_in, p.classifier) if p.classify else None
+        self.predicted = np.zeros(0, dtype=np.int64)
+        self.last_seq = 0
+        self.last_ts = -(2 ** 62)
+
+    def step(self, values: list[float], learn: bool) -> dict:
+        """One record: returns active columns/cells, anomaly score and forecasts of the top level."""
+        bits = encode(values[: len(self.preset.fields)], self.preset.encoder)
+        inputs = bits
+        cols = cells = predicted = None
+        for pooler, memory in self.levels:
+            cols = pooler.compute(inputs, learn)
+            cells, predicted = memory.compute(cols, learn)
+            inputs = cells
+        score = 1.0 if self.last_seq == 0 and not len(self.predicted) else \
+            float(len(np.setdiff1d(cols, self.predicted)) / len(cols)) if len(cols) else 0.0
+        self.predicted = predicted
+        out = {"columns": cols, "cells": cells, "predicted": predicted, "score": score}
+        if self.classifier is not None:
+            if learn:
+                self.classifier.learn(cells, values[0])
+            out["forecasts"], out["confidences"] = self.classifier.infer(cells)
+        return out
+
+    def look_ahead(self, values: list[float], forecasts: np.ndarray | None, steps: int,
+                   mode: str = "forecast") -> list[float]:
+        """Scores of ``steps`` further frozen steps fed forecasts (or the same value), state untouched."""
+        saved = [m.context() for _, m in self.levels]
+        saved_pred = self.predicted
+        scores = []
+        for k in range(steps):
+            if mode == "forecast" and forecasts is not None:
+                nxt = [float(forecasts[k])] + list(values[1:])
+            else:
+                nxt = list(values)
+            scores.append(self.step(nxt, learn=False)["score"])
+        for (_, m), ctx in zip(self.levels, saved):
+            m.restore(ctx)
+        self.predicted = saved_pred
+        return scores
+
+    # --- persistence ----------------------------------------------------------
+    def to_bytes(self) -> bytes:
+        arrays = {"predicted": self.predicted, "last_seq": np.array([self.last_seq]),
+                  "last_ts": np.array([self.last_ts])}
+        for i, (pooler, memory) in enumerate(self.levels):
+            arrays.update({f"sp{i}_{k}": v for k, v in pooler.state().items()})
+            arrays.update({f"tm{i}_{k}": v for k, v in memory.state().items()})
+        if self.classifier is not None:
+            arrays.update({f"cl_{k}": v for k, v in self.classifier.state().items()})
+        buf = io.BytesIO()
+        np.savez_compressed(buf, **arrays)
+        return buf.getvalue()
+
+    @classmethod
+    def from_bytes(cls, preset: Preset, payload: bytes) -> "Network":
+        net = cls(preset)
+        z = np.load(io.BytesIO(payload), allow_pickle=False)
+        net.predicted = z["predicted"]
+        net.last_seq = int(z["last_seq"][0])
+        net.last_ts = int(z["last_ts"][0])
+        for i, (pooler, memory) in enumerate(net.levels):
+            pooler.load({k[len(f"sp{i}_"):]: z[k] for k in z.files if k.startswith(f"sp{i}_")})
+            memory.load({k[len(f"tm{i}_"):]: z[k] for k in z.files if k.startswith(f"tm{i}_")})
+        if net.classifier is not None:
+            net.classifier.load({k[3:]: z[k] for k in z.files if k.startswith("cl_")})
+        return net

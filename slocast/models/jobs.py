@@ -1,0 +1,131 @@
+"""Spark jobs that train and run the sequence models, one series per task.
+
+The model is sequential within a series, so the unit of parallelism is the
+series: records are grouped by ``series_id`` and co-grouped with the series'
+latest snapshot, and a grouped Arrow UDF runs the series' records in order.
+Long histories are fed in time slices; each slice resumes from the snapshot
+the previous slice saved, so no task ever holds more than one slice of one
+series, and a lost task simply reruns its slice from the same snapshot.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slocast.models import store
+from slocast.models.htm import Network
+from slocast.models.params import Preset
+from slocast.sources.versioned import path_exists
+
+STEPS = 7
+OUTPUT_SCHEMA = (
+    "kind string, series_id string, seq long, ts timestamp, actual double, "
+    "forecasts array<double>, confidences array<double>, anomaly_score double, scores array<double>, "
+    "step_ms double, columns array<int>, cells array<int>, predicted array<int>, "
+    "preset string, version long, last_seq long, params string, chunk int, chunks int, payload binary")
+SCORE_COLUMNS = ["series_id", "seq", "ts", "actual", "forecasts", "confidences", "anomaly_score", "scores",
+                 "step_ms", "columns", "cells", "predicted"]
+OUT_NAMES = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
+
+
+def _series_fn(preset: Preset, learn: bool, lookahead: int, mode: str, detail: bool, save: bool):
+    params = json.dumps(preset.as_dict(), sort_keys=True)
+
+    def fn(key, recs: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        series_id = key[0]
+        snap = store.payload_of(models)
+        if snap is None:
+            net, version = Network(preset), 0
+        else:
+            net, version = Network.from_bytes(preset, snap[0]), snap[1]
+        recs = recs.sort_values("seq")
+        recs = recs[recs["seq"] > net.last_seq]
+        if recs.empty:
+            return pd.DataFrame(columns=OUT_NAMES)
+        rows = []
+        fields = list(preset.fields)
+        values = recs[fields].to_numpy(dtype="float64")
+        for (seq, ts), vals in zip(zip(recs["seq"], recs["ts"]), values):
+            t0 = time.perf_counter()
+            out = net.step(list(vals), learn)
+            ahead = net.look_ahead(list(vals), out.get("forecasts"), lookahead, mode) if lookahead else []
+            net.last_seq = int(seq)
+            row = {"kind": "score", "series_id": series_id, "seq": int(seq), "ts": ts, "actual": float(vals[0]),
+                   "anomaly_score": out["score"], "scores": [out["score"]] + ahead if lookahead else None,
+                   "step_ms": (time.perf_counter() - t0) * 1000.0}
+            if "forecasts" in out:
+                row["forecasts"] = out["forecasts"].tolist()
+                row["confidences"] = out["confidences"].tolist()
+            if detail:
+                row["columns"] = out["columns"].astype(int).tolist()
+                row["cells"] = out["cells"].astype(int).tolist()
+                row["predicted"] = out["predicted"].astype(int).tolist()
+            rows.append(row)
+        frames = [pd.DataFrame(rows)]
+        if save:
+            snap_rows = store.snapshot_rows(series_id, preset.name, version + 1, net.last_seq, params,
+                                            net.to_bytes())
+            snap_rows.insert(0, "kind", "model")
+            frames.append(snap_rows)
+        out_df = pd.concat(frames, ignore_index=True)
+        for c in OUT_NAMES:
+            if c not in out_df:
+                out_df[c] = None
+        out_df = out_df[OUT_NAMES].astype(object)
+        return out_df.where(out_df.notna(), None)
+    return fn
+
+
+def run_series(records: DataFrame, models: DataFrame, preset: Preset, learn: bool, lookahead: int = 0,
+               mode: str = "forecast", detail: bool = False, save: bool = True) -> DataFrame:
+    """Run each series' records through its latest snapshot; returns score and snapshot rows."""
+    cols = ["series_id", "seq", "ts"] + list(preset.fields)
+    recs = records.select(*cols)
+    fn = _series_fn(preset, learn, lookahead, mode, detail, save)
+    return recs.groupBy("series_id").cogroup(models.groupBy("series_id")).applyInPandas(fn, OUTPUT_SCHEMA)
+
+
+def time_slices(spark: SparkSession, records: DataFrame, slice_seconds: int) -> list[tuple[int, int]]:
+    b = records.agg(F.min(F.unix_seconds("ts")).alias("lo"), F.max(F.unix_seconds("ts")).alias("hi")).first()
+    if b["lo"] is None:
+        return []
+    start = b["lo"] - b["lo"] % slice_seconds
+    return [(t, t + slice_seconds) for t in range(start, b["hi"] + 1, slice_seconds)]
+
+
+def process_in_slices(spark: SparkSession, records: DataFrame, preset: Preset, state_dir: str,
+                      out_dir: str, learn: bool, start_models: DataFrame | None = None,
+                      lookahead: int = 0, mode: str = "forecast", detail: bool = False,
+                      slice_seconds: int = 86_400) -> DataFrame:
+    """Feed records slice by slice, snapshotting after each slice into ``state_dir``.
+
+    ``start_models`` seeds the first slice (e.g. trained models for scoring);
+    later slices resume from ``state_dir``.  Score rows are appended below
+    ``out_dir/scores`` and returned.
+    """
+    scores_path = f"{out_dir}/scores"
+    for i, (lo, hi) in enumerate(time_slices(spark, records, slice_seconds)):
+        part = records.where((F.unix_seconds("ts") >= lo) & (F.unix_seconds("ts") < hi))
+        if i == 0 and start_models is not None:
+            models = start_models
+        else:
+            models = store.load_latest(spark, state_dir, preset.name)
+        out = run_series(part, models.select(*store.MODEL_COLUMNS), preset, learn, lookahead, mode, detail)
+        staged = f"{out_dir}/_slice={i}"
+        out.write.mode("overwrite").parquet(staged)
+        out = spark.read.parquet(staged)
+        store.save_models(out.where(F.col("kind") == "model").select(*store.MODEL_COLUMNS), state_dir)
+        out.where(F.col("kind") == "score").select(*SCORE_COLUMNS).write.mode("append").parquet(scores_path)
+    return read_scores(spark, scores_path)
+
+
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f for f in OUTPUT_SCHEMA.split(", ") if f.split(" ")[0] in SCORE_COLUMNS)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*SCORE_COLUMNS)
+

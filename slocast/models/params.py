@@ -1,0 +1,88 @@
+"""Model presets and their parameters.
+
+Values are those the original deployment configured live: encoder 21 of 500
+bits per field over [0, 100]; pooler 2,048 columns, 40 active, potential 80 %,
+connected at 0.1, increment 0.0001, decrement 0.0005, no boosting, seed 2045;
+memory 12 cells per column, 20 new synapses, at most 32 synapses per segment
+and 128 segments per cell, initial permanence 0.21, increment and decrement
+0.1, match threshold 9, activation threshold 12; classifier alpha 0.005 over
+steps 1 to 7.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict, dataclass, field, replace
+
+
+@dataclass(frozen=True)
+class EncoderParams:
+    lo: float = 0.0
+    hi: float = 100.0
+    n: int = 500
+    w: int = 21
+
+
+@dataclass(frozen=True)
+class PoolerParams:
+    columns: int = 2048
+    active: int = 40
+    potential_pct: float = 0.8
+    connected: float = 0.1
+    increment: float = 0.0001
+    decrement: float = 0.0005
+    seed: int = 2045
+
+
+@dataclass(frozen=True)
+class MemoryParams:
+    cells_per_column: int = 12
+    new_synapses: int = 20
+    max_synapses_per_segment: int = 32
+    max_segments_per_cell: int = 128
+    initial_permanence: float = 0.21
+    connected: float = 0.5
+    increment: float = 0.1
+    decrement: float = 0.1
+    match_threshold: int = 9
+    activation_threshold: int = 12
+    seed: int = 1960
+
+
+@dataclass(frozen=True)
+class ClassifierParams:
+    alpha: float = 0.005
+    steps: int = 7
+    buckets: int = 101
+
+
+@dataclass(frozen=True)
+class Preset:
+    """A model topology: which fields feed it, how many levels, which outputs it keeps."""
+    name: str
+    fields: tuple[str, ...] = ("cpu",)
+    levels: int = 1
+    classify: bool = True
+    encoder: EncoderParams = field(default_factory=EncoderParams)
+    pooler: PoolerParams = field(default_factory=PoolerParams)
+    memory: MemoryParams = field(default_factory=MemoryParams)
+    # The upper pooler sees 24,576 cell bits; a dense 80 % potential pool would
+    # need 200 MB per host, so the upper level samples a sparse pool instead.
+    upper_potential_pct: float = 0.02
+    classifier: ClassifierParams = field(default_factory=ClassifierParams)
+
+    def as_dict(self) -> dict:
+        return asdict(self)
+
+
+SINGLE = Preset("single")
+STACKED = Preset("stacked", levels=2)
+STACKED_MULTI = Preset("stacked_multi", fields=("cpu", "mem"), levels=2, classify=False)
+PRESETS = {p.name: p for p in (SINGLE, STACKED, STACKED_MULTI)}
+
+
+def small(preset: Preset) -> Preset:
+    """A scaled-down copy of a preset for quick runs and tests."""
+    return replace(preset, pooler=replace(preset.pooler, columns=256, active=10),
+                   memory=replace(preset.memory, cells_per_column=4, new_synapses=8,
+                                  max_synapses_per_segment=16, match_threshold=4,
+                                  activation_threshold=6))

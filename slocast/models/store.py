@@ -1,0 +1,70 @@
+"""Versioned model snapshots stored as Parquet rows.
+
+A snapshot of one series' network is split into chunks of at most
+``CHUNK_BYTES`` so no single row (or Arrow batch) carries a huge value.  Every
+save appends a new version; ``load_latest`` picks the newest complete version
+per (series, preset).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from slocast.sources.versioned import path_exists
+
+MODEL_SCHEMA = ("series_id string, preset string, version long, last_seq long, params string, "
+                "chunk int, chunks int, payload binary")
+MODEL_COLUMNS = [c.split(" ")[0] for c in MODEL_SCHEMA.split(", ")]
+CHUNK_BYTES = 4 * 1024 * 1024
+
+
+def snapshot_rows(series_id: str, preset: str, version: int, last_seq: int, params: str,
+                  payload: bytes) -> pd.DataFrame:
+    parts = [payload[i:i + CHUNK_BYTES] for i in range(0, len(payload), CHUNK_BYTES)] or [b""]
+    return pd.DataFrame({"series_id": series_id, "preset": preset, "version": version,
+                         "last_seq": last_seq, "params": params, "chunk": range(len(parts)),
+                         "chunks": len(parts), "payload": parts})
+
+
+def payload_of(rows: pd.DataFrame) -> tuple[bytes, int, int] | None:
+    """Reassemble the newest complete snapshot among ``rows``: (payload, version, last_seq)."""
+    if rows is None or rows.empty:
+        return None
+    for version in sorted(rows["version"].unique(), reverse=True):
+        v = rows[rows["version"] == version].sort_values("chunk")
+        if len(v) == int(v["chunks"].iloc[0]) and list(v["chunk"]) == list(range(len(v))):
+            return b"".join(bytes(p) for p in v["payload"]), int(version), int(v["last_seq"].iloc[0])
+    return None
+
+
+def save_models(models: DataFrame, path: str) -> None:
+    """Append snapshot rows to the model table, partitioned by preset."""
+    models.select(*MODEL_COLUMNS).write.mode("append").partitionBy("preset").parquet(path)
+
+
+def read_models(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    return spark.read.schema(MODEL_SCHEMA).parquet(path).select(*MODEL_COLUMNS)
+
+
+def load_latest(spark: SparkSession, path: str, preset: str | None = None) -> DataFrame:
+    """Chunks of the latest complete version per (series, preset)."""
+    m = read_models(spark, path)
+    if preset is not None:
+        m = m.where(F.col("preset") == preset)
+    complete = (m.groupBy("series_id", "preset", "version")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("chunks").alias("chunks"))
+                .where(F.col("n") == F.col("chunks")))
+    latest = complete.groupBy("series_id", "preset").agg(F.max("version").alias("version"))
+    return m.join(latest, ["series_id", "preset", "version"], "left_semi")
+
+
+def latest_versions(models: DataFrame) -> DataFrame:
+    """One descriptive row per stored snapshot version (no payloads)."""
+    w = Window.partitionBy("series_id", "preset").orderBy(F.col("version").desc())
+    v = models.groupBy("series_id", "preset", "version", "last_seq").agg(
+        F.count(F.lit(1)).alias("chunks"), F.sum(F.length("payload")).alias("bytes"))
+    return v.withColumn("is_latest", F.row_number().over(w) == 1)

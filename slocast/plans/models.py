@@ -1,0 +1,198 @@
+"""Model jobs over the rollup archive: train, score with look-ahead, compare presets.
+
+Training runs one ordered learning pass per host over the normal records
+(those without an SLO violation) of the training period; testing replays the
+rest of the archive with learning frozen and scores every record plus seven
+look-ahead steps, giving eight scores per record for the alarms.  The archive
+is split in time: the first half trains, the second half tests.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slocast.models import jobs, store
+from slocast.models.params import PRESETS, SINGLE, STACKED, STACKED_MULTI, Preset
+from slocast.operators import evaluate as E
+from slocast.operators import forecast as FC
+from slocast.plans.archive import replay_archive
+from slocast.session import scratch_path
+
+# Thresholds the original experiment settled on for each preset.
+CHOSEN_THRESHOLDS = {"single": 0.98, "stacked": 0.99, "stacked_multi": 0.99}
+TRAIN_COLUMNS = ["series_id", "seq", "ts", "actual", "forecasts", "confidences", "anomaly_score", "step_ms"]
+
+
+def split_in_time(records: DataFrame, fraction: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """Records before / from the point ``fraction`` of the way through the archive's time span."""
+    b = records.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if b["lo"] is None:
+        return records, records.limit(0)
+    cut = b["lo"] + int((b["hi"] - b["lo"]) * fraction)
+    return (records.where(F.unix_micros("ts") < cut), records.where(F.unix_micros("ts") >= cut))
+
+
+def train(spark: SparkSession, records: DataFrame, preset: Preset, out_dir: str,
+          detail: bool = False, slice_seconds: int = 86_400) -> DataFrame:
+    """One learning pass per host over normal records; snapshots go to ``out_dir/models``."""
+    normal = records.where(~F.col("violation"))
+    return jobs.process_in_slices(spark, normal, preset, f"{out_dir}/models", f"{out_dir}/train",
+                                  learn=True, detail=detail, slice_seconds=slice_seconds)
+
+
+def score(spark: SparkSession, records: DataFrame, preset: Preset, models_dir: str, out_dir: str,
+          lookahead: int = jobs.STEPS, mode: str = "forecast", slice_seconds: int = 86_400) -> DataFrame:
+    """Frozen scoring with look-ahead, starting from the latest trained snapshots."""
+    start = store.load_latest(spark, models_dir, preset.name)
+    mode = mode if preset.classify else "repeat"
+    return jobs.process_in_slices(spark, records, preset, f"{out_dir}/state", f"{out_dir}/test",
+                                  learn=False, start_models=start, lookahead=lookahead, mode=mode,
+                                  slice_seconds=slice_seconds)
+
+
+def _train_job(preset: Preset):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        out = scratch_path(spark, f"train_{preset.name}")
+        return train(spark, replay_archive(spark, tables_dir), preset, out).select(*TRAIN_COLUMNS)
+    return job
+
+
+def train_single_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-level cpu model: per-record training scores and forecasts; snapshots saved."""
+    return _train_job(SINGLE)(spark, tables_dir)
+
+
+def train_stacked_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two stacked levels on cpu; score and forecast from the upper level."""
+    return _train_job(STACKED)(spark, tables_dir)
+
+
+def train_stacked_multi_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two stacked levels on cpu and mem; only the upper-level anomaly score."""
+    out = scratch_path(spark, "train_stacked_multi")
+    return train(spark, replay_archive(spark, tables_dir), STACKED_MULTI, out).select(
+        "series_id", "seq", "ts", "actual", "anomaly_score", "step_ms")
+
+
+def pool_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active pooler columns (40 of 2,048) per record, learning per host."""
+    out = scratch_path(spark, "pool_features")
+    return train(spark, replay_archive(spark, tables_dir), SINGLE, out, detail=True).select(
+        "series_id", "seq", "columns")
+
+
+def learn_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active cells and predicted columns per record of the sequence memory."""
+    out = scratch_path(spark, "learn_sequences")
+    return train(spark, replay_archive(spark, tables_dir), SINGLE, out, detail=True).select(
+        "series_id", "seq", "cells", "predicted", "anomaly_score")
+
+
+def forecast_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """cpu forecasts 1..7 records ahead and their probabilities, per record."""
+    out = scratch_path(spark, "forecast_load")
+    return train(spark, replay_archive(spark, tables_dir), SINGLE, out).select(
+        "series_id", "seq", "actual", "forecasts", "confidences")
+
+
+def train_and_score(spark: SparkSession, tables_dir: str, preset: Preset, out: str) -> DataFrame:
+    first, second = split_in_time(replay_archive(spark, tables_dir))
+    train(spark, first, preset, out)
+    scored = score(spark, second, preset, f"{out}/models", out)
+    truth = second.select("series_id", "seq", "violation")
+    return scored.join(truth, ["series_id", "seq"])
+
+
+def score_with_lookahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight scores per test record (current step plus seven look-ahead steps) and the alarm."""
+    out = scratch_path(spark, "score_with_lookahead")
+    scored = train_and_score(spark, tables_dir, SINGLE, out)
+    return scored.select("series_id", "seq", "ts", "anomaly_score", "scores",
+                         ((F.col("seq") > 1) & F.exists("scores", lambda s: s > 0.85)).alias("alarm"))
+
+
+def model_sweep(scored: DataFrame) -> DataFrame:
+    """Threshold sweep of alarms from look-ahead scores (an alarm if any of the scores is above)."""
+    as_one = scored.withColumn("score", F.array_max("scores"))
+    return E.threshold_sweep(as_one)
+
+
+def compare_models(spark: SparkSession, tables_dir: str,
+                   thresholds: dict[str, float] | None = None) -> DataFrame:
+    """Each preset's fleet-wide report at its chosen threshold, side by side."""
+    thresholds = thresholds or CHOSEN_THRESHOLDS
+    rows = None
+    for name, preset in PRESETS.items():
+        out = scratch_path(spark, f"compare_{name}")
+        scored = train_and_score(spark, tables_dir, preset, out).withColumn(
+            "score", F.array_max("scores"))
+        labels = E.label_records(E.label_all(scored, threshold=thresholds[name]))
+        rep = E.fleet_confusion(labels).select(F.lit(name).alias("preset"),
+                                               F.lit(thresholds[name]).alias("threshold"), "*")
+        rows = rep if rows is None else rows.unionByName(rep)
+    return rows
+
+
+def save_load_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train in two time slices (two versions per host), then restore the latest per host and preset."""
+    out = scratch_path(spark, "save_load_models")
+    records = replay_archive(spark, tables_dir)
+    first, second = split_in_time(records)
+    train(spark, first, SINGLE, out)
+    train(spark, second, SINGLE, out)
+    latest = store.load_latest(spark, f"{out}/models", SINGLE.name)
+    restored = latest.groupBy("series_id", "preset", "version", "last_seq").agg(
+        F.count(F.lit(1)).alias("chunks"), F.sum(F.length("payload")).alias("bytes"))
+    return restored
+
+
+def score_log_lines(scores: DataFrame) -> DataFrame:
+    """Score-log rows: actual, forecasts, running average errors, anomaly score and step time."""
+    fc = scores.select("series_id", "seq", "actual", "forecasts")
+    aligned = FC.align_forecasts(fc, steps=jobs.STEPS)
+    err = FC.forecast_error(aligned, steps=jobs.STEPS).select("series_id", "seq", "mae")
+    joined = scores.join(err, ["series_id", "seq"])
+    return joined.select(
+        "series_id", "seq", "ts", "actual", F.to_json("forecasts").alias("forecasts"),
+        F.to_json(F.transform("mae", lambda m: F.coalesce(m, F.lit(0.0)))).alias("avg_errors"),
+        "anomaly_score", F.round("step_ms", 3).alias("step_ms"))
+
+
+def write_score_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the single model and write its pipe-delimited score log per host; return the log."""
+    out = scratch_path(spark, "write_score_log")
+    scores = train(spark, replay_archive(spark, tables_dir), SINGLE, out)
+    log = score_log_lines(scores)
+    (log.withColumn("date", F.to_date("ts")).repartition("series_id", "date").sortWithinPartitions("seq")
+        .drop("ts").write.partitionBy("series_id", "date").option("sep", "|").option("header", True)
+        .csv(f"{out}/score_log"))
+    back = (spark.read.option("sep", "|").option("header", True)
+            .schema("seq long, actual double, forecasts string, avg_errors string, anomaly_score double, "
+                    "step_ms double, series_id string, date date").csv(f"{out}/score_log"))
+    return back.select("series_id", "seq", "actual", "forecasts", "avg_errors", "anomaly_score", "step_ms")
+
+
+def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the archive's first half, then stream the archive through the frozen scorer."""
+    from slocast.sources.tables import table_path
+    from slocast.streaming import models as streaming_models
+    out = scratch_path(spark, "stream_score")
+    first, _ = split_in_time(replay_archive(spark, tables_dir))
+    train(spark, first, SINGLE, out)
+    q = streaming_models.start_scorer(spark, table_path(tables_dir, "rollup_archive"), f"{out}/models",
+                                      SINGLE, out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/scores").select("series_id", "seq", "ts", "anomaly_score", "scores",
+                                                       "alarm")
+
+
+def stream_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep learning from the archive stream, one snapshot version per micro-batch."""
+    from slocast.sources.tables import table_path
+    from slocast.streaming import models as streaming_models
+    out = scratch_path(spark, "stream_train")
+    q = streaming_models.start_trainer(spark, table_path(tables_dir, "rollup_archive"), f"{out}/models",
+                                       SINGLE, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return store.latest_versions(store.read_models(spark, f"{out}/models"))

@@ -1,0 +1,150 @@
+"""Streaming model jobs: a scorer that keeps per-host activation state, and a trainer
+that keeps learning from arriving records and snapshots after every micro-batch.
+
+The scorer's keyed state is small (sequence number, last accepted time and the
+active/winner cells and predicted columns of the last step); the frozen model
+weights are read from the snapshot table and cached in each Python worker, so
+the state store never carries a whole model.
+
+The trainer runs each micro-batch as a batch job (``foreachBatch``): records
+co-grouped with each host's latest snapshot, learned in line order, and a new
+snapshot version appended.  Records not later than the snapshot's last
+accepted time are skipped, so a replayed micro-batch learns nothing twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from slocast import DEFAULT_THRESHOLD
+from slocast.models import store
+from slocast.models.htm import Network
+from slocast.models.params import Preset
+from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
+
+SCORE_SCHEMA = "series_id string, seq long, ts_us long, anomaly_score double, scores array<double>, alarm boolean"
+STATE_SCHEMA = ("last_ts long, last_seq long, active array<int>, winners array<int>, predicted array<int>, "
+                "version long")
+NO_TS = -(2 ** 62)
+_CACHE: dict[tuple[str, str, str], tuple[int, Network]] = {}
+
+
+def _frozen_network(models_dir: str, preset: Preset, series_id: str) -> tuple[int, Network] | None:
+    """Latest snapshot of one host, read once per Python worker."""
+    key = (models_dir, preset.name, series_id)
+    if key not in _CACHE:
+        import pyarrow.dataset as ds
+        data = ds.dataset(models_dir, format="parquet", partitioning="hive")
+        t = data.to_table(filter=(ds.field("series_id") == series_id) & (ds.field("preset") == preset.name))
+        snap = store.payload_of(t.to_pandas())
+        if snap is None:
+            return None
+        _CACHE[key] = (snap[1], Network.from_bytes(preset, snap[0]))
+    return _CACHE[key]
+
+
+def _scorer_fn(models_dir: str, preset: Preset, threshold: float, lookahead: int, mode: str):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (series_id,) = key
+        found = _frozen_network(models_dir, preset, series_id)
+        if found is None:
+            return
+        version, net = found
+        memory = net.levels[-1][1]
+        if state.exists:
+            last_ts, last_seq, active, winners, predicted, _ = state.get
+            cells = np.zeros(memory.n_cells, dtype=bool)
+            cells[np.asarray(active, dtype=np.int64)] = True
+            memory.active_cells, memory.winner_cells = cells, np.asarray(winners, dtype=np.int32)
+            memory._update_segments()
+            net.predicted = np.asarray(predicted, dtype=np.int64)
+        else:
+            last_ts, last_seq = NO_TS, 0
+        net.last_seq = last_seq
+        rec, new_last = accept_in_order(pd.concat(list(pdfs), ignore_index=True), last_ts)
+        rows = []
+        for i, (ts_us, cpu, mem) in enumerate(zip(rec["ts_us"], rec["cpu"], rec["mem"])):
+            seq = last_seq + i + 1
+            vals = [float(cpu), float(mem)]
+            out = net.step(vals, learn=False)
+            ahead = net.look_ahead(vals, out.get("forecasts"), lookahead, mode if preset.classify else "repeat")
+            net.last_seq = seq
+            scores = [out["score"]] + ahead
+            rows.append((series_id, seq, int(ts_us), out["score"], scores,
+                         bool(seq > 1 and max(scores) > threshold)))
+        state.update((int(new_last), last_seq + len(rec),
+                      np.flatnonzero(memory.active_cells).astype(int).tolist(),
+                      memory.winner_cells.astype(int).tolist(), net.predicted.astype(int).tolist(), version))
+        if rows:
+            yield pd.DataFrame(rows, columns=["series_id", "seq", "ts_us", "anomaly_score", "scores", "alarm"])
+    return fn
+
+
+def stream_scores(records: DataFrame, models_dir: str, preset: Preset, threshold: float = DEFAULT_THRESHOLD,
+                  lookahead: int = 7, mode: str = "forecast") -> DataFrame:
+    """Streaming scores and alarms from candidate records (with ``mem``) and trained snapshots."""
+    out = records.groupBy("series_id").applyInPandasWithState(
+        _scorer_fn(models_dir, preset, threshold, lookahead, mode), SCORE_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+    return out.select("series_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "anomaly_score",
+                      "scores", "alarm")
+
+
+def _candidates_with_mem(lines: DataFrame) -> DataFrame:
+    from slocast.operators.archive import classify_lines
+    c = classify_lines(lines).where(F.col("kind") == "record")
+    return c.select("series_id", "line_id", F.unix_micros("ts").alias("ts_us"), "cpu", "mem")
+
+
+def start_scorer(spark: SparkSession, archive_path: str, models_dir: str, preset: Preset, out_dir: str,
+                 checkpoint: str, threshold: float = 0.85, max_files_per_trigger: int | None = None):
+    lines = read_archive_stream(spark, archive_path, max_files_per_trigger)
+    scores = stream_scores(_candidates_with_mem(lines), models_dir, preset, threshold)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
+    return (scores.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(sink).trigger(availableNow=True).start())
+
+
+def _trainer_fn(preset: Preset):
+    import json
+    params = json.dumps(preset.as_dict(), sort_keys=True)
+
+    def fn(key, recs: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        series_id = key[0]
+        snap = store.payload_of(models)
+        net, version = (Network(preset), 0) if snap is None else (Network.from_bytes(preset, snap[0]), snap[1])
+        last_ts = getattr(net, "last_ts", NO_TS)
+        rec, new_last = accept_in_order(recs, last_ts)
+        if rec.empty:
+            return pd.DataFrame(columns=store.MODEL_COLUMNS)
+        for cpu, mem in zip(rec["cpu"], rec["mem"]):
+            net.step([float(cpu), float(mem)], learn=True)
+            net.last_seq += 1
+        net.last_ts = new_last
+        return store.snapshot_rows(series_id, preset.name, version + 1, net.last_seq, params, net.to_bytes())
+    return fn
+
+
+def train_batch(spark: SparkSession, batch: DataFrame, models_dir: str, preset: Preset) -> None:
+    """Learn one micro-batch per host from its latest snapshot and append new snapshots."""
+    latest = store.load_latest(spark, models_dir, preset.name)
+    snaps = batch.groupBy("series_id").cogroup(latest.groupBy("series_id")).applyInPandas(
+        _trainer_fn(preset), store.MODEL_SCHEMA)
+    store.save_models(snaps, models_dir)
+
+
+def start_trainer(spark: SparkSession, archive_path: str, models_dir: str, preset: Preset, checkpoint: str,
+                  max_files_per_trigger: int | None = None):
+    lines = read_archive_stream(spark, archive_path, max_files_per_trigger)
+    recs = _candidates_with_mem(lines)
+    return (recs.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda b, i: train_batch(spark, b, models_dir, preset))
+            .trigger(availableNow=True).start())
