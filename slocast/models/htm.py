@@ -83,7 +83,13 @@ class SpatialPooler:
 
 
 class TemporalMemory:
-    """Cells in columns learning transitions through dendritic segments."""
+    """Cells in columns learning transitions through dendritic segments.
+
+    Synapses live in fixed-width rows (one row per segment).  An inverted index
+    from presynaptic cell to synapse slot (sorted part plus an append-only
+    tail, rebuilt when the tail grows) lets each step touch only the synapses
+    of currently active cells instead of scanning every segment.
+    """
 
     def __init__(self, columns: int, p: MemoryParams):
         self.p = p
@@ -91,10 +97,11 @@ class TemporalMemory:
         self.n_cells = columns * p.cells_per_column
         self.rng = np.random.default_rng(p.seed)
         cap = 1024
+        k = p.max_synapses_per_segment
         self.seg_cell = np.zeros(cap, dtype=np.int32)
         self.seg_used = np.zeros(cap, dtype=np.int64)
-        self.syn_pre = np.full((cap, p.max_synapses_per_segment), -1, dtype=np.int32)
-        self.syn_perm = np.zeros((cap, p.max_synapses_per_segment), dtype=np.float32)
+        self.syn_pre = np.full((cap, k), -1, dtype=np.int32)
+        self.syn_perm = np.zeros((cap, k), dtype=np.float32)
         self.n_seg = 0
         self.cell_nseg = np.zeros(self.n_cells, dtype=np.int32)
         self.iteration = 0
@@ -103,6 +110,46 @@ class TemporalMemory:
         self.seg_active = np.zeros(0, dtype=bool)
         self.seg_matching = np.zeros(0, dtype=bool)
         self.seg_npot = np.zeros(0, dtype=np.int32)
+        self._rebuild_index()
+
+    # --- inverted index -------------------------------------------------------
+    def _rebuild_index(self) -> None:
+        n = self.n_seg
+        flat = self.syn_pre[:n].ravel()
+        slots = np.flatnonzero(flat >= 0)
+        cells = flat[slots]
+        order = np.argsort(cells, kind="stable")
+        self.idx_syn = slots[order].astype(np.int64)
+        self.idx_ptr = np.searchsorted(cells[order], np.arange(self.n_cells + 1)).astype(np.int64)
+        self.tail_cell = np.zeros(4096, dtype=np.int64)
+        self.tail_syn = np.zeros(4096, dtype=np.int64)
+        self.n_tail = 0
+
+    def _synapses_of(self, cells: np.ndarray) -> np.ndarray:
+        """Flat synapse slots whose presynaptic cell is in ``cells`` (stale slots filtered)."""
+        starts = self.idx_ptr[cells]
+        lens = self.idx_ptr[cells + 1] - starts
+        total = int(lens.sum())
+        if total:
+            offs = np.repeat(starts - np.concatenate([[0], np.cumsum(lens)[:-1]]), lens)
+            found = self.idx_syn[offs + np.arange(total)]
+        else:
+            found = np.zeros(0, dtype=np.int64)
+        if self.n_tail:
+            tc = self.tail_cell[: self.n_tail]
+            mask = np.zeros(self.n_cells, dtype=bool)
+            mask[cells] = True
+            found = np.concatenate([found, self.tail_syn[: self.n_tail][mask[tc]]])
+        if not len(found):
+            return found
+        found.sort()
+        found = found[np.concatenate([[True], found[1:] != found[:-1]])]
+        k = self.p.max_synapses_per_segment
+        pre = self.syn_pre.ravel()[found] if self.syn_pre.flags.c_contiguous else self.syn_pre.reshape(-1)[found]
+        mask = np.zeros(self.n_cells + 1, dtype=bool)
+        mask[cells] = True
+        keep = mask[np.where(pre >= 0, pre, self.n_cells)] & (found // k < self.n_seg)
+        return found[keep]
 
     # --- segment bookkeeping -------------------------------------------------
     def _grow_capacity(self) -> None:
@@ -132,90 +179,96 @@ class TemporalMemory:
         self.seg_used[seg] = self.iteration
         return seg
 
-    def _adapt(self, seg: int, prev_active: np.ndarray) -> None:
-        pre = self.syn_pre[seg]
+    def _adapt(self, segs: np.ndarray, prev_active: np.ndarray) -> None:
+        """Reinforce synapses to previously active cells, weaken the rest, drop dead ones."""
+        if not len(segs):
+            return
+        pre = self.syn_pre[segs]
         valid = pre >= 0
-        hit = valid & prev_active[np.where(valid, pre, 0)]
-        perm = self.syn_perm[seg]
+        prev_ext = np.append(prev_active, False)
+        hit = prev_ext[np.where(valid, pre, len(prev_active))]
+        perm = self.syn_perm[segs]
         perm = np.where(hit, perm + self.p.increment, np.where(valid, perm - self.p.decrement, perm))
         perm = np.clip(perm, 0.0, 1.0)
         dead = valid & (perm <= 0.0)
-        self.syn_pre[seg] = np.where(dead, -1, pre)
-        self.syn_perm[seg] = np.where(dead, 0.0, perm).astype(np.float32)
+        self.syn_pre[segs] = np.where(dead, -1, pre)
+        self.syn_perm[segs] = np.where(dead, 0.0, perm).astype(np.float32)
 
-    def _grow(self, seg: int, candidates: np.ndarray, n: int) -> None:
-        if n <= 0 or len(candidates) == 0:
+    def _grow(self, seg: int, candidates: list[int], n: int) -> None:
+        if n <= 0 or not candidates:
             return
-        pre = self.syn_pre[seg]
-        candidates = candidates[~np.isin(candidates, pre)]
-        if len(candidates) == 0:
+        row = self.syn_pre[seg]
+        existing = set(row.tolist())
+        cands = [c for c in candidates if c not in existing]
+        if not cands:
             return
-        n = min(n, len(candidates))
-        chosen = self.rng.choice(candidates, size=n, replace=False)
-        free = np.flatnonzero(pre < 0)
+        n = min(n, len(cands))
+        pick = self.rng.permutation(len(cands))[:n]
+        chosen = [cands[i] for i in pick]
+        free = np.flatnonzero(row < 0)
         if len(free) < n:
-            used = np.flatnonzero(pre >= 0)
+            used = np.flatnonzero(row >= 0)
             weakest = used[np.argsort(self.syn_perm[seg, used], kind="stable")[: n - len(free)]]
             free = np.concatenate([free, weakest])
         slots = free[:n]
         self.syn_pre[seg, slots] = chosen
         self.syn_perm[seg, slots] = self.p.initial_permanence
+        k = self.p.max_synapses_per_segment
+        end = self.n_tail + n
+        if end > len(self.tail_cell):
+            size = max(end, 2 * len(self.tail_cell))
+            self.tail_cell = np.resize(self.tail_cell, size)
+            self.tail_syn = np.resize(self.tail_syn, size)
+        self.tail_cell[self.n_tail:end] = chosen
+        self.tail_syn[self.n_tail:end] = seg * k + slots
+        self.n_tail = end
 
     # --- one time step ------------------------------------------------------
     def compute(self, active_columns: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
         """Activate cells for ``active_columns``; return (active cells, predicted columns for next step)."""
         cpc = self.p.cells_per_column
         prev_active = self.active_cells
-        prev_winners = self.winner_cells
+        prev_winners = self.winner_cells.tolist()
         n = self.n_seg
         seg_cell = self.seg_cell[:n]
-        seg_active = self.seg_active if len(self.seg_active) == n else np.zeros(n, dtype=bool)
-        seg_matching = self.seg_matching if len(self.seg_matching) == n else np.zeros(n, dtype=bool)
-        seg_npot = self.seg_npot if len(self.seg_npot) == n else np.zeros(n, dtype=np.int32)
         seg_col = seg_cell // cpc
+        col_active = np.zeros(self.columns, dtype=bool)
+        col_active[active_columns] = True
+        act_segs = np.flatnonzero(self.seg_active & col_active[seg_col])
+        pred_cells = np.unique(seg_cell[act_segs])
+        pred_cols = np.unique(pred_cells // cpc)
+        burst = np.setdiff1d(active_columns, pred_cols)
         active = np.zeros(self.n_cells, dtype=bool)
-        winners = []
-        col_is_active = np.zeros(self.columns, dtype=bool)
-        col_is_active[active_columns] = True
-        act_segs = np.flatnonzero(seg_active & col_is_active[seg_col])
-        match_segs = np.flatnonzero(seg_matching & col_is_active[seg_col])
-        act_by_col: dict[int, list[int]] = {}
-        for s in act_segs:
-            act_by_col.setdefault(int(seg_col[s]), []).append(int(s))
-        match_by_col: dict[int, list[int]] = {}
-        for s in match_segs:
-            match_by_col.setdefault(int(seg_col[s]), []).append(int(s))
-        for c in active_columns:
-            c = int(c)
-            segs = act_by_col.get(c)
-            if segs:
-                cells = np.unique(seg_cell[segs])
-                active[cells] = True
-                winners.extend(cells.tolist())
-                if learn:
-                    for s in segs:
-                        self._adapt(s, prev_active)
-                        self._grow(s, prev_winners, self.p.new_synapses - int(seg_npot[s]))
-                        self.seg_used[s] = self.iteration
-                continue
-            active[c * cpc:(c + 1) * cpc] = True
-            msegs = match_by_col.get(c)
-            if msegs:
-                best = max(msegs, key=lambda s: (seg_npot[s], -s))
-                winner = int(seg_cell[best])
-                if learn:
-                    self._adapt(best, prev_active)
-                    self._grow(best, prev_winners, self.p.new_synapses - int(seg_npot[best]))
-                    self.seg_used[best] = self.iteration
-            else:
-                counts = self.cell_nseg[c * cpc:(c + 1) * cpc]
-                winner = c * cpc + int(np.argmin(counts))
-                if learn and len(prev_winners):
-                    seg = self._new_segment(winner)
+        active[pred_cells] = True
+        active[(burst[:, None] * cpc + np.arange(cpc)).ravel()] = True
+        burst_mask = np.zeros(self.columns, dtype=bool)
+        burst_mask[burst] = True
+        msegs = np.flatnonzero(self.seg_matching & burst_mask[seg_col])
+        if len(msegs):
+            order = np.lexsort((msegs, -self.seg_npot[msegs], seg_col[msegs]))
+            msegs = msegs[order]
+            mcols, first = np.unique(seg_col[msegs], return_index=True)
+            best = msegs[first]
+        else:
+            mcols, best = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        unmatched = np.setdiff1d(burst, mcols)
+        fresh = unmatched * cpc + self.cell_nseg.reshape(self.columns, cpc)[unmatched].argmin(axis=1)
+        winners = np.concatenate([pred_cells, seg_cell[best], fresh]).astype(np.int32)
+        if learn:
+            learning = np.concatenate([act_segs, best]).astype(np.int64)
+            self._adapt(learning, prev_active)
+            self.seg_used[learning] = self.iteration
+            npot = self.seg_npot
+            for s in learning:
+                self._grow(int(s), prev_winners, self.p.new_synapses - int(npot[s]))
+            if prev_winners:
+                for cell in fresh:
+                    seg = self._new_segment(int(cell))
                     self._grow(seg, prev_winners, self.p.new_synapses)
-            winners.append(winner)
         self.active_cells = active
-        self.winner_cells = np.array(sorted(set(winners)), dtype=np.int32)
+        self.winner_cells = np.unique(winners)
+        if self.n_tail > max(65_536, len(self.idx_syn) // 4):
+            self._rebuild_index()
         self._update_segments()
         self.iteration += 1
         predicted_cols = np.unique(self.seg_cell[: self.n_seg][self.seg_active] // cpc)
@@ -223,12 +276,12 @@ class TemporalMemory:
 
     def _update_segments(self) -> None:
         n = self.n_seg
-        pre = self.syn_pre[:n]
-        valid = pre >= 0
-        hit = valid & self.active_cells[np.where(valid, pre, 0)]
-        perm = self.syn_perm[:n]
-        self.seg_active = (hit & (perm >= self.p.connected)).sum(axis=1) >= self.p.activation_threshold
-        self.seg_npot = (hit & (perm > 0)).sum(axis=1).astype(np.int32)
+        k = self.p.max_synapses_per_segment
+        syn = self._synapses_of(np.flatnonzero(self.active_cells))
+        seg = syn // k
+        connected = self.syn_perm.reshape(-1)[syn] >= self.p.connected
+        self.seg_npot = np.bincount(seg, minlength=n)[:n].astype(np.int32)
+        self.seg_active = np.bincount(seg[connected], minlength=n)[:n] >= self.p.activation_threshold
         self.seg_matching = self.seg_npot >= self.p.match_threshold
 
     # --- activation-only copy for look-ahead --------------------------------
@@ -249,6 +302,7 @@ class TemporalMemory:
                     repr(self.rng.bit_generator.state).encode(), dtype=np.uint8)}
 
     def load(self, s: dict) -> None:
+        import ast
         n = len(s["seg_cell"])
         cap = max(1024, 1 << int(np.ceil(np.log2(max(n, 1)))))
         k = self.p.max_synapses_per_segment
@@ -265,8 +319,8 @@ class TemporalMemory:
         self.active_cells = s["active_cells"]
         self.winner_cells = s["winner_cells"]
         self.iteration = int(s["iteration"][0])
-        import ast
         self.rng.bit_generator.state = ast.literal_eval(bytes(s["rng"]).decode())
+        self._rebuild_index()
         self._update_segments()
 
 
