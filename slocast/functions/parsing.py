@@ -15,9 +15,12 @@ NUMBER_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(c: Column) -> Column:
     """Strip white space (blank, tab, CR, LF, FF, VT) from both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def strict_long(c: Column) -> Column:

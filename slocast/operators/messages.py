@@ -15,39 +15,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slocast.functions.parsing import epoch_to_timestamp, strict_int, strict_long, trim_space
+from slocast.functions.parsing import epoch_to_timestamp, trim_space
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def _fields(value_text: Column) -> Column:
-    """Split the trimmed value on commas, keeping empty fields, and trim each."""
-    return F.transform(F.split(trim_space(value_text), ",", -1), trim_space)
+# Whole-value shapes after trimming: integers separated by commas, blanks allowed around commas.
+STATS_SHAPE = r"^-?[0-9]+\s*,\s*-?[0-9]+\s*,\s*-?[0-9]+$"
+RESPONSE_SHAPE = r"^-?[0-9]+\s*,\s*-?[0-9]+$"
+
+
+def _field(text: Column, i: int, n: int) -> Column:
+    """Field ``i`` (0-based) of ``n`` comma-separated fields, trimmed; plain string functions only.
+
+    One anchored regex per value validates the shape, so the fields need no
+    regex of their own -- filters on the parse result stay cheap even when the
+    optimizer inlines them.
+    """
+    if i == 0:
+        part = F.substring_index(text, ",", 1)
+    elif i == n - 1:
+        part = F.substring_index(text, ",", -1)
+    else:
+        part = F.substring_index(F.substring_index(text, ",", i + 1), ",", -1)
+    return trim_space(part)
 
 
 def classify_stat_messages(raw: DataFrame) -> DataFrame:
     """Attach parsed fields and a reject reason (NULL when valid) to every row."""
-    value_text = F.col("value").cast("string")
     df = raw.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
         F.col("key").cast("string").alias("key_text"),
-        value_text.alias("value_text"),
-        _fields(value_text).alias("f"),
+        F.col("value").cast("string").alias("value_text"),
     )
-    epoch = strict_long(F.col("f")[0])
-    cpu = strict_int(F.col("f")[1])
-    mem = strict_int(F.col("f")[2])
-    ok_shape = F.size("f") == 3
+    text = trim_space(F.col("value_text"))
+    ok_shape = text.rlike(STATS_SHAPE)
     df = df.select(
         "*",
-        F.when(ok_shape, epoch).alias("epoch"),
-        F.when(ok_shape, cpu).alias("cpu"),
-        F.when(ok_shape, mem).alias("mem"),
+        F.when(ok_shape, _field(text, 0, 3).try_cast("bigint")).alias("epoch"),
+        F.when(ok_shape, _field(text, 1, 3).try_cast("int")).alias("cpu"),
+        F.when(ok_shape, _field(text, 2, 3).try_cast("int")).alias("mem"),
     )
     ts = epoch_to_timestamp(F.col("epoch"))
     reason = (F.when(F.col("key_text").isNull(), F.lit("no_key"))
-              .when(~ok_shape | F.col("epoch").isNull() | F.col("cpu").isNull()
-                    | F.col("mem").isNull() | ts.isNull(), F.lit("malformed")))
+              .when(F.col("epoch").isNull() | F.col("cpu").isNull() | F.col("mem").isNull() | ts.isNull(),
+                    F.lit("malformed")))
     return df.select(
         "topic", "partition", "offset", "broker_ts", "key_text", "value_text",
         F.col("key_text").alias("series_id"), ts.alias("ts"), "cpu", "mem",
@@ -57,23 +69,21 @@ def classify_stat_messages(raw: DataFrame) -> DataFrame:
 
 def classify_response_messages(raw: DataFrame) -> DataFrame:
     """Attach parsed fields and a reject reason (NULL when valid) to every row."""
-    value_text = F.col("value").cast("string")
     df = raw.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
         F.col("key").cast("string").alias("key_text"),
-        value_text.alias("value_text"),
-        _fields(value_text).alias("f"),
+        F.col("value").cast("string").alias("value_text"),
     )
-    ok_shape = F.size("f") == 2
+    text = trim_space(F.col("value_text"))
+    ok_shape = text.rlike(RESPONSE_SHAPE)
     df = df.select(
         "*",
-        F.when(ok_shape, strict_long(F.col("f")[0])).alias("millis"),
-        F.when(ok_shape, strict_long(F.col("f")[1])).alias("epoch"),
+        F.when(ok_shape, _field(text, 0, 2).try_cast("bigint")).alias("millis"),
+        F.when(ok_shape, _field(text, 1, 2).try_cast("bigint")).alias("epoch"),
     )
     ts = epoch_to_timestamp(F.col("epoch"))
     reason = (F.when(F.col("key_text").isNull(), F.lit("no_key"))
-              .when(~ok_shape | F.col("millis").isNull() | F.col("epoch").isNull() | ts.isNull(),
-                    F.lit("malformed"))
+              .when(F.col("millis").isNull() | F.col("epoch").isNull() | ts.isNull(), F.lit("malformed"))
               .when(F.col("millis") < 0, F.lit("negative")))
     return df.select(
         "topic", "partition", "offset", "broker_ts", "key_text", "value_text",
@@ -88,15 +98,17 @@ def parse_stats(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     With ``dedupe`` each message yields one row; callers that aggregate per
     second anyway can pass ``dedupe=False`` and let the aggregation absorb copies.
     """
-    df = classify_stat_messages(raw).where(F.col("reason").isNull())
+    df = classify_stat_messages(raw).where(F.col("reason").isNull()).select(
+        "topic", "series_id", "ts", "cpu", "mem", "partition", "offset")
     if dedupe:
-        df = df.dropDuplicates(MESSAGE_ID)
-    return df.select("series_id", "ts", "cpu", "mem", "partition", "offset")
+        # Copies of a message are whole-row copies, so they parse to equal rows.
+        df = df.distinct()
+    return df.drop("topic")
 
 
 def parse_stats_with_broker_time(raw: DataFrame) -> DataFrame:
-    df = classify_stat_messages(raw).where(F.col("reason").isNull()).dropDuplicates(MESSAGE_ID)
-    return df.select("topic", "series_id", "ts", "cpu", "mem", "partition", "offset", "broker_ts")
+    df = classify_stat_messages(raw).where(F.col("reason").isNull())
+    return df.select("topic", "series_id", "ts", "cpu", "mem", "partition", "offset", "broker_ts").distinct()
 
 
 def parse_responses(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -104,15 +116,16 @@ def parse_responses(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Zero latencies are kept here; the rollup decides whether they count.
     """
-    df = classify_response_messages(raw).where(F.col("reason").isNull())
+    df = classify_response_messages(raw).where(F.col("reason").isNull()).select(
+        "topic", "series_id", "ts", "response_ms", "partition", "offset")
     if dedupe:
-        df = df.dropDuplicates(MESSAGE_ID)
-    return df.select("series_id", "ts", "response_ms", "partition", "offset")
+        df = df.distinct()
+    return df.drop("topic")
 
 
 def parse_responses_with_broker_time(raw: DataFrame) -> DataFrame:
-    df = classify_response_messages(raw).where(F.col("reason").isNull()).dropDuplicates(MESSAGE_ID)
-    return df.select("topic", "series_id", "ts", "response_ms", "partition", "offset", "broker_ts")
+    df = classify_response_messages(raw).where(F.col("reason").isNull())
+    return df.select("topic", "series_id", "ts", "response_ms", "partition", "offset", "broker_ts").distinct()
 
 
 def message_rejects(stat_raw: DataFrame, response_raw: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ def message_rejects(stat_raw: DataFrame, response_raw: DataFrame) -> DataFrame:
     cols = ["topic", "partition", "offset", "key_text", "value_text", "reason"]
     bad_stats = classify_stat_messages(stat_raw).where(F.col("reason").isNotNull()).select(cols)
     bad_resp = classify_response_messages(response_raw).where(F.col("reason").isNotNull()).select(cols)
-    return bad_stats.unionByName(bad_resp).dropDuplicates(MESSAGE_ID)
+    return bad_stats.unionByName(bad_resp).distinct()
 
 
 def typed_messages(stat_raw: DataFrame, response_raw: DataFrame) -> DataFrame:

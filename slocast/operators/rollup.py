@@ -34,7 +34,7 @@ def latest_stats(samples: DataFrame, with_counts: bool = True) -> DataFrame:
     if not with_counts:
         return (samples.groupBy(*KEY).agg(winner.alias("w"))
                 .select(*KEY, "w.cpu", "w.mem"))
-    deduped = samples.repartition(*KEY).dropDuplicates(KEY + ["partition", "offset"])
+    deduped = samples.repartition(*KEY).select(*KEY, "cpu", "mem", "partition", "offset").distinct()
     return (deduped.groupBy(*KEY).agg(winner.alias("w"), F.count(F.lit(1)).alias("samples"))
             .select(*KEY, "w.cpu", "w.mem", "samples"))
 
@@ -48,7 +48,7 @@ def response_rollup(responses: DataFrame, slo_ms: int = SLO_MS, count_zero: bool
     """
     df = responses if count_zero else responses.where(F.col("response_ms") > 0)
     if deduplicate:
-        df = df.repartition(*KEY).dropDuplicates(KEY + ["partition", "offset"])
+        df = df.repartition(*KEY).select(*KEY, "response_ms", "partition", "offset").distinct()
     agg = df.groupBy(*KEY).agg(
         F.sum("response_ms").alias("summation"),
         F.count(F.lit(1)).alias("count"),

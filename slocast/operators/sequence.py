@@ -34,31 +34,45 @@ def number_rows(df: DataFrame, key: str, order: list[str], block: Column,
     """Add a 1-based row number per ``key`` in ``order``.
 
     ``block`` must be non-decreasing in ``order`` (e.g. the day of ``ts``).
-    Only the small per-block count table is ordered per key.
+    Rows are ranked inside each (key, block); the block sizes come from the
+    same partitioning (its exchange is reused), and only the small per-block
+    table is ordered per key to turn sizes into offsets.
     """
-    df = df.withColumn("_blk", block)
-    counts = df.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    per_block = Window.partitionBy(key, "_blk")
+    ranked = (df.withColumn("_blk", block)
+                .withColumn("_r", F.row_number().over(per_block.orderBy(*order)))
+                .withColumn("_n", F.count(F.lit(1)).over(per_block)))
+    sizes = ranked.where(F.col("_r") == 1).select(key, "_blk", "_n")
     before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    within = Window.partitionBy(key, "_blk").orderBy(*order)
-    return (df.join(offsets, [key, "_blk"])
-              .withColumn(out, (F.col("_base") + F.row_number().over(within)).cast("bigint"))
-              .drop("_blk", "_base"))
+    offsets = sizes.select(key, "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return (ranked.join(offsets, [key, "_blk"])
+                  .withColumn(out, (F.col("_base") + F.col("_r")).cast("bigint"))
+                  .drop("_blk", "_base", "_r", "_n"))
 
 
 def running_sum(df: DataFrame, key: str, order: list[str], block: Column,
                 values: dict[str, Column]) -> DataFrame:
-    """Add cumulative sums (inclusive of the current row) of ``values`` per ``key``."""
-    df = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()]).withColumn("_blk", block)
-    sums = df.groupBy(key, "_blk").agg(*[F.sum(f"_v_{k}").alias(f"_s_{k}") for k in values])
+    """Add cumulative sums (inclusive of the current row) of ``values`` per ``key``.
+
+    Same two-level scheme as ``number_rows``: sums within each (key, block),
+    offsets from a prefix sum over the small per-block totals.
+    """
+    per_block = Window.partitionBy(key, "_blk")
+    within = per_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()]).withColumn("_blk", block)
+    staged = staged.withColumn("_r", F.row_number().over(per_block.orderBy(*order)))
+    for k in values:
+        staged = staged.withColumn(f"_c_{k}", F.sum(f"_v_{k}").over(within)) \
+                       .withColumn(f"_t_{k}", F.sum(f"_v_{k}").over(per_block))
+    totals = staged.where(F.col("_r") == 1).select(key, "_blk", *[f"_t_{k}" for k in values])
     before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(key, "_blk", *[
-        F.coalesce(F.sum(f"_s_{k}").over(before), F.lit(0)).alias(f"_b_{k}") for k in values])
-    within = Window.partitionBy(key, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = df.join(offsets, [key, "_blk"])
+    offsets = totals.select(key, "_blk", *[
+        F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_b_{k}") for k in values])
+    out = staged.join(offsets, [key, "_blk"])
     for k in values:
-        out = out.withColumn(k, F.col(f"_b_{k}") + F.sum(f"_v_{k}").over(within))
-    return out.drop("_blk", *[f"_v_{k}" for k in values], *[f"_b_{k}" for k in values])
+        out = out.withColumn(k, F.col(f"_b_{k}") + F.col(f"_c_{k}"))
+    drop = ["_blk", "_r"] + [f"_{p}_{k}" for k in values for p in ("v", "c", "t", "b")]
+    return out.drop(*drop)
 
 
 def with_halo(df: DataFrame, seq: str = "seq", behind: int = 1, ahead: int = 0,

@@ -44,7 +44,7 @@ def test_forecast_and_episodes_independent_of_chunk_size(spark, odd, records, ch
 
 def test_number_rows_with_tiny_blocks(spark, records):
     # One block per 10 seconds: many blocks per series, numbering must still be 1..n.
-    again = number_rows(records.drop("seq"), "series_id", ["ts"],
-                        F.floor(F.unix_seconds("ts") / 10), out="seq2")
-    bad = again.where(F.col("seq") != F.col("seq2")).count()
+    again = number_rows(records.withColumnRenamed("seq", "expected"), "series_id", ["ts"],
+                        F.floor(F.unix_seconds("ts") / 10), out="seq")
+    bad = again.where(F.col("seq") != F.col("expected")).count()
     assert bad == 0

@@ -1,0 +1,97 @@
+"""Model invariants: sparsity, resume from snapshots, frozen look-ahead, learning a pattern."""
+
+import tempfile
+from datetime import datetime, timedelta
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from slocast.models import jobs, store
+from slocast.models.htm import Network, encode
+from slocast.models.params import SINGLE, STACKED_MULTI, small
+
+PRESET = small(SINGLE)
+T0 = datetime(2026, 3, 1)
+
+
+def _records(spark, series: dict[str, list[float]]):
+    rows = []
+    for sid, cpus in series.items():
+        for i, c in enumerate(cpus):
+            rows.append((sid, i + 1, T0 + timedelta(seconds=i), float(c), 30.0, False))
+    return spark.createDataFrame(rows, "series_id string, seq long, ts timestamp, cpu double, mem double, "
+                                       "violation boolean")
+
+
+def _pattern(n):
+    return [(10, 20, 30, 40)[i % 4] for i in range(n)]
+
+
+def test_encoder_bits():
+    bits = encode([54.0, 40.0], STACKED_MULTI.encoder)
+    assert bits[0] == 259 and len(bits) == 42 and bits[21] == 500 + 192
+
+
+def test_fixed_sparsity_and_pattern_learning(spark):
+    recs = _records(spark, {"a": _pattern(400), "b": _pattern(400)})
+    out = tempfile.mkdtemp(prefix="slocast-model-")
+    scores = jobs.process_in_slices(spark, recs, PRESET, f"{out}/m", f"{out}/o", learn=True, detail=True)
+    rows = scores.orderBy("series_id", "seq").collect()
+    assert all(len(r["columns"]) == PRESET.pooler.active for r in rows)
+    a = [r["anomaly_score"] for r in rows if r["series_id"] == "a"]
+    assert np.mean(a[:8]) > 0.5 and np.mean(a[-40:]) < 0.1
+    b = [r["anomaly_score"] for r in rows if r["series_id"] == "b"]
+    assert a == b  # same seed, same input: same model per host
+
+
+def test_resume_from_snapshots_matches_one_pass(spark):
+    recs = _records(spark, {"a": [float(x) for x in np.random.default_rng(3).integers(0, 100, 240)]})
+    one = tempfile.mkdtemp(prefix="slocast-one-")
+    many = tempfile.mkdtemp(prefix="slocast-many-")
+    s1 = jobs.process_in_slices(spark, recs, PRESET, f"{one}/m", f"{one}/o", learn=True)
+    s2 = jobs.process_in_slices(spark, recs, PRESET, f"{many}/m", f"{many}/o", learn=True, slice_seconds=50)
+    cols = ["seq", "anomaly_score", "forecasts", "confidences"]
+    assert [tuple(r) for r in s1.select(*cols).orderBy("seq").collect()] == \
+        [tuple(r) for r in s2.select(*cols).orderBy("seq").collect()]
+    versions = store.latest_versions(store.read_models(spark, f"{many}/m"))
+    assert versions.count() == 5 and versions.where("is_latest").first()["last_seq"] == 240
+
+
+def test_lookahead_leaves_state_alone_and_break_spikes(spark):
+    train = _records(spark, {"a": _pattern(400)})
+    out = tempfile.mkdtemp(prefix="slocast-la-")
+    jobs.process_in_slices(spark, train, PRESET, f"{out}/m", f"{out}/t", learn=True)
+    test_cpus = _pattern(40) + [90.0] + _pattern(40)[1:]
+    test = _records(spark, {"a": test_cpus}).withColumn("seq", F.col("seq") + 400) \
+        .withColumn("ts", F.col("ts") + F.expr("INTERVAL 400 SECONDS"))
+    start = store.load_latest(spark, f"{out}/m", PRESET.name)
+    with_la = jobs.process_in_slices(spark, test, PRESET, f"{out}/s1", f"{out}/x1", learn=False,
+                                     start_models=start, lookahead=7)
+    without = jobs.process_in_slices(spark, test, PRESET, f"{out}/s2", f"{out}/x2", learn=False,
+                                     start_models=start, lookahead=0)
+    a = [r["anomaly_score"] for r in with_la.orderBy("seq").collect()]
+    b = [r["anomaly_score"] for r in without.orderBy("seq").collect()]
+    assert a == b
+    assert all(len(r["scores"]) == 8 for r in with_la.collect())
+    assert a[40] > 0.5 and np.mean(a[:40]) < 0.1
+
+
+def test_snapshot_round_trip():
+    net = Network(PRESET)
+    for v in _pattern(60):
+        net.step([v], learn=True)
+        net.last_seq += 1
+    copy = Network.from_bytes(PRESET, net.to_bytes())
+    for v in _pattern(12):
+        x, y = net.step([v], learn=True), copy.step([v], learn=True)
+        assert np.array_equal(x["cells"], y["cells"]) and x["score"] == y["score"]
+        assert np.allclose(x["confidences"], y["confidences"])
+
+
+@pytest.mark.parametrize("preset", [small(STACKED_MULTI)])
+def test_stacked_multi_runs(preset):
+    net = Network(preset)
+    out = [net.step([v, 30.0], learn=True)["score"] for v in _pattern(200)]
+    assert np.mean(out[-20:]) < np.mean(out[:8])
+    assert "forecasts" not in net.step([10.0, 30.0], learn=False)
