@@ -14,6 +14,8 @@ from slocast import DEFAULT_THRESHOLD, HORIZON
 from slocast.operators import archive as A
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
+from slocast.session import scratch_path
+from slocast.sources.sinks import deliver_alerts
 from slocast.sources.tables import read_table
 
 
@@ -67,12 +69,22 @@ def label_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.label_records(labelled(spark, tables_dir))
 
 
-def evaluate_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-host confusion counts, lead and accuracy of the stand-in alarms."""
+def evaluate_alarms_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = scored_records(spark, tables_dir)
     return E.evaluate_per_series(records, E.label_all(records))
 
 
+def run_evaluate_alarms(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The model-testing job with the stand-in score; writes ``<out_dir>/report`` and returns it."""
+    evaluate_alarms_frame(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def evaluate_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-host confusion counts, lead and accuracy of the stand-in alarms, persisted."""
+    return run_evaluate_alarms(spark, tables_dir, scratch_path(spark, "evaluate_alarms"))
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-host reports at the 101 thresholds 0.00 .. 1.00."""
     return E.threshold_sweep(scored_records(spark, tables_dir))
@@ -84,10 +96,15 @@ def running_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.running_report(E.label_records(E.label_all(records)), records)
 
 
+def alert_events_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.alert_events(E.raise_alarms(scored_records(spark, tables_dir)))
+
+
 def alert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alarm and violation events for an alert sink."""
-    alarms = E.raise_alarms(scored_records(spark, tables_dir))
-    return E.alert_events(alarms)
+    """Alarm and violation events, delivered to an alert sink folder and read back."""
+    sink = scratch_path(spark, "alert_events")
+    deliver_alerts(alert_events_frame(spark, tables_dir), sink)
+    return spark.read.parquet(sink).select("series_id", "seq", "kind", "ts", "model")
 
 
 def fleet_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:

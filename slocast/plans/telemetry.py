@@ -18,6 +18,7 @@ from slocast.operators import messages as M
 from slocast.operators import quality as Q
 from slocast.operators import rollup as R
 from slocast.session import scratch_path
+from slocast.sources.archive import write_rollup_archive
 from slocast.sources.sinks import write_by_date, write_table
 from slocast.sources.tables import read_table
 from slocast.sources.topics import write_topic, write_topic_dump
@@ -160,7 +161,7 @@ def publish_rollups_to(spark: SparkSession, tables_dir: str, out_dir: str,
         write_topic(wire, servers, topic)
     else:
         write_topic_dump(wire, f"{out_dir}/topic", topic)
-    wire.select("value").write.mode("append").text(f"{out_dir}/archive")
+    write_rollup_archive(wire, f"{out_dir}/archive")
     if servers:
         return wire
     dump = spark.read.parquet(f"{out_dir}/topic")

@@ -23,3 +23,8 @@ def read_by_date(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def deliver_alerts(events: DataFrame, path: str) -> None:
+    """Append alert events to an alert sink folder (one file set per delivery, by UTC date)."""
+    write_by_date(events, path, mode="append")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from slocast import SLO_MS
 from slocast.functions.time import utc_date
 from slocast.operators import messages as M
+from slocast.sources.archive import write_rollup_archive
 from slocast.sources.tables import ROLLUP_TABLE_SCHEMA
 from slocast.sources.topics import read_topic_dump, write_topic, write_topic_dump
 from slocast.sources.versioned import path_exists
@@ -66,8 +67,8 @@ def _publish_batch(out_dir: str, servers: str | None, topic: str):
             body = F.to_json(F.struct(
                 F.unix_seconds("ts").alias("timestamp"), "cpu", "mem", "summation", "count", "max",
                 "violations", "mean"))
-            wire = batch.select(F.encode("series_id", "UTF-8").alias("key"), body.alias("value"))
-            wire.select("value").write.mode("overwrite").text(f"{out_dir}/archive/{part}")
+            wire = batch.select("series_id", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"))
+            write_rollup_archive(wire, f"{out_dir}/archive/{part}", mode="overwrite")
             if servers:
                 write_topic(wire, servers, topic)
             else:
