@@ -84,13 +84,15 @@ def most_linked_items(item_ids: DataFrame, top: int = 20) -> DataFrame:
 
 def capture_size_by_type(captures: DataFrame, request_types: DataFrame) -> DataFrame:
     """Captured page counts, losses, sizes (code points) and asset totals per page type."""
-    c = captures.select("capture_id", "request_id", "html",
-                        F.size(all_assets(F.col("html"))).alias("_assets"))
+    # Measure pages before the join so only numbers cross the shuffle, not the HTML.
+    c = captures.select("request_id", F.col("html").isNull().alias("_lost"),
+                        F.length("html").alias("_chars"),
+                        F.coalesce(F.size(all_assets(F.col("html"))), F.lit(0)).alias("_assets"))
     j = c.join(request_types, "request_id", "left")
     return j.groupBy("request_type").agg(
         F.count(F.lit(1)).alias("captures"),
-        F.count_if(F.col("html").isNull()).alias("lost"),
-        F.avg(F.length("html")).cast("double").alias("avg_chars"),
-        F.max(F.length("html")).cast("bigint").alias("max_chars"),
-        F.sum(F.when(F.col("html").isNotNull(), F.col("_assets")).otherwise(0)).cast("bigint").alias("assets"),
+        F.count_if("_lost").alias("lost"),
+        F.avg("_chars").cast("double").alias("avg_chars"),
+        F.max("_chars").cast("bigint").alias("max_chars"),
+        F.sum(F.when(~F.col("_lost"), F.col("_assets")).otherwise(0)).cast("bigint").alias("assets"),
     )

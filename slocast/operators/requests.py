@@ -23,15 +23,19 @@ LATENCY_COLUMNS = ["request_id", "client_id", "session_id", "request_type", "sta
 
 
 def request_facts(requests: DataFrame) -> DataFrame:
-    """One row per request with ``latency_ms``, ``is_error``, ``is_empty`` and ``ended_at``."""
-    r = requests.dropDuplicates(["request_id"])
+    """One row per request with ``latency_ms``, ``is_error``, ``is_empty`` and ``ended_at``.
+
+    Flags are derived before de-duplication so the shuffle carries a few
+    narrow columns instead of multi-kilobyte replies; repeated log rows are
+    whole-row copies and derive equal rows.
+    """
     latency = F.when(F.col("ended_at").isNotNull() & (F.col("ended_at") >= F.col("started_at")),
                      epoch_millis(F.col("ended_at")) - epoch_millis(F.col("started_at")))
     is_error = F.col("reply").isNull() | F.col("reply").contains("ERROR")
     is_empty = ~is_error & F.col("reply").contains("Sorry")
-    return r.select("request_id", "client_id", "session_id", "request_type", "started_at",
-                    latency.alias("latency_ms"), is_error.alias("is_error"),
-                    is_empty.alias("is_empty"), "session_end", "ended_at")
+    return requests.select("request_id", "client_id", "session_id", "request_type", "started_at",
+                           latency.alias("latency_ms"), is_error.alias("is_error"),
+                           is_empty.alias("is_empty"), "session_end", "ended_at").distinct()
 
 
 def request_latencies(facts: DataFrame) -> DataFrame:
