@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from slocast.models import store
 from slocast.models.htm import Network
 from slocast.models.params import Preset
+from slocast.session import ship_package
 from slocast.sources.versioned import path_exists
 
 STEPS = 7
+STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
 OUTPUT_SCHEMA = (
     "kind string, series_id string, seq long, ts timestamp, actual double, "
     "forecasts array<double>, confidences array<double>, anomaly_score double, scores array<double>, "
@@ -84,11 +86,23 @@ def run_series(records: DataFrame, models: DataFrame, preset: Preset, learn: boo
                mode: str = "forecast", detail: bool = False, save: bool = True) -> DataFrame:
     """Run each series' records through its latest snapshot; returns score and snapshot rows."""
     cols = ["series_id", "seq", "ts"] + list(preset.fields)
-    recs = records.select(*cols)
+    # A fixed partition count keeps adaptive execution from folding the (small) record
+    # shuffle into a few tasks: each host's work is CPU-bound Python and must get its own core.
+    recs = records.select(*cols).repartition(series_partitions(records.sparkSession), "series_id")
+    ship_package(records.sparkSession)
     fn = _series_fn(preset, learn, lookahead, mode, detail, save)
     return recs.groupBy("series_id").cogroup(models.groupBy("series_id")).applyInPandas(fn, OUTPUT_SCHEMA)
 
 
+def series_partitions(spark: SparkSession) -> int:
+    """Partitions for per-host model work.
+
+    Four per core (or per shuffle partition): with few hosts this keeps two hosts
+    from sharing a task by hash collision; empty partitions cost nothing.
+    """
+    return 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def time_slices(spark: SparkSession, records: DataFrame, slice_seconds: int) -> list[tuple[int, int]]:
     b = records.agg(F.min(F.unix_seconds("ts")).alias("lo"), F.max(F.unix_seconds("ts")).alias("hi")).first()
     if b["lo"] is None:
@@ -116,7 +130,8 @@ def process_in_slices(spark: SparkSession, records: DataFrame, preset: Preset, s
             models = store.load_latest(spark, state_dir, preset.name)
         out = run_series(part, models.select(*store.MODEL_COLUMNS), preset, learn, lookahead, mode, detail)
         staged = f"{out_dir}/_slice={i}"
-        out.write.mode("overwrite").parquet(staged)
+        # Small row groups: snapshot payloads are large and many writers run at once.
+        out.write.mode("overwrite").option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(staged)
         out = spark.read.parquet(staged)
         store.save_models(out.where(F.col("kind") == "model").select(*store.MODEL_COLUMNS), state_dir)
         out.where(F.col("kind") == "score").select(*SCORE_COLUMNS).write.mode("append").parquet(scores_path)

@@ -17,7 +17,7 @@ from slocast.sources.versioned import path_exists
 MODEL_SCHEMA = ("series_id string, preset string, version long, last_seq long, params string, "
                 "chunk int, chunks int, payload binary")
 MODEL_COLUMNS = [c.split(" ")[0] for c in MODEL_SCHEMA.split(", ")]
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 
 def snapshot_rows(series_id: str, preset: str, version: int, last_seq: int, params: str,
@@ -41,7 +41,8 @@ def payload_of(rows: pd.DataFrame) -> tuple[bytes, int, int] | None:
 
 def save_models(models: DataFrame, path: str) -> None:
     """Append snapshot rows to the model table, partitioned by preset."""
-    models.select(*MODEL_COLUMNS).write.mode("append").partitionBy("preset").parquet(path)
+    (models.select(*MODEL_COLUMNS).write.mode("append").option("parquet.block.size", 8 * 1024 * 1024)
+        .partitionBy("preset").parquet(path))
 
 
 def read_models(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slocast import DEFAULT_THRESHOLD
+from slocast.session import ship_package
 from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
 
 EVENT_SCHEMA = "series_id string, seq long, kind string, ts_us long, model string"
@@ -54,6 +55,7 @@ def _alert_events_fn(threshold: float, model: str):
 def stream_alert_events(records: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                         model: str = "stand_in") -> DataFrame:
     """Streaming alarm and violation events from candidate records (see ``archive_stream``)."""
+    ship_package(records.sparkSession)
     ev = records.groupBy("series_id").applyInPandasWithState(
         _alert_events_fn(threshold, model), EVENT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slocast import DEFAULT_THRESHOLD, HORIZON
+from slocast.session import ship_package
 from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
 
 OUTPUT_SCHEMA = ("kind string, series_id string, seq long, alarm boolean, violation boolean, label string, "
@@ -120,6 +121,7 @@ def _labeller_fn(threshold: float, horizon: int, every: int):
 def stream_labels(records: DataFrame, threshold: float = DEFAULT_THRESHOLD, horizon: int = HORIZON,
                   every: int = 60) -> DataFrame:
     """Label and report rows (``kind`` = 'label' or 'report') from candidate records."""
+    ship_package(records.sparkSession)
     return records.groupBy("series_id").applyInPandasWithState(
         _labeller_fn(threshold, horizon, every), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)

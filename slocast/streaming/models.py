@@ -25,8 +25,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from slocast import DEFAULT_THRESHOLD
 from slocast.models import store
 from slocast.models.htm import Network
+from slocast.models.jobs import series_partitions
+from slocast.session import ship_package
 from slocast.models.params import Preset
-from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
+from slocast.streaming.archive_stream import accept_in_order, read_archive_stream
 
 SCORE_SCHEMA = "series_id string, seq long, ts_us long, anomaly_score double, scores array<double>, alarm boolean"
 STATE_SCHEMA = ("last_ts long, last_seq long, active array<int>, winners array<int>, predicted array<int>, "
@@ -89,6 +91,7 @@ def _scorer_fn(models_dir: str, preset: Preset, threshold: float, lookahead: int
 def stream_scores(records: DataFrame, models_dir: str, preset: Preset, threshold: float = DEFAULT_THRESHOLD,
                   lookahead: int = 7, mode: str = "forecast") -> DataFrame:
     """Streaming scores and alarms from candidate records (with ``mem``) and trained snapshots."""
+    ship_package(records.sparkSession)
     out = records.groupBy("series_id").applyInPandasWithState(
         _scorer_fn(models_dir, preset, threshold, lookahead, mode), SCORE_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
@@ -136,6 +139,8 @@ def _trainer_fn(preset: Preset):
 def train_batch(spark: SparkSession, batch: DataFrame, models_dir: str, preset: Preset) -> None:
     """Learn one micro-batch per host from its latest snapshot and append new snapshots."""
     latest = store.load_latest(spark, models_dir, preset.name)
+    ship_package(spark)
+    batch = batch.repartition(series_partitions(spark), "series_id")
     snaps = batch.groupBy("series_id").cogroup(latest.groupBy("series_id")).applyInPandas(
         _trainer_fn(preset), store.MODEL_SCHEMA)
     store.save_models(snaps, models_dir)

@@ -6,7 +6,6 @@ import time
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
-import pytest
 
 from conftest import assert_same_rows, spark_rows
 from slocast.plans import archive_sql, streams, telemetry_sql
