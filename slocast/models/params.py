@@ -1,6 +1,6 @@
 """Model presets and their parameters.
 
-Values are those the original deployment configured live: encoder 21 of 500
+Default values: encoder 21 of 500
 bits per field over [0, 100]; pooler 2,048 columns, 40 active, potential 80 %,
 connected at 0.1, increment 0.0001, decrement 0.0005, no boosting, seed 2045;
 memory 12 cells per column, 20 new synapses, at most 32 synapses per segment

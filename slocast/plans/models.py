@@ -19,7 +19,7 @@ from slocast.operators import forecast as FC
 from slocast.plans.archive import replay_archive
 from slocast.session import scratch_path
 
-# Thresholds the original experiment settled on for each preset.
+# Default alarm threshold per preset, as chosen from their threshold sweeps.
 CHOSEN_THRESHOLDS = {"single": 0.98, "stacked": 0.99, "stacked_multi": 0.99}
 TRAIN_COLUMNS = ["series_id", "seq", "ts", "actual", "forecasts", "confidences", "anomaly_score", "step_ms"]
 

@@ -2,7 +2,7 @@
 
 Each table is one Parquet file (or folder) named ``<table>.parquet`` below a
 base folder.  Reading with a declared schema avoids inference and makes the
-column types part of the job's contract.
+column types part of the job's interface.
 """
 
 from __future__ import annotations
