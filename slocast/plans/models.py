@@ -120,17 +120,31 @@ def model_sweep(scored: DataFrame) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str,
                    thresholds: dict[str, float] | None = None) -> DataFrame:
-    """Each preset's fleet-wide report at its chosen threshold, side by side."""
+    """Each preset's fleet-wide report at its chosen threshold, side by side.
+
+    The three presets are independent pipelines, so they run as concurrent
+    Spark jobs (one driver thread each) and share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     thresholds = thresholds or CHOSEN_THRESHOLDS
-    rows = None
-    for name, preset in PRESETS.items():
+
+    def report(item):
+        name, preset = item
         out = scratch_path(spark, f"compare_{name}")
-        scored = train_and_score(spark, tables_dir, preset, out).withColumn(
-            "score", F.array_max("scores"))
+        scored = train_and_score(spark, tables_dir, preset, out).withColumn("score", F.array_max("scores"))
         labels = E.label_records(E.label_all(scored, threshold=thresholds[name]))
         rep = E.fleet_confusion(labels).select(F.lit(name).alias("preset"),
                                                F.lit(thresholds[name]).alias("threshold"), "*")
-        rows = rep if rows is None else rows.unionByName(rep)
+        path = f"{out}/report"
+        rep.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(PRESETS)) as pool:
+        reports = list(pool.map(report, PRESETS.items()))
+    rows = reports[0]
+    for r in reports[1:]:
+        rows = rows.unionByName(r)
     return rows
 
 
