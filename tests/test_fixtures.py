@@ -24,6 +24,7 @@ def messages(spark, topic, values, key=b"h1"):
 
 
 def test_rollup_small_case(spark):
+    # Made-up samples and latencies for one host.
     stats = messages(spark, "stats", ["100,20,30", "101,35,31", "102,0,31", "103,50,32", "105,60,33",
                                       "105,65,34", "106,40,30"])
     resp = messages(spark, "responsetime", ["10,100", "15,100", "69,101", "70,101", "200,101", "30,102",
@@ -113,6 +114,7 @@ def test_forecast_error_two_horizons(spark):
 
 
 def test_page_extraction(spark):
+    # Made-up pages, including a deliberately broken one.
     html = '<IMG SRC="/a.png"><a href="v?itemId=7&page=2"><a href="v?itemId=12"><input name=minBid value=3.5>'
     odd = '<IMG SRC=""x"<img src="/no.png"><IMG SRC="' + "\n" + 'y"itemId=&itemId=-3>itemId=9z'
     caps = spark.createDataFrame([(1, 1, "u", html), (2, 2, "u", odd), (3, 3, "u", None)],

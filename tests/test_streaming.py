@@ -72,6 +72,7 @@ def _write_batch(spark, path, rows, i):
 
 
 def test_late_data_is_dropped_once_its_second_closed(spark):
+    # Made-up messages: one sample and one 10 ms reply per second, plus two late 500 ms replies.
     work = tempfile.mkdtemp(prefix="slocast-late-")
     os.makedirs(f"{work}/stats"), os.makedirs(f"{work}/resp")
     t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
