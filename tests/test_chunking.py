@@ -48,3 +48,16 @@ def test_number_rows_with_tiny_blocks(spark, records):
                         F.floor(F.unix_seconds("ts") / 10), out="seq")
     bad = again.where(F.col("seq") != F.col("expected")).count()
     assert bad == 0
+
+
+def test_running_sum_with_tiny_blocks(spark, odd):
+    # One block per second of request start: most clients span hundreds of blocks.
+    from slocast.operators import requests as Q
+    from slocast.operators.sequence import running_sum
+    from slocast.plans import requests_sql
+    facts = Q.request_facts(read_table(spark, odd, "page_requests")).where("latency_ms IS NOT NULL")
+    cum = running_sum(facts, "client_id", ["started_at", "request_id"], F.floor(F.unix_seconds("started_at")),
+                      {"n": F.lit(1).cast("long"), "total_ms": F.col("latency_ms")})
+    out = cum.select("client_id", "request_id", "n", "total_ms",
+                     F.floor(F.col("total_ms") / F.col("n")).cast("bigint").alias("running_mean_ms"))
+    assert_same_rows(out, requests_sql.RUNNING_LATENCY_SQL, odd)
