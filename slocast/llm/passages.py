@@ -27,8 +27,8 @@ from slocast.llm.words import covered, split_words, window_hashes, window_starts
 from slocast.session import ship_package
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 8 << 20
-BATCH_WINDOWS = 2_000_000
+BLOCK_BYTES = 2 << 20
+BATCH_WINDOWS = 1_000_000
 
 _SENT = pa.schema([("block", pa.int32()), ("found", pa.bool_()), ("ids", pa.binary()),
                    ("counts", pa.binary()), ("prints", pa.binary())])

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slocast.llm import decontaminate, near_duplicates, passages
+from slocast.llm import (
+    decontaminate, licenses, mixing, near_duplicates, passages, quality_model, quality_rules, sharding,
+)
 from slocast.sources.tables import table_path
 
 
@@ -36,3 +38,46 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, and which member to keep."""
     classes = near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_members", "kept")
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetition in every document, and whether it reads like prose."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    measured = quality_rules.measure_quality(docs, quality_rules.language_references(docs), keep_text=False)
+    found = F.col("quality")
+    return measured.select(
+        "doc_id", *[found[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                                "character_distance", "word_distance")],
+        quality_rules.base_failed(found).alias("base_failed"), quality_rules.is_prose(found).alias("kept"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from three quarters of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality_model.fit(docs.join(labels, "doc_id"))
+    scored = quality_model.score(docs, model, keep_text=False)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("score.value").alias("score"),
+                         (F.col("score.value") >= 0.7).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents shuffled into 24 shards of equally many rows."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, 24, text_col="text_crc32")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with large and small sources drawn together, in random order."""
+    docs = _table(spark, tables_dir, "documents")
+    return mixing.mix_sources(docs, mixing.repetition_rates(docs))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its line and how it differs from the usual wording."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
