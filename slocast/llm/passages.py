@@ -27,7 +27,8 @@ from slocast.llm.words import covered, split_words, window_hashes, window_starts
 from slocast.session import ship_package
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
+MIN_BLOCKS = 64
 BATCH_WINDOWS = 1_000_000
 
 _SENT = pa.schema([("block", pa.int32()), ("found", pa.bool_()), ("ids", pa.binary()),
@@ -171,7 +172,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    blocks = max(32, min(1 << 20, estimated_bytes(docs) // block_bytes))
+    blocks = max(MIN_BLOCKS, min(1 << 20, estimated_bytes(docs) // block_bytes))
     sent = docs.where("id is not null and text is not null").mapInArrow(
         _fingerprints(blocks, window), "block int, found boolean, ids binary, counts binary, prints binary")
     known = sent.groupBy("block").applyInArrow(_look_up, "id bigint, prints binary")
