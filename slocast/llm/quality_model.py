@@ -2,9 +2,8 @@
 
 A text is described by which n-grams it has: of three bytes, and of words that only
 repeat what the text already said.  Each n-gram counts by the logarithm of the ratio
-of its shares in good and bad texts, over all labelled rows.  A linear hinge-loss
-model on these, fitted by dual coordinate descent on a bounded sample, gives the
-margin, and a logistic curve fitted on rows left aside turns it into a probability.
+of its shares in good and bad texts.  A linear hinge-loss model on these, fitted by
+dual coordinate descent, gives the margin, and a logistic curve fitted on rows left aside turns it into a probability.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +23,10 @@ from slocast.session import ship_package
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
-# Rows that the linear model is fitted on at most, picked by a hash of their text; the n-gram ratios come from all rows.
+# Labels that are used at most, picked by a hash of their id, so that they can go to the texts.
+LABELS = 40_000
+# Rows that the linear model is fitted on at most, picked by a hash of their text; the n-gram
+# ratios come from all labelled rows.
 SAMPLE_ROWS = 8_000
 EPOCHS = 12
 PENALTY = 1.0
@@ -123,6 +125,21 @@ def _curve(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def _share(rows: int, of: int) -> float:
+    """Share of rows to pick by hash so that hardly ever more than ``rows`` come out."""
+    return max(rows - 4 * rows**0.5, 0) / max(of, 1)
+
+
+def _chance(column: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(quoted(column), F.lit(1)), 1) / F.lit(2.0**63)
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", rows: int = LABELS) -> DataFrame:
+    """The documents that have a label, joined with it; of more than ``rows`` labels a random part is used."""
+    picked = labels.where(_chance(id_col) < _share(rows, labels.count()))
+    return docs.join(F.broadcast(picked), id_col)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
         sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from texts with a label, 1 for good and 0 for bad; rows without either are left out.
@@ -141,10 +158,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
     n_rows = table[:, FEATURES].sum() - 2
     table = table[:, :FEATURES]
     ratio = np.log(table[1] / table[1].sum()) - np.log(table[0] / table[0].sum())
-    # A hash of the text picks the sample; aiming a little lower keeps it within the bound.
-    picked = F.shiftrightunsigned(F.xxhash64(quoted(text_col), F.lit(1)), 1) / F.lit(2.0**63)
-    share = (sample_rows - 4 * sample_rows**0.5) / max(n_rows, 1)
-    sample = rows.where(picked < share).mapInArrow(_describe, "features binary, label int").toArrow()
+    sample = rows.where(_chance(text_col) < _share(sample_rows, n_rows)).mapInArrow(_describe, "features binary, label int").toArrow()
     good = sample["label"].to_numpy() > 0
     if good.all() or not good.any():
         share = good.mean() if len(good) else 0.5

@@ -56,7 +56,7 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = quality_model.fit(docs.join(labels, "doc_id"))
+    model = quality_model.fit(quality_model.with_labels(docs, labels))
     scored = quality_model.score(docs, model, keep_text=False)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("score.value").alias("score"),
                          (F.col("score.value") >= 0.7).cast("int").alias("predicted"))
