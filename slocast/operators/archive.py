@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slocast import SLO_MS
-from slocast.functions.parsing import epoch_to_timestamp, strict_long, strict_number
+from slocast.functions.parsing import epoch_to_timestamp, strict_long, strict_number, trim_space
 from slocast.operators.rollup import flag_slo
 from slocast.operators.sequence import number_rows, time_block
 
 RECORD_FIELDS = ["timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean"]
 # Every field is read as text so that quoted and bare numbers, nulls and the
 # strings "None"/"null" can be told apart by explicit rules.
-LINE_SCHEMA = ", ".join(f"`{f}` string" for f in RECORD_FIELDS) + ", _corrupt string"
+LINE_SCHEMA = "array<struct<" + ", ".join(f"`{f}`: string" for f in RECORD_FIELDS) + ">>"
 RECORD_COLUMNS = ["series_id", "seq", "ts", "cpu", "mem", "violations", "mean", "violation"]
 
 
@@ -38,9 +38,11 @@ def _missing(c: Column) -> Column:
 
 def classify_lines(archive: DataFrame) -> DataFrame:
     """Add ``kind`` ('record', 'missing_metric', 'reject') and typed fields to each line."""
-    o = F.from_json("line", LINE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    df = archive.select("line_id", "series_id", "line", o.alias("o"))
-    is_object = F.col("o").isNotNull() & F.col("o._corrupt").isNull()
+    # Read as the first of two list elements, so that text after the object, or a second object, shows.
+    parsed = F.from_json(F.concat(F.lit("["), "line", F.lit(",{}]")), LINE_SCHEMA, {"allowSingleQuotes": "false"})
+    only = F.when((F.size(parsed) == 2) & F.startswith(trim_space(F.col("line")), F.lit("{")), parsed[0])
+    df = archive.select("line_id", "series_id", "line", only.alias("o"))
+    is_object = F.col("o").isNotNull()
     epoch = strict_long(F.col("o.timestamp"))
     violations = strict_long(F.col("o.violations"))
     mean = strict_long(F.col("o.mean"))

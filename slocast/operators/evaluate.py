@@ -212,11 +212,12 @@ def threshold_sweep(scored: DataFrame, thresholds: int = 100, horizon: int = HOR
     per threshold without replaying the records once per threshold.
     """
     k = thresholds
-    grid = F.sequence(F.lit(0), F.lit(k))
 
     def below(c: Column) -> Column:
-        return F.coalesce(
-            F.size(F.filter(grid, lambda i: c > i.cast("double") / F.lit(float(k)))), F.lit(0))
+        """Number of thresholds strictly below ``c``; those next to it are compared exactly."""
+        near = F.least(F.greatest(F.floor(c * k), F.lit(1)), F.lit(k - 1))
+        at_edge = [F.when(c > (near + i).cast("double") / F.lit(float(k)), 1).otherwise(0) for i in (-1, 0, 1)]
+        return F.coalesce(near - 1 + at_edge[0] + at_edge[1] + at_edge[2], F.lit(0)).cast("int")
 
     h = with_halo(scored, behind=0, ahead=2 * horizon - 1, chunk_rows=chunk_rows)
     w = chunk_window()
@@ -290,3 +291,28 @@ def violation_episodes(records: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
         .select("series_id", "first_seq", "last_seq", "start_ts", "end_ts",
                 (F.col("last_seq") - F.col("first_seq") + 1).alias("records"),
                 "max_mean", "max_violations"))
+
+
+def violations_by_load(records: DataFrame) -> DataFrame:
+    """Share of violating records and mean latency per cpu and memory level, in steps of ten percent."""
+    def level(c: str) -> Column:
+        return (F.least(F.greatest(F.floor(F.col(c) / 10), F.lit(0)), F.lit(9)) * 10).cast("int")
+    return records.groupBy(level("cpu").alias("cpu_level"), level("mem").alias("mem_level")).agg(
+        F.count("*").alias("records"), F.count_if("violation").alias("violating"),
+        F.avg(F.col("violation").cast("double")).alias("violating_share"), F.avg("mean").alias("mean_latency_ms"))
+
+
+def violation_onset_profile(records: DataFrame, horizon: int = HORIZON,
+                            chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Mean load and latency 0 to ``horizon`` records before violations begin.
+
+    A violation begins where none of the ``horizon`` records before it violates.
+    """
+    h, w = with_halo(records, behind=horizon, ahead=horizon, chunk_rows=chunk_rows), chunk_window()
+    quiet = ~F.coalesce(F.bool_or("violation").over(w.rowsBetween(-horizon, -1)), F.lit(False))
+    h = h.withColumn("onset", F.when(F.col("violation") & quiet, F.col("seq")))
+    ahead = home_rows(h.withColumn("onsets", F.collect_list("onset").over(w.rowsBetween(0, horizon))))
+    return ahead.select("seq", "cpu", "mem", "mean", F.explode("onsets").alias("onset")) \
+        .groupBy((F.col("onset") - F.col("seq")).cast("int").alias("records_before")).agg(
+            F.count("*").alias("onsets"), F.avg("cpu").alias("mean_cpu"), F.avg("mem").alias("mean_mem"),
+            F.avg("mean").alias("mean_latency_ms"))

@@ -21,8 +21,8 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 # Whole-value shapes after trimming: integers separated by commas, blanks allowed around commas.
-STATS_SHAPE = r"^-?[0-9]+\s*,\s*-?[0-9]+\s*,\s*-?[0-9]+$"
-RESPONSE_SHAPE = r"^-?[0-9]+\s*,\s*-?[0-9]+$"
+STATS_SHAPE = r"^-?[0-9]+\s*,\s*-?[0-9]+\s*,\s*-?[0-9]+\z"
+RESPONSE_SHAPE = r"^-?[0-9]+\s*,\s*-?[0-9]+\z"
 
 
 def _field(text: Column, i: int, n: int) -> Column:

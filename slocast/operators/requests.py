@@ -134,3 +134,19 @@ def requests_to_responses(facts: DataFrame) -> DataFrame:
     return ok.select("request_id", F.lit("0").alias("key"),
                     F.concat_ws(",", F.col("latency_ms").cast("string"),
                                 epoch_seconds(F.col("ended_at")).cast("string")).alias("value"))
+
+
+END_OF_SESSION = "End of Session"
+
+
+def page_transitions(facts: DataFrame) -> DataFrame:
+    """How often each page type follows another, and with what probability.
+
+    A failed or empty page is left by going back rather than by choosing, so nothing follows it.
+    """
+    in_session = Window.partitionBy("session_id").orderBy("started_at", "request_id")
+    to_type = F.when(F.col("session_end"), F.lit(END_OF_SESSION)).otherwise(F.lead("request_type").over(in_session))
+    steps = facts.withColumn("to_type", to_type).where(~F.col("is_error") & ~F.col("is_empty")).where("to_type is not null")
+    counts = steps.groupBy(F.col("request_type").alias("from_type"), "to_type").agg(F.count("*").alias("transitions"))
+    total = F.sum("transitions").over(Window.partitionBy("from_type"))   # one row per pair of types
+    return counts.withColumn("probability", F.col("transitions") / total)

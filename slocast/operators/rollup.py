@@ -50,12 +50,12 @@ def response_rollup(responses: DataFrame, slo_ms: int = SLO_MS, count_zero: bool
     if deduplicate:
         df = df.repartition(*KEY).select(*KEY, "response_ms", "partition", "offset").distinct()
     agg = df.groupBy(*KEY).agg(
-        F.sum("response_ms").alias("summation"),
+        F.try_sum("response_ms").alias("summation"),
         F.count(F.lit(1)).alias("count"),
         F.max("response_ms").alias("max"),
         F.count_if(F.col("response_ms") >= slo_ms).alias("violations"),
     )
-    return agg.withColumn("mean", F.floor(F.col("summation") / F.col("count")).cast("bigint"))
+    return agg.withColumn("mean", F.expr("summation div count"))
 
 
 def flag_slo(df: DataFrame, slo_ms: int = SLO_MS) -> DataFrame:

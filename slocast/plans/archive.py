@@ -2,21 +2,23 @@
 
 The stand-in score ``|cpu - previous cpu| / 100`` lets the whole evaluation
 chain (alarms, labels, forgiveness, reports, sweeps) run without a trained
-model; the model jobs in ``plans.models`` feed their own scores to the same
+model; the model jobs in ``plans.prediction`` feed their own scores to the same
 operators.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slocast import DEFAULT_THRESHOLD, HORIZON
 from slocast.operators import archive as A
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
 from slocast.session import scratch_path
-from slocast.sources.sinks import deliver_alerts
+from slocast.sources.sinks import deliver_alerts, stored
 from slocast.sources.tables import read_table
+from slocast.sources.topics import write_topic_dump
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,3 +147,22 @@ def align_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running MAE per horizon of the persistence forecasts."""
     return FC.forecast_error(align_forecasts(spark, tables_dir))
+
+
+def violations_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violating records per cpu and memory level."""
+    return E.violations_by_load(replay_archive(spark, tables_dir))
+
+
+def violation_onset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load and latency in the records before violations begin."""
+    return E.violation_onset_profile(replay_archive(spark, tables_dir))
+
+
+def republish_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the archived records as host sample messages to a topic dump; returns what was published."""
+    value = F.concat_ws(",", F.unix_seconds("ts"), F.col("cpu").cast("bigint"), F.col("mem").cast("bigint"))
+    messages = stored(replay_archive(spark, tables_dir).select(
+        "series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), value.alias("value")), "sample-messages")
+    write_topic_dump(messages, scratch_path(spark, "stats"), "stats")
+    return messages

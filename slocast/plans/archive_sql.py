@@ -268,3 +268,24 @@ a AS (
 SELECT series_id, seq, list(pairs ORDER BY k) AS pairs, list(abs_error_sum ORDER BY k) AS abs_error_sum,
        list(CASE WHEN pairs > 0 THEN abs_error_sum / pairs END ORDER BY k) AS mae
 FROM cum GROUP BY series_id, seq"""
+
+VIOLATIONS_BY_LOAD_SQL = f"""WITH {ARCHIVE_RECORDS_CTE}
+SELECT CAST(least(greatest(floor(cpu / 10), 0), 9) * 10 AS INTEGER) AS cpu_level,
+       CAST(least(greatest(floor(mem / 10), 0), 9) * 10 AS INTEGER) AS mem_level,
+       count(*) AS records, count(*) FILTER (WHERE violation) AS violating,
+       count(*) FILTER (WHERE violation) / count(*) AS violating_share, avg(mean) AS mean_latency_ms
+FROM records GROUP BY 1, 2"""
+
+VIOLATION_ONSET_PROFILE_SQL = f"""WITH {ARCHIVE_RECORDS_CTE}, marked AS (
+    SELECT *, violation AND NOT coalesce(bool_or(violation) OVER (
+        PARTITION BY series_id ORDER BY seq ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING), false) AS onset
+    FROM records)
+SELECT CAST(o.seq - r.seq AS INTEGER) AS records_before, count(*) AS onsets, avg(r.cpu) AS mean_cpu,
+       avg(r.mem) AS mean_mem, avg(r.mean) AS mean_latency_ms
+FROM marked o JOIN records r ON r.series_id = o.series_id AND r.seq BETWEEN o.seq - 50 AND o.seq
+WHERE o.onset GROUP BY 1"""
+
+REPUBLISH_SAMPLES_SQL = f"""WITH {ARCHIVE_RECORDS_CTE}
+SELECT series_id, ts, encode(series_id) AS key,
+       concat(CAST(epoch(ts) AS BIGINT), ',', CAST(trunc(cpu) AS BIGINT), ',', CAST(trunc(mem) AS BIGINT)) AS value
+FROM records"""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slocast.operators import pages as P
 from slocast.operators import requests as Q
+from slocast.session import scratch_path
+from slocast.sources.sinks import stored
 from slocast.sources.tables import read_table
+from slocast.sources.topics import write_topic_dump
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +57,15 @@ def distinct_sessions_per_hour(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def requests_to_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latency-topic messages the clients would publish."""
-    return Q.requests_to_responses(_facts(spark, tables_dir))
+    """Publish the latency messages of the request log to a topic dump; returns what was published."""
+    messages = stored(Q.requests_to_responses(_facts(spark, tables_dir)), "response-messages")
+    write_topic_dump(messages, scratch_path(spark, "responsetime"), "responsetime")
+    return messages
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transition table of page types in real sessions."""
+    return Q.page_transitions(_facts(spark, tables_dir))
 
 
 def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:

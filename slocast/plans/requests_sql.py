@@ -113,3 +113,11 @@ DISTINCT_SESSIONS_PER_HOUR_SQL = r"""
 SELECT date_trunc('hour', started_at) AS hour, count(DISTINCT session_id) AS sessions,
        count(DISTINCT client_id) AS clients, count(DISTINCT request_id) AS requests
 FROM page_requests GROUP BY ALL"""
+
+PAGE_TRANSITIONS_SQL = f"""WITH requests AS ({REQUEST_LATENCIES_SQL}), steps AS (
+    SELECT *, CASE WHEN session_end THEN 'End of Session'
+                   ELSE lead(request_type) OVER (PARTITION BY session_id ORDER BY started_at, request_id) END AS to_type
+    FROM requests)
+SELECT request_type AS from_type, to_type, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY request_type) AS probability
+FROM steps WHERE NOT is_error AND NOT is_empty AND to_type IS NOT NULL GROUP BY request_type, to_type"""

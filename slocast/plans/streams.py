@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slocast.session import scratch_path
 from slocast.sources.tables import table_path
+from slocast.sources.topics import read_topic_dump
 from slocast.sources.versioned import path_exists
 from slocast.streaming import alerts, labeller, rollup_service
 
@@ -33,7 +34,11 @@ def run_rollup_service(spark: SparkSession, tables_dir: str, out_dir: str,
     q = rollup_service.start_rollup_service(
         spark, table_path(tables_dir, "stat_messages"), table_path(tables_dir, "response_messages"),
         out_dir, f"{out_dir}/_checkpoint", max_files_per_trigger=max_files_per_trigger)
+    messages = [read_topic_dump(spark, table_path(tables_dir, t), True, max_files_per_trigger)
+                for t in ("stat_messages", "response_messages")]
+    rejects = rollup_service.start_reject_sink(*messages, f"{out_dir}/rejects", f"{out_dir}/_rejects_checkpoint")
     q.awaitTermination()
+    rejects.awaitTermination()
     return rollup_service.read_service_rollups(spark, out_dir)
 
 
@@ -68,3 +73,18 @@ def stream_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final labels emitted once each by the streaming labeller."""
     return run_labeller(spark, table_path(tables_dir, "rollup_archive"),
                         scratch_path(spark, "stream_label"))
+
+
+def run_violation_feed(spark: SparkSession, responses_path: str, out_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deliver an event per slow request that arrived since the last run; returns all events so far."""
+    messages = read_topic_dump(spark, responses_path, True, max_files_per_trigger)
+    q = alerts.start_violation_feed(messages, f"{out_dir}/events", f"{out_dir}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(alerts.VIOLATION_SCHEMA).parquet(f"{out_dir}/events")
+
+
+def violating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One event for each request that broke the latency objective."""
+    return run_violation_feed(spark, table_path(tables_dir, "response_messages"),
+                              scratch_path(spark, "violating_requests"))

@@ -19,7 +19,7 @@ from slocast.operators import quality as Q
 from slocast.operators import rollup as R
 from slocast.session import scratch_path
 from slocast.sources.archive import write_rollup_archive
-from slocast.sources.sinks import write_by_date, write_table
+from slocast.sources.sinks import stored, write_by_date, write_table
 from slocast.sources.tables import read_table
 from slocast.sources.topics import write_topic, write_topic_dump
 
@@ -134,9 +134,10 @@ def minute_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def evaluate_rollups_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollup, number, stand-in score, alarm, label and report per host from live messages."""
-    rollups = rollup_frame(spark, tables_dir)
-    records = A.number_records(rollups.select("series_id", "ts", F.col("cpu").cast("double").alias("cpu"),
-                                              "violation"))
+    # Written once, as numbering and reporting each read it again.
+    rollups = stored(rollup_frame(spark, tables_dir).select(
+        "series_id", "ts", F.col("cpu").cast("double").alias("cpu"), "violation"), "rollups")
+    records = stored(A.number_records(rollups), "numbered-rollups")
     scored = E.stand_in_score(records)
     return E.evaluate_per_series(scored, E.label_all(scored))
 

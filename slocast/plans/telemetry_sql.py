@@ -191,3 +191,6 @@ SELECT series_id, ts, encode(series_id) AS key,
        to_json({{'timestamp': CAST(epoch(ts) AS BIGINT), 'cpu': cpu, 'mem': mem, 'summation': summation,
                 'count': count, 'max': max, 'violations': violations, 'mean': mean}}) AS value
 FROM rollup"""
+
+VIOLATING_REQUESTS_SQL = f"""SELECT series_id, ts, response_ms, partition, "offset"
+FROM ({PARSE_RESPONSES_SQL}) WHERE response_ms >= 70"""

@@ -1,32 +1,34 @@
-"""The JSON-lines rollup archive: one folder per host, one JSON object per line.
+"""The rollup archive: JSON lines of ``line_id, series_id, line``, one folder per UTC date.
 
-``write_rollup_archive`` appends rendered rollups (``series_id``, ``value``)
-below ``<path>/series_id=<host>/``; ``read_rollup_lines`` turns such a folder
-back into the ``line_id, series_id, line`` table the replay reads, as a batch
-or as a file stream.
+``line`` is a rollup as published.  ``line_id`` rises with time within an append and from
+one append to the next, so where a second was written again the later line has the
+greater number, for batch and streaming readers alike.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slocast.functions.time import utc_date
 
-def write_rollup_archive(wire: DataFrame, path: str, mode: str = "append") -> None:
-    """Append JSON lines per host (partitioned by ``series_id``)."""
-    wire.select("series_id", F.col("value").cast("string").alias("value")) \
-        .write.mode(mode).partitionBy("series_id").text(path)
+LINES_SCHEMA = "line_id bigint, series_id string, line string"
 
 
-def read_rollup_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Lines of an archive folder as ``line_id, series_id, line``.
+def write_rollup_archive(wire: DataFrame, path: str, mode: str = "append", append: int | None = None) -> None:
+    """Write rendered rollups (``series_id, ts, value``) as archive lines.
 
-    ``line_id`` increases in file order within each file split; the host comes
-    from the ``series_id=`` folder name.
+    ``append`` numbers the appends to one archive; the clock does if it is not given.
     """
-    if stream:
-        lines = spark.readStream.schema("value string, series_id string").text(path)
-    else:
-        lines = spark.read.text(path)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "series_id",
-                        F.col("value").alias("line"))
+    number = int(time.time()) if append is None else append
+    line_id = F.lit(number << 32) + F.unix_seconds("ts")
+    wire.select(line_id.alias("line_id"), "series_id", F.col("value").cast("string").alias("line"),
+                utc_date(F.col("ts")).alias("date")).write.mode(mode).partitionBy("date").json(path)
+
+
+def read_rollup_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Lines of an archive as ``line_id, series_id, line``, as a batch or as a file stream."""
+    reader = spark.readStream if stream else spark.read
+    return reader.schema(LINES_SCHEMA + ", date date").json(path).drop("date")

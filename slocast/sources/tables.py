@@ -90,6 +90,7 @@ SCHEMAS = {
     "stat_messages": MESSAGE_SCHEMA,
     "response_messages": MESSAGE_SCHEMA,
     "rollup_archive": ARCHIVE_SCHEMA,
+    "training_archive": ARCHIVE_SCHEMA,
     "page_requests": PAGE_REQUEST_SCHEMA,
     "page_captures": PAGE_CAPTURE_SCHEMA,
     "hosts": HOST_SCHEMA,
@@ -104,16 +105,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-class Tables:
-    """Typed access to the tables of one base folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from slocast.sources.tables import MESSAGE_SCHEMA
 
 
+# A micro-batch over files reads about this much at most, however long the backlog is.
+TRIGGER_BYTES = 1 << 30
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
                stream: bool = True) -> DataFrame:
     """Subscribe to a Kafka topic (needs the spark-sql-kafka package on the classpath)."""
@@ -33,6 +37,8 @@ def read_files_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
     return reader.parquet(stream_path(path))
 
 

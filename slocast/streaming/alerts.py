@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from slocast import DEFAULT_THRESHOLD
+from slocast import DEFAULT_THRESHOLD, SLO_MS
+from slocast.operators.messages import MESSAGE_ID, classify_response_messages
 from slocast.session import ship_package
 from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
 
 EVENT_SCHEMA = "series_id string, seq long, kind string, ts_us long, model string"
 STATE_SCHEMA = "last_ts long, last_seq long, last_cpu double"
+VIOLATION_SCHEMA = "series_id string, ts timestamp, response_ms long, partition int, offset long"
 NO_TS = -(2 ** 62)
 
 
@@ -75,3 +77,15 @@ def start_alert_feed(spark: SparkSession, archive_path: str, out_dir: str, check
     w = ev.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(out_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return w.start()
+
+
+def start_violation_feed(responses: DataFrame, path: str, checkpoint: str, slo_ms: int = SLO_MS):
+    """Write each valid message of a stream with ``slo_ms`` or more once to ``path``; returns the StreamingQuery.
+
+    Messages count however late they come, so their identities are remembered without a watermark; only
+    slow requests are.
+    """
+    slow = classify_response_messages(responses).where(F.col("reason").isNull() & (F.col("response_ms") >= slo_ms))
+    return slow.dropDuplicates(MESSAGE_ID).select("series_id", "ts", "response_ms", "partition", "offset") \
+        .writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()

@@ -25,6 +25,7 @@ from slocast.sources.tables import ROLLUP_TABLE_SCHEMA
 from slocast.sources.topics import read_topic_dump, write_topic, write_topic_dump
 from slocast.sources.versioned import path_exists
 
+REJECT_COLUMNS = ["topic", "partition", "offset", "key_text", "value_text", "reason"]
 ROLLUP_COLUMNS = ["series_id", "ts", "cpu", "mem", "summation", "count", "max", "violations", "mean",
                   "violation"]
 
@@ -45,7 +46,7 @@ def stream_rollup(stat_raw: DataFrame, response_raw: DataFrame, delay: str = "6
     agg = u.groupBy("series_id", "second").agg(
         F.max_by(F.struct("cpu", "mem"), F.when(F.col("is_sample"), F.struct("offset", "partition"))).alias("w"),
         F.count_if("is_sample").alias("_samples"),
-        F.sum(F.when(counted, F.col("response_ms"))).alias("summation"),
+        F.try_sum(F.when(counted, F.col("response_ms"))).alias("summation"),
         F.count_if(counted).alias("count"),
         F.max(F.when(counted, F.col("response_ms"))).alias("max"),
         F.count_if(counted & (F.col("response_ms") >= slo_ms)).alias("violations"))
@@ -53,7 +54,7 @@ def stream_rollup(stat_raw: DataFrame, response_raw: DataFrame, delay: str = "6
     return out.select(
         "series_id", F.col("second.start").alias("ts"), F.col("w.cpu").alias("cpu"),
         F.col("w.mem").alias("mem"), "summation", "count", "max", "violations",
-        F.floor(F.col("summation") / F.col("count")).cast("bigint").alias("mean"),
+        F.expr("summation div count").alias("mean"),
     ).withColumn("violation", (F.col("violations") > 0) | (F.col("mean") >= slo_ms))
 
 
@@ -67,8 +68,8 @@ def _publish_batch(out_dir: str, servers: str | None, topic: str):
             body = F.to_json(F.struct(
                 F.unix_seconds("ts").alias("timestamp"), "cpu", "mem", "summation", "count", "max",
                 "violations", "mean"))
-            wire = batch.select("series_id", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"))
-            write_rollup_archive(wire, f"{out_dir}/archive/{part}", mode="overwrite")
+            wire = batch.select("series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"))
+            write_rollup_archive(wire, f"{out_dir}/archive/{part}", mode="overwrite", append=batch_id)
             if servers:
                 write_topic(wire, servers, topic)
             else:
@@ -85,7 +86,21 @@ def start_rollup_service(spark: SparkSession, stats_path: str, responses_path: s
     """Start the service over topic dumps; returns the StreamingQuery."""
     stats = read_topic_dump(spark, stats_path, stream=True, max_files_per_trigger=max_files_per_trigger)
     resp = read_topic_dump(spark, responses_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    writer = (stream_rollup(stats, resp, delay).writeStream.outputMode("append")
+    return serve_rollups(stats, resp, out_dir, checkpoint, delay, available_now, servers, topic)
+
+
+def start_reject_sink(stats: DataFrame, responses: DataFrame, path: str, checkpoint: str):
+    """Write each malformed message of two streams once to the table at ``path``; returns the StreamingQuery."""
+    rejects = M.classify_stat_messages(stats).select(*REJECT_COLUMNS).unionByName(
+        M.classify_response_messages(responses).select(*REJECT_COLUMNS)).where("reason is not null")
+    return rejects.dropDuplicates(M.MESSAGE_ID).writeStream.format("parquet").option("path", path) \
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def serve_rollups(stats: DataFrame, responses: DataFrame, out_dir: str, checkpoint: str, delay: str = "6 seconds",
+                  available_now: bool = True, servers: str | None = None, topic: str = "aggregate"):
+    """Start the service over two streams of messages, such as ``read_topic`` gives; returns the StreamingQuery."""
+    writer = (stream_rollup(stats, responses, delay).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_publish_batch(out_dir, servers, topic)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

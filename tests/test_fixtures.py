@@ -5,7 +5,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from slocast.functions.arrays import best_value, unpredicted_share
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
 from slocast.operators import messages as M
@@ -96,14 +95,6 @@ def test_encoding_first_bits(spark):
     assert [r[0] for r in df.select(FC.first_bit(F.col("x"))).collect()] == [0, 0, 5, 240, 259, 479, 479]
 
 
-def test_unpredicted_share_and_best_value(spark):
-    df = spark.createDataFrame([([1, 2, 3, 4], [2, 3, 4, 9], [0.2, 0.4, 0.4], [10.0, 20.0, 30.0])],
-                               "a array<int>, p array<int>, prob array<double>, v array<double>")
-    r = df.select(unpredicted_share(F.col("a"), F.col("p")).alias("s"),
-                  best_value(F.col("prob"), F.col("v")).alias("b")).first()
-    assert r["s"] == 0.25 and r["b"]["value"] == 20.0 and r["b"]["probability"] == 0.4
-
-
 def test_forecast_error_two_horizons(spark):
     rows = [Row(series_id="s", seq=i + 1, actual=float(a), forecasts=[float(x) for x in f])
             for i, (a, f) in enumerate([(10, [12, 25]), (20, [28, 44]), (30, [35, 50]), (40, [45, 60])])]

@@ -5,8 +5,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from slocast.operators import archive as A
-from slocast.plans import models, telemetry
-from slocast.sources.archive import read_rollup_lines
+from slocast.plans import prediction, streams, telemetry
+from slocast.sources.archive import read_rollup_lines, write_rollup_archive
 
 
 def test_rollup_archive_round_trip(spark, sf001):
@@ -24,7 +24,31 @@ def test_rollup_archive_round_trip(spark, sf001):
 
 
 def test_score_log_has_header_and_one_line_per_record(spark, sf001):
-    log = models.write_score_log(spark, sf001)
-    assert log.columns == ["series_id", "seq", "actual", "forecasts", "avg_errors", "anomaly_score", "step_ms"]
+    log = prediction.write_score_log(spark, sf001)
+    assert log.columns == ["series_id", "seq", "actual", "forecasts", "avg_errors", "anomaly_score", "step_s"]
     n = log.count()
     assert n > 0 and log.select("series_id", "seq").distinct().count() == n
+
+
+def test_archive_keeps_host_names_and_later_appends_win(spark):
+    """Made-up rollups of a host whose name is a number, one second of which is written twice."""
+    out = tempfile.mkdtemp(prefix="slocast-lines-")
+    for append, cpu in ((1, 10), (2, 20)):
+        wire = spark.sql(f"""select '007' series_id, timestamp_seconds(1772323200 + id) ts, cast(concat(
+            '{{"timestamp":', 1772323200 + id, ',"cpu":{cpu},"mem":1,"violations":0,"mean":5}}') as string) value
+            from range({append - 1}, 2)""")
+        write_rollup_archive(wire, f"{out}/archive", append=append)
+    query = read_rollup_lines(spark, f"{out}/archive", stream=True).writeStream.format("parquet").option(
+        "path", f"{out}/copy").option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    for lines in (read_rollup_lines(spark, f"{out}/archive"), spark.read.parquet(f"{out}/copy")):
+        got = A.replay_archive(lines).orderBy("ts").collect()
+        assert [(r.series_id, r.cpu) for r in got] == [("007", 10.0), ("007", 20.0)]
+
+
+def test_rejects_are_delivered_once_over_restarts(spark, sf001):
+    out = tempfile.mkdtemp(prefix="slocast-rejects-")
+    for _ in range(2):
+        streams.run_rollup_service(spark, sf001, out)
+    got = spark.read.parquet(f"{out}/rejects")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, telemetry.message_rejects(spark, sf001).select(got.columns).collect()))
