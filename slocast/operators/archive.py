@@ -76,7 +76,12 @@ def number_records(records: DataFrame) -> DataFrame:
 
 def replay_archive(archive: DataFrame, slo_ms: int = SLO_MS) -> DataFrame:
     """Numbered records ``series_id, seq, ts, cpu, mem, violations, mean, violation``."""
-    recs = latest_records(classify_lines(archive))
+    return replay_lines(classify_lines(archive), slo_ms)
+
+
+def replay_lines(classified: DataFrame, slo_ms: int = SLO_MS) -> DataFrame:
+    """Numbered records among classified archive lines."""
+    recs = latest_records(classified)
     return flag_slo(number_records(recs), slo_ms).select(*RECORD_COLUMNS)
 
 

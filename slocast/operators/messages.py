@@ -98,7 +98,12 @@ def parse_stats(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     With ``dedupe`` each message yields one row; callers that aggregate per
     second anyway can pass ``dedupe=False`` and let the aggregation absorb copies.
     """
-    df = classify_stat_messages(raw).where(F.col("reason").isNull()).select(
+    return valid_stats(classify_stat_messages(raw), dedupe)
+
+
+def valid_stats(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The samples among classified messages of the ``stats`` topic."""
+    df = classified.where(F.col("reason").isNull()).select(
         "topic", "series_id", "ts", "cpu", "mem", "partition", "offset")
     if dedupe:
         # Copies of a message are whole-row copies, so they parse to equal rows.
@@ -116,7 +121,12 @@ def parse_responses(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Zero latencies are kept here; the rollup decides whether they count.
     """
-    df = classify_response_messages(raw).where(F.col("reason").isNull()).select(
+    return valid_responses(classify_response_messages(raw), dedupe)
+
+
+def valid_responses(classified: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The latencies among classified messages of the ``responsetime`` topic."""
+    df = classified.where(F.col("reason").isNull()).select(
         "topic", "series_id", "ts", "response_ms", "partition", "offset")
     if dedupe:
         df = df.distinct()

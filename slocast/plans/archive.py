@@ -16,7 +16,7 @@ from slocast.operators import archive as A
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
 from slocast.session import scratch_path
-from slocast.sources.sinks import deliver_alerts, stored
+from slocast.sources.sinks import deliver_alerts, split_rejects, stored
 from slocast.sources.tables import read_table
 from slocast.sources.topics import write_topic_dump
 
@@ -25,11 +25,16 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rollup_archive")
 
 
-def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbered per-host records with SLO violation flag."""
+def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.replay_archive(_archive(spark, tables_dir))
 
 
+def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered per-host records with SLO violation flag; unusable lines are kept in the table's rejected part."""
+    lines = A.classify_lines(_archive(spark, tables_dir))
+    return A.replay_lines(split_rejects(lines, F.col("kind") == "reject", "archive-lines").where("not rejected"))
+
+
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blank, torn or non-numeric archive lines."""
     return A.archive_rejects(_archive(spark, tables_dir))
@@ -41,7 +46,7 @@ def archive_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.stand_in_score(replay_archive(spark, tables_dir))
+    return E.stand_in_score(records(spark, tables_dir))
 
 
 def raise_alarms(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -52,7 +57,7 @@ def raise_alarms(spark: SparkSession, tables_dir: str, threshold: float = DEFAUL
 
 def next_violation(spark: SparkSession, tables_dir: str, horizon: int = HORIZON) -> DataFrame:
     """First violating record within the next ``horizon`` records."""
-    return E.next_violation(replay_archive(spark, tables_dir), horizon).select(
+    return E.next_violation(records(spark, tables_dir), horizon).select(
         "series_id", "seq", "violation", "nv")
 
 
@@ -72,8 +77,8 @@ def label_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_alarms_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = scored_records(spark, tables_dir)
-    return E.evaluate_per_series(records, E.label_all(records))
+    scored = scored_records(spark, tables_dir)
+    return E.evaluate_per_series(scored, E.label_all(scored))
 
 
 def run_evaluate_alarms(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -94,8 +99,9 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative report every 60 records per host."""
-    records = scored_records(spark, tables_dir)
-    return E.running_report(E.label_records(E.label_all(records)), records)
+    # Written once, as labels and report points read it.
+    scored = stored(scored_records(spark, tables_dir), "scored-records")
+    return E.running_report(E.label_records(E.label_all(scored)), scored)
 
 
 def alert_events_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,27 +127,27 @@ def lead_time_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def violation_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive violating records per host."""
-    return E.violation_episodes(replay_archive(spark, tables_dir))
+    return E.violation_episodes(records(spark, tables_dir))
 
 
 def encode_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input encoding of cpu and mem."""
-    return FC.encode_metrics(replay_archive(spark, tables_dir))
+    return FC.encode_metrics(records(spark, tables_dir))
 
 
 def encoding_change_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomaly score from the change of the cpu encoding."""
-    return FC.encoding_change_score(replay_archive(spark, tables_dir))
+    return FC.encoding_change_score(records(spark, tables_dir))
 
 
 def best_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most probable next cpu per host and current cpu."""
-    return FC.best_forecast(replay_archive(spark, tables_dir))
+    return FC.best_forecast(records(spark, tables_dir))
 
 
 def align_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actuals paired with the persistence forecasts made 1..7 records earlier."""
-    return FC.align_forecasts(FC.persistence_forecasts(replay_archive(spark, tables_dir)))
+    return FC.align_forecasts(FC.persistence_forecasts(records(spark, tables_dir)))
 
 
 def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,18 +157,18 @@ def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def violations_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violating records per cpu and memory level."""
-    return E.violations_by_load(replay_archive(spark, tables_dir))
+    return E.violations_by_load(records(spark, tables_dir))
 
 
 def violation_onset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load and latency in the records before violations begin."""
-    return E.violation_onset_profile(replay_archive(spark, tables_dir))
+    return E.violation_onset_profile(records(spark, tables_dir))
 
 
 def republish_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the archived records as host sample messages to a topic dump; returns what was published."""
     value = F.concat_ws(",", F.unix_seconds("ts"), F.col("cpu").cast("bigint"), F.col("mem").cast("bigint"))
-    messages = stored(replay_archive(spark, tables_dir).select(
+    messages = stored(records(spark, tables_dir).select(
         "series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), value.alias("value")), "sample-messages")
     write_topic_dump(messages, scratch_path(spark, "stats"), "stats")
     return messages

@@ -19,7 +19,7 @@ from slocast.operators import quality as Q
 from slocast.operators import rollup as R
 from slocast.session import scratch_path
 from slocast.sources.archive import write_rollup_archive
-from slocast.sources.sinks import stored, write_by_date, write_table
+from slocast.sources.sinks import split_rejects, stored, write_by_date, write_table
 from slocast.sources.tables import read_table
 from slocast.sources.topics import write_topic, write_topic_dump
 
@@ -28,13 +28,15 @@ ROLLUP_COLUMNS = ["series_id", "ts", "cpu", "mem", "summation", "count", "max",
 
 
 def parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed host samples, one row per valid message."""
-    return M.parse_stats(read_table(spark, tables_dir, "stat_messages"))
+    """Typed host samples, one row per valid message; the others are kept in the table's rejected part."""
+    messages = M.classify_stat_messages(read_table(spark, tables_dir, "stat_messages"))
+    return M.valid_stats(split_rejects(messages, F.col("reason").isNotNull(), "stats").where("not rejected"))
 
 
 def parse_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed request latencies, one row per valid message."""
-    return M.parse_responses(read_table(spark, tables_dir, "response_messages"))
+    """Typed request latencies, one row per valid message; the others are kept in the table's rejected part."""
+    messages = M.classify_response_messages(read_table(spark, tables_dir, "response_messages"))
+    return M.valid_responses(split_rejects(messages, F.col("reason").isNotNull(), "responses").where("not rejected"))
 
 
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,8 +110,9 @@ def sample_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series sending samples, latencies, both or neither, against the inventory."""
-    return Q.host_coverage(read_table(spark, tables_dir, "hosts"), parse_stats(spark, tables_dir),
-                           parse_responses(spark, tables_dir), rollup_frame(spark, tables_dir))
+    return Q.host_coverage(read_table(spark, tables_dir, "hosts"),
+                           M.parse_stats(read_table(spark, tables_dir, "stat_messages")),
+                           M.parse_responses(read_table(spark, tables_dir, "response_messages")), rollup_frame(spark, tables_dir))
 
 
 def hourly_host_slo(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +132,7 @@ def role_slo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minute_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate per-host, per-minute latency percentiles."""
-    return Q.minute_latency_percentiles(parse_responses(spark, tables_dir))
+    return Q.minute_latency_percentiles(M.parse_responses(read_table(spark, tables_dir, "response_messages")))
 
 
 def evaluate_rollups_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slocast.functions.time import utc_date
@@ -18,13 +18,18 @@ def write_by_date(df: DataFrame, path: str, ts_col: str = "ts", mode: str = "ove
     df.withColumn("date", utc_date(F.col(ts_col))).write.mode(mode).partitionBy("date").parquet(path)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partitions: list[str] | None = None) -> DataFrame:
     """``df`` written to a new table in the shared checkpoint folder and read back."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions or []).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def split_rejects(df: DataFrame, rejected: Column, name: str) -> DataFrame:
+    """Write rows to ``rejected=true`` and ``rejected=false`` folders of a new table in one pass and read it back."""
+    return stored(df.withColumn("rejected", rejected), name, ["rejected"])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
