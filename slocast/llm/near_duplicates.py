@@ -258,8 +258,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .select("key", "pair", "node", "shingles")
     links = meeting.repartition("key", "pair").sortWithinPartitions("key", "pair") \
         .mapInArrow(_search(similarity), "node bigint, other bigint")
-    joined = connected_components(links).withColumnRenamed("node", "copy_of")
-    member = signed.select("id", "row_hash", "node", *same).join(chosen, same, "left").join(joined, "copy_of", "left")
+    # Stored, so that its size is known and a large group of copies can be split where it is joined.
+    joined = stored(connected_components(links).withColumnRenamed("node", "copy_of"), "components")
+    member = signed.select("id", "row_hash", "node", *same).join(chosen, same, "left") \
+        .join(broadcast_if_small(joined), "copy_of", "left")
     member = stored(member.select("id", "row_hash", "node",
                                   F.coalesce("component", "copy_of", "node").alias("component")), "members")
     first = F.struct(F.col("id").isNull().alias("none"), "id", "node")
