@@ -10,8 +10,9 @@ Documents that agree in a band of coordinates meet in a bucket.  There their
 shingle sets are compared exactly, but as a search for connected groups rather
 than pair by pair: members already reached need no further comparison, and only
 members that share one of their rarest shingles are compared at all.  Buckets with
-equal members are searched once; very large ones are split into blocks whose pairs
-are searched side by side.  A last step joins the groups of all buckets.
+equal members are searched once.  In very large ones all members are first compared
+with a few leaders, which connects most of them in one pass; the others then meet
+every member, block by block.  A last step joins the groups of all buckets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 30, 5
 BLOCK_SHINGLES = 4_000_000
+LEADERS = 16
 
 # Chance that a region of area 1 has at most 0, 1, 2, ... darts.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(20)])
@@ -184,6 +186,14 @@ def linked_groups(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return root
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], int, int]]:
+    """Values of the first two columns, and where rows with them start and end."""
+    keys = np.stack([batch.column(i).to_numpy() for i in range(2)], 1)
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else []
+    for lo, hi in zip(starts, [*starts[1:], len(keys)], strict=True):
+        yield tuple(keys[lo]), lo, hi
+
+
 def _search(similarity: float):
     """Groups within each bucket; a bucket's rows come one after another."""
     names = ["node", "other"]
@@ -197,12 +207,9 @@ def _search(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, nodes, sets = None, [], []
         for batch in batches:
-            keys = np.stack([batch.column(i).to_numpy() for i in range(2)], 1)
             own = batch.column(2).to_numpy()
             packed = batch.column(3).to_pylist()
-            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else []
-            for lo, hi in zip(starts, [*starts[1:], len(keys)], strict=True):
-                key = tuple(keys[lo])
+            for key, lo, hi in _stretches(batch):
                 if key != held and nodes:
                     yield links(nodes, sets)
                     nodes, sets = [], []
@@ -214,6 +221,75 @@ def _search(similarity: float):
     return run
 
 
+def linked_leaders(leaders: list[np.ndarray], sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set a bit mask of the leaders it is similar to."""
+    size = np.array([len(s) for s in sets])
+    starts = np.append(0, np.cumsum(size)[:-1])
+    tokens, which = np.unique(np.concatenate(leaders), return_inverse=True)
+    owners = np.zeros(len(tokens), np.int32)
+    np.bitwise_or.at(owners, which, np.repeat(1 << np.arange(len(leaders), dtype=np.int32), [len(s) for s in leaders]))
+    found = np.concatenate(sets)
+    at = np.minimum(np.searchsorted(tokens, found), len(tokens) - 1)
+    owned = np.where(tokens[at] == found, owners[at], 0)
+    linked = np.zeros(len(sets), np.int32)
+    for k, leader in enumerate(leaders):
+        common = np.add.reduceat(owned >> k & 1, starts, dtype=np.int64)
+        linked |= (common >= similarity * (size + len(leader) - common) - 1e-9).astype(np.int32) << k
+    return linked
+
+
+def _ask_leaders(similarity: float, most: int):
+    """Which leaders each member is similar to; in a block of a bucket the leaders come first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, leaders = None, []
+        for batch in batches:
+            is_leader = batch.column(2).to_numpy() <= most
+            sets = [np.frombuffer(s, np.uint32) for s in batch.column(4).to_pylist()]
+            for key, lo, hi in _stretches(batch):
+                if key != held:
+                    held, leaders = key, []
+                first = lo + int(is_leader[lo:hi].sum())
+                leaders += sets[lo:first]
+                if first < hi:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(first, hi - first), batch.column(3).slice(first, hi - first),
+                         pa.array(linked_leaders(leaders, sets[first:hi], similarity))], names=["key", "node", "linked"])
+    return run
+
+
+def _connected_members(crowded: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """``key, node, anchor``: members of large buckets that leaders connect, and the one all are connected to.
+
+    Leaders are random members.  Those that have a member in common, over any number of
+    steps, belong together, and so do all members that are similar to one of them.
+    """
+    by_chance = Window.partitionBy("key").orderBy(F.xxhash64("node"), "node")
+    leaders = stored(crowded.select("key", "node", "blocks", F.row_number().over(by_chance).alias("place"))
+                     .where(F.col("place") <= LEADERS), "leaders")
+    asked = crowded.select("key", "node", "blocks", F.lit(LEADERS + 1).alias("place")).unionByName(leaders)
+    block = F.when(F.col("place") <= LEADERS, F.sequence(F.lit(0), F.col("blocks") - 1)) \
+        .otherwise(F.array(F.pmod(F.hash("node"), F.col("blocks"))))
+    asked = asked.join(signed.select("node", "shingles"), "node") \
+        .select("key", F.explode(block).alias("block"), "place", "node", "shingles")
+    linked = stored(asked.repartition("key", "block").sortWithinPartitions("key", "block", "place")
+                    .mapInArrow(_ask_leaders(similarity, LEADERS), "key bigint, node bigint, linked int"), "linked-leaders")
+    by_leader = [F.when(F.col("linked").bitwiseAND(1 << k) != 0, F.col("linked")) for k in range(LEADERS)]
+    together = linked.groupBy("key").agg(
+        F.array(*[F.coalesce(F.bit_or(x), F.lit(0)) for x in by_leader]).alias("together"),
+        F.array_max(F.array(*[F.struct(F.count(x).alias("n"), F.lit(k + 1).alias("place"))
+                              for k, x in enumerate(by_leader)]))["place"].alias("place"))
+    core = F.aggregate(F.flatten(F.array_repeat("together", LEADERS)), F.expr("shiftleft(1, place - 1)"),
+                       lambda core, x: F.when(core.bitwiseAND(x) != 0, core.bitwiseOR(x)).otherwise(core))
+    anchors = stored(together.withColumn("core", core).join(leaders, ["key", "place"])
+                     .select("key", "core", F.col("node").alias("anchor")), "anchors")
+    return linked.join(broadcast_if_small(anchors), "key").where(F.col("linked").bitwiseAND(F.col("core")) != 0) \
+        .select("key", "node", "anchor")
+
+
+def _blocks(shingles: Column) -> Column:
+    return F.ceil(F.coalesce(F.sum(shingles), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS, bands: int = BANDS,
                            band_rows: int = BAND_ROWS, by_count: bool = False) -> DataFrame:
@@ -246,18 +322,29 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # Bands that bring the same members together need one search.
     buckets = stored(buckets.groupBy("members", "total", "x", "y").agg(F.min("key").alias("key")).select(
         "key", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")), "buckets")
-    places = stored(keyed.join(broadcast_if_small(buckets), "key").groupBy("node").agg(
-        F.collect_list(F.struct("key", "blocks")).alias("places")), "bucket-members")
-    # A member of a bucket in several blocks meets every block once.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = F.pmod(F.hash("node"), F.col("blocks"))
+    crowded = stored(keyed.join(broadcast_if_small(buckets.where("blocks > 1")), "key"), "large-buckets")
+    connected = stored(_connected_members(crowded, signed, similarity), "connected-members")
+    # Of a large bucket the members not connected yet meet all others, and the connected ones only those.
+    crowded = stored(crowded.join(connected, ["key", "node"], "left"), "large-bucket-members")
+    is_open = F.col("anchor").isNull()
+    sizes = stored(crowded.groupBy("key").agg(_blocks(F.when(is_open, F.col("n"))).alias("open"),
+                                              _blocks(F.when(~is_open, F.col("n"))).alias("closed")), "large-bucket-sizes")
+    split = crowded.drop("blocks").join(broadcast_if_small(sizes), "key").withColumn("blocks", F.expr("open + closed"))
+    split = split.select(
+        "node", "key", "blocks", F.when(is_open, F.col("blocks")).otherwise(F.col("open")).alias("meets"),
+        F.when(is_open, F.expr("pmod(hash(node), open)")).otherwise(F.expr("open + pmod(hash(node), closed)")).alias("own"))
+    whole = keyed.join(broadcast_if_small(buckets.where("blocks = 1")), "key") \
+        .select("node", "key", "blocks", F.lit(1).alias("meets"), F.lit(0).alias("own"))
+    places = stored(whole.union(split.where("meets > 0")).groupBy("node").agg(
+        F.collect_list(F.struct("key", "blocks", "meets", "own")).alias("places")), "bucket-members")
     meeting = signed.select("node", "shingles").join(broadcast_if_small(places), "node") \
         .select("node", "shingles", F.explode("places").alias("p")).select("node", "shingles", "p.*") \
-        .withColumn("other", other) \
-        .withColumn("pair", F.least(own, "other") * F.col("blocks").cast("bigint") + F.greatest(own, "other")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1))) \
+        .withColumn("pair", F.least("own", "other") * F.col("blocks").cast("bigint") + F.greatest("own", "other")) \
         .select("key", "pair", "node", "shingles")
     links = meeting.repartition("key", "pair").sortWithinPartitions("key", "pair") \
-        .mapInArrow(_search(similarity), "node bigint, other bigint")
+        .mapInArrow(_search(similarity), "node bigint, other bigint") \
+        .union(connected.select("node", "anchor"))
     # Stored, so that its size is known and a large group of copies can be split where it is joined.
     joined = stored(connected_components(links).withColumnRenamed("node", "copy_of"), "components")
     member = signed.select("id", "row_hash", "node", *same).join(chosen, same, "left") \

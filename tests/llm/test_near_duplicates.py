@@ -40,9 +40,10 @@ def documents():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("block_shingles", [4_000_000, 300])
-def test_equals_brute_force(spark, monkeypatch, block_shingles):
+@pytest.mark.parametrize("block_shingles, leaders", [(4_000_000, 16), (300, 16), (300, 2)])
+def test_equals_brute_force(spark, monkeypatch, block_shingles, leaders):
     monkeypatch.setattr(nd, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(nd, "LEADERS", leaders)
     rows = documents()
     sets = [shingles(t) for _, t in rows]
     pairs = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
@@ -67,6 +68,16 @@ def test_odd_rows(spark):
     assert nd.near_duplicate_classes(docs.limit(0)).collect() == []
 
 
+def test_leaders_of_each_set():
+    rng = np.random.default_rng(5)
+    pool = np.arange(60, dtype=np.uint32)
+    sets = [np.sort(rng.choice(pool, rng.integers(40, 60), replace=False)) for _ in range(40)]
+    got = nd.linked_leaders(sets[:5], sets, 0.8)
+    for own, mask in zip(sets, got.tolist(), strict=True):
+        similar = [len(set(own) & set(x)) >= 0.8 * len(set(own) | set(x)) for x in sets[:5]]
+        assert mask == sum(1 << k for k, yes in enumerate(similar) if yes)
+
+
 def test_signatures_agree_as_often_as_weighted_sets_are_similar():
     rng = np.random.default_rng(2)
     elements = rng.integers(0, 1 << 63, 300).astype(np.uint64)
