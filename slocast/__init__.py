@@ -11,7 +11,6 @@ Layout
 ``sources``    explicit schemas, table readers, topic and file sinks
 ``functions``  column-expression helpers (strict parsing, time buckets, text)
 ``operators``  the relational building blocks (parse, rollup, evaluate, ...)
-``models``     the per-series sequence-learning model run inside grouped Arrow UDFs
 ``plans``      whole jobs over a folder of tables, returning DataFrames
 ``streaming``  Structured Streaming forms of the rollup, scorer and labeller
 """

@@ -51,7 +51,7 @@ def score_levels(records: DataFrame, model: DataFrame, steps: int = STEPS) -> Da
     ``model`` is the result of ``shares``; ``before`` and ``earlier`` are the levels one and two
     records back.  ``score`` is null for hosts that were not learnt and while two earlier
     records are missing; ``scores`` adds how unsure the next steps are.  Steps never seen after
-    a context have no forecast.
+    a context have no forecast.  ``known`` marks hosts that were learnt.
     """
     hosts = model.select("series_id").distinct().withColumn("known", F.lit(True))
     first = model.where("step = 1").select("series_id", F.col("before").alias("earlier"), F.col("level").alias("before"),
@@ -67,7 +67,7 @@ def score_levels(records: DataFrame, model: DataFrame, steps: int = STEPS) -> Da
     return scored.withColumns({
         "score": score, "scores": F.array(score, *[1 - s["share"] for s in step]),
         "forecasts": F.array(*[(-s["low"]).cast("double") for s in step]),
-    }).drop("known", "share", "ahead")
+    }).drop("share", "ahead")
 
 
 def score_records(records: DataFrame, model: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -75,4 +75,4 @@ def score_records(records: DataFrame, model: DataFrame, chunk_rows: int = DEFAUL
     h = with_halo(records.withColumn("level", cpu_level(F.col("cpu"))), behind=2, chunk_rows=chunk_rows)
     w = chunk_window()
     levels = home_rows(h.withColumns({"before": F.lag("level", 1).over(w), "earlier": F.lag("level", 2).over(w)}))
-    return score_levels(levels, model).drop("level", "before", "earlier")
+    return score_levels(levels, model).drop("level", "before", "earlier", "known")

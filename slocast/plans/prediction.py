@@ -13,7 +13,8 @@ from slocast.operators import transitions as TR
 from slocast.session import scratch_path
 from slocast.sources.sinks import stored
 from slocast.sources.tables import read_table, table_path
-from slocast.streaming import scorer
+from slocast.sources.topics import read_topic_dump
+from slocast.streaming import rollup_service, scorer
 
 
 def learn_into(records: DataFrame, path: str) -> DataFrame:
@@ -108,3 +109,21 @@ def stream_score(spark: SparkSession, tables_dir: str, threshold: float = DEFAUL
                                 f"{out}/_checkpoint", threshold)
     query.awaitTermination()
     return scorer.read_scores(spark, out)
+
+
+def run_live_predictions(spark: SparkSession, tables_dir: str, model: DataFrame, out_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Roll up the messages that arrived since the last run, score each second and deliver alarms; returns all so far."""
+    messages = [read_topic_dump(spark, table_path(tables_dir, t), True, max_files_per_trigger)
+                for t in ("stat_messages", "response_messages")]
+    service = rollup_service.serve_rollups(*messages, out_dir, f"{out_dir}/_checkpoint",
+                                           then=scorer.score_rollups(model, f"{out_dir}/predictions"))
+    rejects = rollup_service.start_reject_sink(*messages, f"{out_dir}/rejects", f"{out_dir}/_rejects_checkpoint")
+    service.awaitTermination()
+    rejects.awaitTermination()
+    return scorer.read_scores(spark, f"{out_dir}/predictions", scorer.PREDICTION_SCHEMA)
+
+
+def predict_violations_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From both message topics to a score and an alarm for every second, before latency suffers."""
+    return run_live_predictions(spark, tables_dir, _model(spark, tables_dir), scratch_path(spark, "live-predictions"))

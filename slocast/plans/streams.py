@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slocast.operators import archive as A
+from slocast.plans.telemetry import rollup_frame, rollup_wire
 from slocast.session import scratch_path
+from slocast.sources.archive import read_rollup_lines, write_rollup_archive
 from slocast.sources.tables import table_path
 from slocast.sources.topics import read_topic_dump
 from slocast.sources.versioned import path_exists
@@ -88,3 +91,19 @@ def violating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event for each request that broke the latency objective."""
     return run_violation_feed(spark, table_path(tables_dir, "response_messages"),
                               scratch_path(spark, "violating_requests"))
+
+
+def run_archive_replay(spark: SparkSession, archive_path: str, out_dir: str) -> DataFrame:
+    """Take in the archive lines appended since the last run; returns the numbered records of all so far."""
+    lines = A.classify_lines(read_rollup_lines(spark, archive_path, stream=True))
+    lines.writeStream.format("parquet").option("path", f"{out_dir}/lines") \
+        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return A.replay_lines(spark.read.schema(lines.schema).parquet(f"{out_dir}/lines"))
+
+
+def replay_live_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the rollup of both topics as JSON lines and replay them as a stream into numbered records."""
+    out = scratch_path(spark, "replay-live-archive")
+    write_rollup_archive(rollup_wire(rollup_frame(spark, tables_dir)), f"{out}/archive")
+    records = run_archive_replay(spark, f"{out}/archive", out)
+    return records.select("series_id", "seq", "ts", "cpu", "mem", "violations", "mean", "violation")

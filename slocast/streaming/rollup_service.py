@@ -14,6 +14,8 @@ replayed after a restart overwrites its own output and nothing is repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def stream_rollup(stat_raw: DataFrame, response_raw: DataFrame, delay: str = "6
     ).withColumn("violation", (F.col("violations") > 0) | (F.col("mean") >= slo_ms))
 
 
-def _publish_batch(out_dir: str, servers: str | None, topic: str):
+def _publish_batch(out_dir: str, servers: str | None, topic: str, then: Callable[[DataFrame, int], None] | None):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -74,6 +76,8 @@ def _publish_batch(out_dir: str, servers: str | None, topic: str):
                 write_topic(wire, servers, topic)
             else:
                 write_topic_dump(wire, f"{out_dir}/topic/{part}", topic, mode="overwrite")
+            if then:
+                then(batch, batch_id)
         finally:
             batch.unpersist()
     return run
@@ -98,11 +102,16 @@ def start_reject_sink(stats: DataFrame, responses: DataFrame, path: str, checkpo
 
 
 def serve_rollups(stats: DataFrame, responses: DataFrame, out_dir: str, checkpoint: str, delay: str = "6 seconds",
-                  available_now: bool = True, servers: str | None = None, topic: str = "aggregate"):
-    """Start the service over two streams of messages, such as ``read_topic`` gives; returns the StreamingQuery."""
+                  available_now: bool = True, servers: str | None = None, topic: str = "aggregate",
+                  then: Callable[[DataFrame, int], None] | None = None):
+    """Start the service over two streams of messages, such as ``read_topic`` gives; returns the StreamingQuery.
+
+    ``then`` gets the rollups of each micro-batch and its number after they are published.  A
+    micro-batch that is run again after a restart has the same number and the same rollups.
+    """
     writer = (stream_rollup(stats, responses, delay).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_publish_batch(out_dir, servers, topic)))
+              .foreachBatch(_publish_batch(out_dir, servers, topic, then)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 

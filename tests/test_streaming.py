@@ -8,7 +8,12 @@ from datetime import datetime, timezone
 import pyarrow.parquet as pq
 
 from conftest import assert_same_rows, spark_rows
-from slocast.plans import archive_sql, streams, telemetry_sql
+from pyspark.sql import functions as F
+
+from slocast.operators import transitions as TR
+from slocast.operators.archive import number_records
+from slocast.plans import archive_sql, prediction, streams, telemetry, telemetry_sql
+from slocast.sources.archive import write_rollup_archive
 from slocast.sources.tables import MESSAGE_SCHEMA
 
 
@@ -99,3 +104,44 @@ def test_late_data_is_dropped_once_its_second_closed(spark):
     assert rows[at(101)] == 1
     assert rows[at(109)] == 2
     assert len([t for t in rows if t == at(101)]) == 1
+
+
+def test_live_predictions_after_restart(spark, odd):
+    work = tempfile.mkdtemp(prefix="slocast-live-")
+    rollups = number_records(telemetry.rollup_frame(spark, odd)).withColumn("cpu", F.col("cpu").cast("double")).cache()
+    hosts = [r.series_id for r in rollups.select("series_id").distinct().orderBy("series_id").collect()]
+    # Learnt from half of the hosts' own first records, so that contexts both known and new come up.
+    model = TR.shares(TR.learn_transitions(rollups.where(F.col("series_id").isin(hosts[::2]) & (F.col("seq") <= 200)))).cache()
+    for start, stop in ((0, 2), (2, 4)):
+        for topic in ("stat_messages", "response_messages"):
+            _split_table(os.path.join(odd, f"{topic}.parquet"), f"{work}/in/{topic}.parquet", "timestamp", 4, start, stop)
+        out = prediction.run_live_predictions(spark, f"{work}/in", model, f"{work}/out", max_files_per_trigger=1)
+    rows = out.collect()
+    served = streams.rollup_service.read_service_rollups(spark, f"{work}/out").withColumn("cpu", F.col("cpu").cast("double"))
+    assert rows and len(rows) == len({(r.series_id, r.ts) for r in rows}) == served.count()
+    want = {(r.series_id, r.ts): r for r in TR.score_records(number_records(served), model).collect()}
+    for r in rows:
+        w = want[r.series_id, r.ts]
+        if r.series_id not in hosts[::2]:
+            assert r.scores is None and not r.alarm
+            continue
+        unseen = 0.0 if w.seq == 1 else 1.0
+        assert r.scores == [w.score or 0.0] + [unseen if x is None else x for x in w.scores[1:]]
+        assert r.alarm == (w.seq > 1 and max(r.scores) > 0.85)
+    alerts = spark.read.parquet(f"{work}/out/predictions/alerts").select("series_id", "ts").collect()
+    assert sorted(alerts) == sorted((r.series_id, r.ts) for r in rows if r.alarm)
+
+
+def test_archive_replay_takes_slices_in_any_cut(spark, odd):
+    work = tempfile.mkdtemp(prefix="slocast-replay-")
+    wire = telemetry.rollup_wire(telemetry.rollup_frame(spark, odd)).cache()
+    late = F.pmod(F.unix_seconds("ts"), F.lit(3)) == 0
+    outdated = wire.where(late).withColumn("value", F.regexp_replace("value", '"cpu":', '"cpu":1'))
+    for number, part in enumerate([outdated, wire.where(~late), wire.where(late), wire.where(late)]):
+        write_rollup_archive(part, f"{work}/archive", append=number)
+        if number != 1:
+            got = streams.run_archive_replay(spark, f"{work}/archive", work)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, streams.replay_live_archive(spark, odd).collect()))
+    columns = ["series_id", "ts", "cpu", "mem", "violations", "mean", "violation"]
+    want = telemetry.rollup_frame(spark, odd).withColumns({c: F.col(c).cast("double") for c in ("cpu", "mem")})
+    assert sorted(spark_rows(got, columns)) == sorted(spark_rows(want, columns))
