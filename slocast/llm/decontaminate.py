@@ -69,7 +69,7 @@ class Windows:
     item: np.ndarray       # its item
     width: int             # words in a shingle
     shingles: Shingles
-    which: np.ndarray      # windows x shingles: places in ``shingles``
+    which: np.ndarray | None   # windows x shingles: places in ``shingles``, until the prefix is chosen
     # The prefix: for each shingle the windows to try, and where in the window it stands.
     post_at: np.ndarray | None = None
     post_window: np.ndarray | None = None
@@ -100,21 +100,6 @@ class Items:
             shingles = Shingles(hashes)
             self.sizes.append(Windows(size, first, item, width, shingles, np.searchsorted(shingles.hashes, hashes)))
 
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often each shingle occurs in a batch of documents."""
-        for batch in batches:
-            totals = [np.zeros(len(w.shingles.hashes), np.int64) for w in self.sizes]
-            for words in split_words(batch.column(0), ALPHANUMERIC, lower=True):
-                hashes = words.hashes()
-                for windows, total in zip(self.sizes, totals, strict=True):
-                    _, which = windows.shingles.find(window_hashes(hashes, windows.width))
-                    total += np.bincount(which, minlength=len(total))
-            for k, total in enumerate(totals):
-                seen = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(seen), k, np.int32)), pa.array(seen), pa.array(total[seen])],
-                    names=["size", "shingle", "n"])
-
     def order_by_rarity(self, counts: list[tuple[int, int, int]]) -> None:
         """Keep of each window the prefix of its shingles that has to be looked up."""
         for k, windows in enumerate(self.sizes):
@@ -130,6 +115,7 @@ class Items:
             windows.post_at = np.append(np.flatnonzero(np.diff(chosen[order], prepend=-1)), len(order))
             windows.post_window = np.repeat(np.arange(len(windows.first)), rare_first.shape[1])[order]
             windows.post_offset = rare_first.ravel()[order]
+            windows.which = None
 
     def _same_words(self, words: Words, at: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
         """Whether ``size`` words from ``at`` are those from ``first`` in the items, letter by letter."""
@@ -188,6 +174,24 @@ class Items:
                 pa.array(items, pa.list_(pa.string()))]
 
 
+def _count(sizes: list[tuple[int, Shingles]]):
+    """How often each shingle occurs in a batch of documents, for every width and its shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = [np.zeros(len(shingles.hashes), np.int64) for _, shingles in sizes]
+            for words in split_words(batch.column(0), ALPHANUMERIC, lower=True):
+                hashes = words.hashes()
+                for (width, shingles), total in zip(sizes, totals, strict=True):
+                    _, which = shingles.find(window_hashes(hashes, width))
+                    total += np.bincount(which, minlength=len(total))
+            for k, total in enumerate(totals):
+                seen = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(seen), k, np.int32)), pa.array(seen), pa.array(total[seen])],
+                    names=["size", "shingle", "n"])
+    return run
+
+
 def _join_hits(a: Column, b: Column) -> Column:
     """Stretches of words that ``a`` or ``b`` covers, joined where they touch."""
     def add(done: Column, x: Column) -> Column:
@@ -221,7 +225,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         part = part.distinct().toArrow()
         index = Items(part["id"].to_pylist(), part["text"], window)
-        counts = docs.select(text_col).mapInArrow(index.count, "size int, shingle bigint, n bigint") \
+        shingles = [(w.width, w.shingles) for w in index.sizes]
+        counts = docs.select(text_col).mapInArrow(_count(shingles), "size int, shingle bigint, n bigint") \
             .groupBy("size", "shingle").agg(F.sum("n").alias("n"))
         index.order_by_rarity([tuple(r) for r in counts.collect()])
         sent = spark.sparkContext.broadcast(index)
