@@ -46,8 +46,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
     conversation, the first ``n_repeated`` of a window's turns stand for context only, and
     ``loss`` has the stretches of characters to learn from.  The system turn is the first one,
     if its role is ``system``.  A window has more than ``budget`` tokens only if one turn and its
-    context do, or the system turn takes most of it.  Null texts and roles are taken as empty, rows without a ``conv_id`` as one
-    conversation.  In roles, line feeds and per cent signs are written ``%0A`` and ``%25``.
+    context do, or the system turn takes most of it.  Null texts and roles are taken as
+    empty, rows without a ``conv_id`` as one conversation.  In roles, line feeds and per cent signs are written ``%0A`` and ``%25``.
     """
     role = F.replace(F.replace(F.coalesce("role", F.lit("")), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
     rows = turns.select(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv"),

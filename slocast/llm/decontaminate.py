@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slocast.llm.batches import add_results
+from slocast.llm.batches import add_results, quoted
 from slocast.llm.words import (
     ALPHANUMERIC, Words, covered, ranges, split_words, window_hashes, window_starts,
 )
@@ -226,7 +226,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
         part = part.distinct().toArrow()
         index = Items(part["id"].to_pylist(), part["text"], window)
         shingles = [(w.width, w.shingles) for w in index.sizes]
-        counts = docs.select(text_col).mapInArrow(_count(shingles), "size int, shingle bigint, n bigint") \
+        counts = docs.select(quoted(text_col)).mapInArrow(_count(shingles), "size int, shingle bigint, n bigint") \
             .groupBy("size", "shingle").agg(F.sum("n").alias("n"))
         index.order_by_rarity([tuple(r) for r in counts.collect()])
         sent = spark.sparkContext.broadcast(index)

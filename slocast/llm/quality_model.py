@@ -134,10 +134,15 @@ def _chance(column: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(quoted(column), F.lit(1)), 1) / F.lit(2.0**63)
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", rows: int = LABELS) -> DataFrame:
-    """The documents that have a label, joined with it; of more than ``rows`` labels a random part is used."""
-    picked = labels.where(_chance(id_col) < _share(rows, labels.count()))
-    return docs.join(F.broadcast(picked), id_col)
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "label",
+                rows: int = LABELS) -> DataFrame:
+    """The documents that have a label, joined with it; of more than ``rows`` labels a random part is used.
+
+    A document with several labels occurs once for each.  A column of ``docs`` called
+    ``label_col`` is replaced, other columns of ``labels`` are left out.
+    """
+    picked = labels.where(_chance(id_col) < _share(rows, labels.count())).select(quoted(id_col), quoted(label_col))
+    return docs.drop(label_col).join(F.broadcast(picked), id_col)
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label",

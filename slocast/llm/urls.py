@@ -44,8 +44,10 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """``node, rule, verdict``: the longest rule that fits each address (``node, host, path``), if any does."""
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # No rule fits more labels than the longest rule host has, however long the address is.
+    most = max(rules.agg(F.max(F.size(labels))).first()[0] or 0, 1)
+    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most))),
+                           lambda n: F.array_join(F.slice(labels, -n, n), "."))
     rules = rules.select(F.translate("host", UPPER, LOWER).alias("suffix"), F.coalesce("path", F.lit("")).alias("start"),
                          F.lower("verdict").alias("verdict")).withColumn("rule", F.concat("suffix", "start"))
     # Among equal rules the one that allows comes first.

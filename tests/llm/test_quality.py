@@ -54,6 +54,12 @@ def test_classifier_on_unseen_texts(spark):
     assert all(0 <= r.score.value <= 1 for r in got)
 
 
+def test_labels_join_documents_with_the_same_columns(spark):
+    docs = spark.createDataFrame([(1, "a", 7), (2, "b", 7), (None, "c", 7)], "doc_id bigint, text string, label int")
+    labels = spark.createDataFrame([(1, 0, "x"), (1, 1, "y"), (None, 1, "z"), (3, 1, "z")], "doc_id bigint, label int, text string")
+    assert sorted(map(tuple, quality_model.with_labels(docs, labels).collect())) == [(1, "a", 0), (1, "a", 1)]
+
+
 def test_classifier_without_both_classes(spark):
     docs = spark.createDataFrame([(1, "a b c", 1), (2, None, 0)], "doc_id bigint, text string, label int")
     assert quality_model.score(docs, quality_model.fit(docs)).first().score.value > 0.9

@@ -17,6 +17,7 @@ def test_verdicts(spark):
         "http://d.net/1": ("d.net", "/1", None, "allow"), "http://bad.com/y": ("bad.com", "/y", "bad.com/", "block"),
         None: ("", "", None, "allow"), "": ("", "", None, "allow"), "no address": ("", "", None, "allow"),
         "http://f.net/" + "p" * 200000: ("f.net", "/" + "p" * 200000, None, "allow"),
+        "http://" + "a." * 50000 + "bad.com/": ("a." * 50000 + "bad.com", "/", "bad.com/", "block"),
     }
     pages = spark.createDataFrame([(i, u, 0) for i, u in enumerate(want)] + [(0, next(iter(want)), 0)],
                                   "page_id bigint, url string, node int")
