@@ -34,9 +34,9 @@ def number_rows(df: DataFrame, key: str, order: list[str], block: Column,
     """Add a 1-based row number per ``key`` in ``order``.
 
     ``block`` must be non-decreasing in ``order`` (e.g. the day of ``ts``).
-    Rows are ranked inside each (key, block); the block sizes come from the
-    same partitioning (its exchange is reused), and only the small per-block
-    table is ordered per key to turn sizes into offsets.
+    Rows are ranked inside each (key, block), and only the small per-block table
+    is ordered per key to turn sizes into offsets.  ``df`` is read twice, so a
+    costly one should be written before.
     """
     per_block = Window.partitionBy(key, "_blk")
     ranked = (df.withColumn("_blk", block)
