@@ -1,7 +1,8 @@
 """The aggregator service: a streaming per-second rollup of both topics.
 
-Both topics are parsed, unioned and watermarked on event time (6 s by
-default).  Copies of a message are dropped while its second is open; one
+Both topics are parsed, watermarked on event time (6 s by default) and
+unioned.  Each has a watermark of its own and the slower one counts, as the
+topics differ in size and one may be read ahead of the other.  Copies of a message are dropped while its second is open; one
 aggregation per (host, 1-second window) then folds the last sample and the
 latency statistics together, and append mode emits each second exactly once,
 when the watermark passes its end.  Messages whose second has already been
@@ -41,7 +42,7 @@ def stream_rollup(stat_raw: DataFrame, response_raw: DataFrame, delay: str = "6
     r = M.classify_response_messages(response_raw).where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "series_id", "ts", F.lit(None).cast("int").alias("cpu"),
         F.lit(None).cast("int").alias("mem"), "response_ms", F.lit(False).alias("is_sample"))
-    u = (s.unionByName(r).withWatermark("ts", delay)
+    u = (s.withWatermark("ts", delay).unionByName(r.withWatermark("ts", delay))
          .withColumn("second", F.window("ts", "1 second"))
          .dropDuplicates(["topic", "partition", "offset", "second"]))
     counted = ~F.col("is_sample") & (F.col("response_ms") > 0)

@@ -106,6 +106,27 @@ def test_late_data_is_dropped_once_its_second_closed(spark):
     assert len([t for t in rows if t == at(101)]) == 1
 
 
+def test_a_topic_read_ahead_does_not_close_the_seconds_of_the_other(spark):
+    # Made-up messages: the samples of two minutes fill two files, the replies twelve.
+    work = tempfile.mkdtemp(prefix="slocast-ahead-")
+    os.makedirs(f"{work}/stats"), os.makedirs(f"{work}/resp")
+    e0 = int(datetime(2026, 3, 2, tzinfo=timezone.utc).timestamp())
+    for folder, topic, value, files in (("stats", "stats", "{},50,50", 2), ("resp", "responsetime", "10,{}", 12)):
+        each = 120 // files
+        for i in range(files):
+            rows = [(b"h", value.format(e0 + s).encode(), topic, 0, s, datetime.fromtimestamp(e0 + s))
+                    for s in range(i * each, (i + 1) * each)]
+            _write_batch(spark, f"{work}/{folder}", rows, i)
+    seconds = {}
+    for limit in (None, 1):
+        out = f"{work}/out-{limit}"
+        streams.rollup_service.start_rollup_service(spark, f"{work}/stats", f"{work}/resp", out, f"{out}/_checkpoint",
+                                                    max_files_per_trigger=limit).awaitTermination()
+        seconds[limit] = sorted(r.ts for r in streams.rollup_service.read_service_rollups(spark, out).collect())
+    assert len(seconds[None]) > 110
+    assert seconds[1] == seconds[None]
+
+
 def test_live_predictions_after_restart(spark, odd):
     work = tempfile.mkdtemp(prefix="slocast-live-")
     rollups = number_records(telemetry.rollup_frame(spark, odd)).withColumn("cpu", F.col("cpu").cast("double")).cache()
