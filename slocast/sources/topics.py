@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slocast.sources.tables import MESSAGE_SCHEMA
 
 
-# A micro-batch over files reads about this much at most, however long the backlog is.
+# A micro-batch over a topic dump reads about this much at most, however long the backlog is.
 TRIGGER_BYTES = 1 << 30
 
 
@@ -33,12 +33,14 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_files_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
+def read_files_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Files below ``path`` as a stream; without a limit, all that are there make up one micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
-        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(stream_path(path))
 
 
@@ -47,7 +49,7 @@ def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,
     """Read a Parquet topic dump, as a batch or as a file stream."""
     if not stream:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return read_files_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+    return read_files_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger, TRIGGER_BYTES)
 
 
 def write_topic(df: DataFrame, servers: str, topic: str) -> None:

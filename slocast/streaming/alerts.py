@@ -30,7 +30,7 @@ def _alert_events_fn(threshold: float, model: str):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (series_id,) = key
         last_ts, last_seq, last_cpu = state.get if state.exists else (NO_TS, 0, float("nan"))
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pd.concat([p.drop(columns="series_id") for p in pdfs], ignore_index=True)
         rec, new_last = accept_in_order(pdf, last_ts)
         n = len(rec)
         if n:

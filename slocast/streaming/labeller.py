@@ -30,6 +30,8 @@ OUTPUT_SCHEMA = ("kind string, series_id string, seq long, alarm boolean, violat
 STATE_SCHEMA = ("last_ts long, last_seq long, last_cpu double, next_label long, b_score array<double>, "
                 "b_viol array<boolean>, tp long, fp long, tn long, fn long, lead_sum long")
 NO_TS = -(2 ** 62)
+# Records labelled at a time: each takes a few hundred bytes while its horizon is looked at.
+SLICE = 100_000
 LABEL_COLUMNS = ["series_id", "seq", "alarm", "violation", "label", "lead_score", "lead_records"]
 REPORT_COLUMNS = ["series_id", "seq", "tp", "fp", "tn", "fn", "avg_lead_score", "accuracy"]
 
@@ -61,60 +63,64 @@ def _labeller_fn(threshold: float, horizon: int, every: int):
         else:
             last_ts, last_seq, last_cpu, next_label = NO_TS, 0, float("nan"), 1
             b_score, b_viol, tp, fp, tn, fn_, lead_sum = [], [], 0, 0, 0, 0, 0
-        rec, new_last_ts = accept_in_order(pd.concat(list(pdfs), ignore_index=True), last_ts)
-        n = len(rec)
-        cpu = rec["cpu"].to_numpy(dtype="float64")
-        seq_new = last_seq + np.arange(1, n + 1, dtype="int64")
-        prev = np.concatenate([[last_cpu], cpu[:-1]]) if n else cpu
-        score_new = np.where(seq_new > 1, np.abs(cpu - prev) / 100.0, 0.0)
-        score = np.concatenate([np.asarray(b_score, dtype="float64"), score_new])
-        viol = np.concatenate([np.asarray(b_viol, dtype=bool), rec["violation"].to_numpy(dtype=bool)])
-        latest = last_seq + n
-        m = max(0, latest - horizon - next_label + 1)
-        out = []
-        if m:
-            seq, alarm, v, label, lead_rec = label_window(score, viol, next_label, m, threshold, horizon)
-            is_tp = lead_rec >= 0
-            lead_score = np.where(is_tp, horizon - lead_rec, 0)
-            out.append(pd.DataFrame({
-                "kind": "label", "series_id": series_id, "seq": seq, "alarm": alarm, "violation": v,
-                "label": label,
-                "lead_score": pd.Series(lead_score, dtype="Int32").where(is_tp),
-                "lead_records": pd.Series(lead_rec, dtype="Int32").where(is_tp),
-            }))
-            c_tp = tp + np.cumsum(label == "TP")
-            c_fp = fp + np.cumsum(label == "FP")
-            c_tn = tn + np.cumsum(label == "TN")
-            c_fn = fn_ + np.cumsum(label == "FN")
-            c_lead = lead_sum + np.cumsum(lead_score)
-        points = np.arange((last_seq // every + 1) * every, latest + 1, every, dtype="int64")
-        if len(points):
-            idx = points - horizon - next_label
-            rows = []
-            for p, i in zip(points, idx):
-                if m and i >= 0:
-                    t = (int(c_tp[i]), int(c_fp[i]), int(c_tn[i]), int(c_fn[i]), int(c_lead[i]))
-                else:
-                    t = (tp, fp, tn, fn_, lead_sum)
-                total = sum(t[:4])
-                rows.append({"kind": "report", "series_id": series_id, "seq": int(p),
-                             "tp": t[0], "fp": t[1], "tn": t[2], "fn": t[3],
-                             "avg_lead_score": t[4] / t[0] if t[0] else None,
-                             "accuracy": (t[0] + t[2]) / total if total else None})
-            out.append(pd.DataFrame(rows))
-        if m:
-            tp, fp, tn, fn_, lead_sum = int(c_tp[-1]), int(c_fp[-1]), int(c_tn[-1]), int(c_fn[-1]), int(c_lead[-1])
-            next_label += m
-            score, viol = score[m:], viol[m:]
-        state.update((new_last_ts, latest, float(cpu[-1]) if n else last_cpu, next_label,
-                      score.tolist(), viol.tolist(), tp, fp, tn, fn_, lead_sum))
-        if out:
-            res = pd.concat(out, ignore_index=True)
-            for c in OUTPUT_SCHEMA.split(", "):
-                name = c.split(" ")[0]
-                if name not in res:
-                    res[name] = None
-            yield res[[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]]
+        accepted, new_last_ts = accept_in_order(
+            pd.concat([p.drop(columns="series_id") for p in pdfs], ignore_index=True), last_ts)
+        for start in range(0, len(accepted), SLICE):
+            rec = accepted.iloc[start:start + SLICE]
+            n = len(rec)
+            cpu = rec["cpu"].to_numpy(dtype="float64")
+            seq_new = last_seq + np.arange(1, n + 1, dtype="int64")
+            prev = np.concatenate([[last_cpu], cpu[:-1]])
+            score_new = np.where(seq_new > 1, np.abs(cpu - prev) / 100.0, 0.0)
+            score = np.concatenate([np.asarray(b_score, dtype="float64"), score_new])
+            viol = np.concatenate([np.asarray(b_viol, dtype=bool), rec["violation"].to_numpy(dtype=bool)])
+            latest = last_seq + n
+            m = max(0, latest - horizon - next_label + 1)
+            out = []
+            if m:
+                seq, alarm, v, label, lead_rec = label_window(score, viol, next_label, m, threshold, horizon)
+                is_tp = lead_rec >= 0
+                lead_score = np.where(is_tp, horizon - lead_rec, 0)
+                out.append(pd.DataFrame({
+                    "kind": "label", "series_id": series_id, "seq": seq, "alarm": alarm, "violation": v,
+                    "label": label,
+                    "lead_score": pd.Series(lead_score, dtype="Int32").where(is_tp),
+                    "lead_records": pd.Series(lead_rec, dtype="Int32").where(is_tp),
+                }))
+                c_tp = tp + np.cumsum(label == "TP")
+                c_fp = fp + np.cumsum(label == "FP")
+                c_tn = tn + np.cumsum(label == "TN")
+                c_fn = fn_ + np.cumsum(label == "FN")
+                c_lead = lead_sum + np.cumsum(lead_score)
+            points = np.arange((last_seq // every + 1) * every, latest + 1, every, dtype="int64")
+            if len(points):
+                idx = points - horizon - next_label
+                rows = []
+                for p, i in zip(points, idx):
+                    if m and i >= 0:
+                        t = (int(c_tp[i]), int(c_fp[i]), int(c_tn[i]), int(c_fn[i]), int(c_lead[i]))
+                    else:
+                        t = (tp, fp, tn, fn_, lead_sum)
+                    total = sum(t[:4])
+                    rows.append({"kind": "report", "series_id": series_id, "seq": int(p),
+                                 "tp": t[0], "fp": t[1], "tn": t[2], "fn": t[3],
+                                 "avg_lead_score": t[4] / t[0] if t[0] else None,
+                                 "accuracy": (t[0] + t[2]) / total if total else None})
+                out.append(pd.DataFrame(rows))
+            if m:
+                tp, fp, tn, fn_, lead_sum = int(c_tp[-1]), int(c_fp[-1]), int(c_tn[-1]), int(c_fn[-1]), int(c_lead[-1])
+                next_label += m
+                score, viol = score[m:], viol[m:]
+            last_seq, last_cpu, b_score, b_viol = latest, float(cpu[-1]), score, viol
+            if out:
+                res = pd.concat(out, ignore_index=True)
+                for c in OUTPUT_SCHEMA.split(", "):
+                    name = c.split(" ")[0]
+                    if name not in res:
+                        res[name] = None
+                yield res[[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]]
+        state.update((new_last_ts, last_seq, last_cpu, next_label, np.asarray(b_score).tolist(),
+                      np.asarray(b_viol).tolist(), tp, fp, tn, fn_, lead_sum))
     return fn
 
 

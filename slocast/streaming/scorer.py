@@ -36,7 +36,7 @@ def _score_next(fresh: DataFrame, batch_id: int, model: DataFrame, out_dir: str,
     rows = fresh.withColumn("fresh", F.lit(True)) \
         .unionByName(last.withColumn("fresh", F.lit(False)), allowMissingColumns=True).persist()
     try:
-        # One host's records of one micro-batch, which the trigger's limit on bytes bounds.
+        # One host's records of one micro-batch, which are sorted on disk where they are many.
         in_time = Window.partitionBy("series_id").orderBy("ts")
         level = cpu_level(F.col("cpu"))
         levels = rows.withColumns({"level": level, "before": F.lag(level, 1).over(in_time),

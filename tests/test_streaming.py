@@ -11,10 +11,12 @@ from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from slocast.operators import transitions as TR
-from slocast.operators.archive import number_records
+from slocast.operators.archive import number_records, replay_archive
 from slocast.plans import archive_sql, prediction, streams, telemetry, telemetry_sql
+from slocast.sources import topics
 from slocast.sources.archive import write_rollup_archive
 from slocast.sources.tables import MESSAGE_SCHEMA
+from slocast.streaming import labeller, scorer
 
 
 def _split_table(src: str, dst_dir: str, order: str, parts: int, start: int = 0, stop: int | None = None):
@@ -52,6 +54,21 @@ def test_alert_feed_split_and_restart(spark, odd):
     assert_same_rows(events, archive_sql.ALERT_EVENTS_SQL, odd)
 
 
+def test_archive_files_that_overlap_in_time(spark, odd, monkeypatch):
+    monkeypatch.setattr(topics, "TRIGGER_BYTES", 1)
+    monkeypatch.setattr(labeller, "SLICE", 70, raising=False)
+    work = tempfile.mkdtemp(prefix="slocast-overlap-")
+    lines = pq.read_table(os.path.join(odd, "rollup_archive.parquet"))
+    os.makedirs(f"{work}/in")
+    for i in range(3):
+        pq.write_table(lines.take(list(range(i, lines.num_rows, 3))), f"{work}/in/part-{i}.parquet")
+    assert_same_rows(streams.run_labeller(spark, f"{work}/in", f"{work}/labels"), archive_sql.LABEL_RECORDS_SQL, odd)
+    assert_same_rows(streams.run_alert_feed(spark, f"{work}/in", f"{work}/alerts"), archive_sql.ALERT_EVENTS_SQL, odd)
+    model = TR.shares(TR.learn_transitions(replay_archive(spark.read.parquet(f"{work}/in")))).cache()
+    scorer.start_scorer(spark, f"{work}/in", model, f"{work}/scores", f"{work}/checkpoint").awaitTermination()
+    assert scorer.read_scores(spark, f"{work}/scores").count() == replay_archive(spark.read.parquet(f"{work}/in")).count()
+
+
 def test_rollup_service_single_batch_matches_batch(spark, sf001):
     out = streams.run_rollup_service(spark, sf001, tempfile.mkdtemp(prefix="slocast-svc-"))
     got = set(spark_rows(out))
