@@ -4,7 +4,8 @@ The corpus itself says what a language looks like: all documents of each languag
 are counted for its common words and for their shares of character classes, of
 which the middle ones are averaged so that junk does not shape its own measure.  A
 document is then compared with every language by Jensen-Shannon distance and
-judged by the nearest one, so wrong language labels do no harm.  Short documents
+judged by the nearest one, so wrong language labels do no harm.  Documents of a language
+with too little text to tell what it looks like are not compared.  Short documents
 have uneven histograms by chance alone, so each comparison needs a minimum length.
 """
 
@@ -30,8 +31,8 @@ SYMBOLS = "#*$%&|<>"
 
 # A word is common from this share of its language's words on, so a language has 200 at most.
 COMMON_SHARE = 0.005
-# A language counts from this share of all words on, so there are 1,000 at most.
-LANGUAGE_SHARE = 0.001
+# Text it takes to tell what a language looks like, however large the rest of the corpus is.
+MIN_LANGUAGE_WORDS, MIN_LANGUAGE_TEXTS = 10_000, 20
 
 # Distances above which a document is unlike every language, and the words it takes to tell.
 # Characters vary more in short texts, which are allowed SHORT_ALLOWANCE / sqrt(words) on top.
@@ -65,6 +66,7 @@ RESULT = {"n_words": T.LongType(), "word_chars": T.LongType(), "n_symbols": T.Lo
 class Language:
     """What one language looks like: shares of character classes, and of common words and all others."""
 
+    name: str
     classes: np.ndarray
     words: np.ndarray
     shares: np.ndarray
@@ -111,27 +113,28 @@ def _middle_mean(steps: np.ndarray) -> float:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Language]:
-    """Histograms of each language, from all documents that name one."""
+    """Histograms of each language that has enough text, from all documents that name one."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(quoted(lang_col)).cast("string"), F.col(quoted(text_col))).dropna()
     counts = stored(texts.mapInArrow(_count, "language string, is_class boolean, item bigint, n bigint")
                     .groupBy("language", "is_class", "item").agg(F.sum("n").alias("n")), "word-counts")
-    sizes = counts.where("not is_class").groupBy("language").agg(F.sum("n").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = sizes.where(F.col("size") >= LANGUAGE_SHARE * total)
+    # Every text with words has one share of each class.
+    sizes = counts.groupBy("language").agg(F.sum(F.when(~F.col("is_class"), F.col("n"))).alias("size"),
+                                           (F.sum(F.when(F.col("is_class"), F.col("n"))) / CLASSES).alias("texts"))
+    large = sizes.where((F.col("size") >= MIN_LANGUAGE_WORDS) & (F.col("texts") >= MIN_LANGUAGE_TEXTS)).drop("texts")
     common = counts.join(F.broadcast(large), "language") \
         .where(F.col("is_class") | (F.col("n") >= COMMON_SHARE * F.col("size")))
     found: dict[str, tuple[dict, dict, int]] = {}
     for r in common.collect():
         found.setdefault(r.language, ({}, {}, r["size"]))[0 if r.is_class else 1][r.item] = r.n
     out = []
-    for _, (classes, words, size) in sorted(found.items()):
+    for name, (classes, words, size) in sorted(found.items()):
         steps = np.array([classes.get(c, 0) for c in range(CLASSES * (STEPS + 1))]).reshape(CLASSES, -1)
         histogram = np.array([_middle_mean(x) for x in steps]) + SMOOTHING
         prints = np.array(sorted(words), np.int64)
         shares = np.array([words[p] for p in prints.tolist()], float) / size
         order = np.argsort(prints.view(np.uint64))
-        out.append(Language(histogram / histogram.sum(), prints.view(np.uint64)[order],
+        out.append(Language(name, histogram / histogram.sum(), prints.view(np.uint64)[order],
                             np.append(shares[order], 1 - shares.sum())))
     return out
 
@@ -202,16 +205,22 @@ def _measure(languages: list[Language]):
 
 
 def measure_quality(docs: DataFrame, languages: list[Language], text_col: str = "text", name: str = "quality",
-                    keep_text: bool = True) -> DataFrame:
+                    keep_text: bool = True, lang_col: str = "lang") -> DataFrame:
     """``docs`` with a struct ``name``: word, symbol and repetition counts, and two distances.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and
     ``n_repeat_words`` words in stretches of three that the text has more than once.
     ``character_distance`` and ``word_distance`` are those from the nearest language; both
-    are 0 without languages to compare with.  Null and empty texts have counts of 0 and
+    are 0 without languages to compare with, and for documents that name a language which is
+    not among ``languages``.  Null and empty texts have counts of 0 and
     distances of 1.  Every row is measured by itself.  A column called ``name`` is replaced.
     """
-    return add_results(docs, text_col, name, RESULT, _measure(languages), keep_text)
+    measured = add_results(docs, text_col, name, RESULT, _measure(languages), keep_text)
+    unknown = ~F.col(quoted(lang_col)).cast("string").isin([x.name for x in languages])
+    found = F.col(quoted(name))
+    return measured.withColumn(name, F.struct(*[
+        F.when(unknown, 0.0).otherwise(found[c]).alias(c) if c.endswith("_distance") else found[c].alias(c)
+        for c in RESULT]))
 
 
 def base_failed(quality: Column) -> Column:

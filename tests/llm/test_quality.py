@@ -45,6 +45,22 @@ def test_counts_and_verdicts(spark):
     assert quality_rules.language_references(docs.limit(0)) == []
 
 
+def test_rare_languages(spark):
+    def cyrillic(i):
+        return prose(random.Random(i), 250).translate(str.maketrans("abcdefghilmnoprstu", "абцдефгхилмнопрсту"))
+
+    # "ru" has enough text for a reference, yet less than a thousandth of all words; "bg" has too little.
+    large = [(i, prose(random.Random(i), 40000), "en") for i in range(400)]
+    junk = [(5000, prose(random.Random(0), 200).upper().replace(" ", "!! "), "ru")]
+    rare = [(1000 + i, cyrillic(i), "ru") for i in range(60)] + [(2000, cyrillic(99), "bg"), (2001, "а б в " * 50, "bg")]
+    docs = spark.createDataFrame(large + rare + junk, "doc_id bigint, text string, lang string").repartition(8)
+    languages = quality_rules.language_references(docs)
+    assert [x.name for x in languages] == ["en", "ru"]
+    measured = quality_rules.measure_quality(docs.where("doc_id >= 1000"), languages)
+    kept = {r.doc_id for r in measured.where(quality_rules.is_prose(measured["quality"])).collect()}
+    assert kept == {r[0] for r in rare} - {2001}
+
+
 def test_classifier_on_unseen_texts(spark):
     docs = spark.createDataFrame(corpus(), "doc_id bigint, text string, lang string, label int")
     model = quality_model.fit(docs.where("doc_id % 3 > 0"))
