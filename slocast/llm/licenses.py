@@ -1,28 +1,29 @@
 """Finding licence notices in documents.
 
-Lines that speak of a licence are compressed twice: alone, and with the wording of
-each licence as zstandard dictionary.  The more a wording shrinks a line, the more of
-it the line repeats.  Candidates are ranked by that, and the best is confirmed only if
-the words it is missing or has besides are few; those words are reported.
+A notice may differ from the usual wording in a fifth of the words.  So many differences
+cannot break every run of words: one of a certain length stays whole.  All such runs of all
+wordings are looked up in the texts, wherever lines break and however long they are.  Around
+each one found, the words are aligned with the wording, and the notice counts if few are
+missing or added; those words are reported, and how much of it zstandard saves with the
+wording as dictionary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slocast.llm.batches import quoted
+from slocast.llm.words import ALPHANUMERIC, Words, split_words, window_hashes
 from slocast.session import ship_package
 
-# What makes a line worth comparing.
-CUES = r"(?i)licen[sc]e|copyright|permission is hereby granted|all rights reserved|public domain"
-
 # Usual wordings of licence notices, by SPDX identifier where there is one.
 NOTICES = {
     "Apache-2.0": [
@@ -57,111 +58,151 @@ NOTICES = {
 
 # Most words that may differ, as a share of the wording's.
 MAX_DIFFERENCE = 0.2
-# Wordings that are compared word by word, best first.
-COMPARED = 3
+
+
+@dataclass
+class Wording:
+    """A licence's wording by words, the most that may differ, and the run of words that then stays whole."""
+
+    name: str
+    words: list[str]
+    hashes: list[int]
+    most: int
+    run: int
+    compressor: zstandard.ZstdCompressor
+
+
+@dataclass
+class Notice:
+    """Words ``start`` to ``end`` of a group of texts, which are a wording but for some words."""
+
+    start: int
+    end: int
+    wording: Wording
+    missing: list[str]
+    added: list[int]
+
+    @property
+    def rank(self) -> tuple[float, int, int]:
+        """Lowest for the wording that fits best; of equals, the longest."""
+        n = len(self.wording.words)
+        return (len(self.missing) + len(self.added)) / n, -n, self.start
 
 
 @lru_cache
-def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    out = []
-    for name, wordings in NOTICES.items():
-        for wording in wordings:
-            known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            out.append((name, _words(wording), zstandard.ZstdCompressor(level=3, dict_data=known)))
-    return out
-
-
-def _words(text: str) -> list[str]:
-    return [w.strip(".,;:()[]\"'*/#").lower() for w in text.split() if w.strip(".,;:()[]\"'*/#")]
-
-
-def differences(wording: list[str], found: list[str]) -> tuple[list[str], list[str]]:
-    """Words of the wording that are missing, and words added between those that are there."""
-    steps = SequenceMatcher(None, wording, found, autojunk=False).get_opcodes()
-    same = [k for k, step in enumerate(steps) if step[0] == "equal"]
-    if not same:
-        return wording, []
-    missing, added = [], []
-    for k, (kind, a, b, c, d) in enumerate(steps):
-        if kind != "equal":
-            missing += wording[a:b]
-            if same[0] < k < same[-1]:
-                added += found[c:d]
-    return missing, added
+def _wordings() -> tuple[list[Wording], dict[int, tuple[np.ndarray, dict[int, list[tuple[int, int]]]]]]:
+    """All wordings; and by length, the hashes of their runs in order and where each run stands in which wording."""
+    found, runs = [], {}
+    for name, texts in NOTICES.items():
+        for text in texts:
+            words = next(split_words(pa.array([text]), ALPHANUMERIC, lower=True))
+            hashes, n = words.hashes(), len(words.start)
+            most = int(MAX_DIFFERENCE * n)
+            run = -(-(n - most) // (most + 1))
+            for at, h in enumerate(window_hashes(hashes, run).tolist()):
+                runs.setdefault(run, {}).setdefault(h, []).append((len(found), at))
+            known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            found.append(Wording(name, [_word(words, i) for i in range(n)], hashes.tolist(), most, run,
+                                 zstandard.ZstdCompressor(level=3, dict_data=known)))
+    return found, {k: (np.array(sorted(v), np.uint64), v) for k, v in runs.items()}
+
+
+def _word(words: Words, i: int) -> str:
+    return words.data[words.start[i]:words.end[i]].tobytes().decode()
 
 
 @lru_cache(10_000)
-def recognise(block: str) -> tuple[str, float, list[str], list[str]] | None:
-    """Licence, size reduction and differing words of a block of text, or None if no wording fits."""
-    data, found = block.encode(), _words(block)
-    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
-    ranked = sorted(((1 - len(c.compress(data)) / alone, name, wording) for name, wording, c in _compressors()),
-                    key=lambda x: -x[0])
-    fits = []
-    for reduction, name, wording in ranked[:COMPARED]:
-        missing, added = differences(wording, found)
-        if len(missing) + len(added) <= MAX_DIFFERENCE * len(wording):
-            fits.append(((len(missing) + len(added)) / len(wording), -reduction, name, missing, added))
-    if not fits:
-        return None
-    _, reduction, name, missing, added = min(fits)
-    return name, -reduction, missing, added
-
-
-def _differ(found: tuple | None) -> int:
-    return len(found[2]) + len(found[3]) if found else 1 << 30
-
-
-def scan_text(text: str, cue) -> Iterator[tuple[int, tuple[str, float, list[str], list[str]]]]:
-    """Line number and finding of each notice; one that runs over several lines counts at its first."""
-    if not cue.search(text):
-        return
-    lines, longest, after = text.split("\n"), max(len(w) for _, w, _ in _compressors()), 0
-    for i, line in enumerate(lines):
-        if i < after or not cue.search(line):
+def align(wording: tuple[int, ...], text: tuple[int, ...]) -> tuple[int, int, list[int], list[int]]:
+    """Where in ``text`` the wording fits best: start, end, places missing in the wording and added in the text."""
+    costs = [[0] * (len(text) + 1)]
+    for i, word in enumerate(wording):
+        above, row = costs[-1], [i + 1]
+        for j, other in enumerate(text):
+            row.append(above[j] if word == other else min(above[j + 1], row[j]) + 1)
+        costs.append(row)
+    i, j = len(wording), min(range(len(text) + 1), key=costs[-1].__getitem__)
+    end, missing, added = j, [], []
+    while i:
+        if j and wording[i - 1] == text[j - 1]:
+            i, j = i - 1, j - 1
+        elif j and costs[i][j] == costs[i][j - 1] + 1:
+            j -= 1
+            added.append(j)
+        else:
+            i -= 1
+            missing.append(i)
+    return j, end, missing[::-1], added[::-1]
+
+
+def find_notices(words: Words) -> list[Notice]:
+    """The notices in a group of texts, in order; where several wordings fit the same words, the best."""
+    wordings, runs = _wordings()
+    hashes, places = words.hashes(), set()
+    for run, (known, where) in runs.items():
+        windows = window_hashes(hashes, run)
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows)
+        for at, h in zip(hits.tolist(), windows[hits].tolist(), strict=True):
+            places.update((k, at, at - before) for k, before in where[h])
+    fits, seen = {}, set()
+    for k, at, start in places:
+        if (k, start, text := int(np.searchsorted(words.bounds, at, "right")) - 1) in seen:
             continue
-        best, rest, taken = None, "", i + 1
-        while True:
-            found = recognise(f"{line} {rest}")
-            if _differ(found) < min(_differ(best and best[0]), _differ(recognise(rest)) if rest else 1 << 30):
-                best = found, taken
-            if taken == len(lines) or taken - i == 8 or len(rest.split()) >= longest or not lines[taken].strip():
-                break
-            rest, taken = f"{rest} {lines[taken]}".strip(), taken + 1
-        if best:
-            yield i, best[0]
-            after = best[1]
+        seen.add((k, start, text))
+        w = wordings[k]
+        first = max(start - w.most, int(words.bounds[text]))
+        around = hashes[first:min(start + len(w.words) + w.most, int(words.bounds[text + 1]))].tolist()
+        if len(set(w.hashes).difference(around)) > w.most:
+            continue
+        a, b, missing, added = align(tuple(w.hashes), tuple(around))
+        if len(missing) + len(added) <= w.most:
+            fits[k, first + a, first + b] = Notice(first + a, first + b, w, [w.words[i] for i in missing],
+                                                   [first + j for j in added])
+    taken, chosen = set(), []
+    for notice in sorted(fits.values(), key=lambda x: x.rank):
+        span = range(notice.start, notice.end)
+        if taken.isdisjoint(span):
+            taken.update(span)
+            chosen.append(notice)
+    return sorted(chosen, key=lambda x: x.start)
+
+
+def _scan(texts: pa.Array) -> Iterator[tuple[int, int, str, float, list[str], list[str]]]:
+    """Row, line, licence, size reduction and differing words of each notice."""
+    for words in split_words(texts, ALPHANUMERIC, lower=True):
+        for notice in find_notices(words):
+            text = int(np.searchsorted(words.bounds, notice.start, "right")) - 1
+            first = int(words.text_at[text])
+            start, end = int(words.start[notice.start]), int(words.end[notice.end - 1])
+            whole = texts[words.first_row + text].as_buffer()
+            passage = whole.slice(start - first, end - start).to_pybytes()
+            alone = len(zstandard.ZstdCompressor(level=3).compress(passage))
+            yield (words.first_row + text, int(np.count_nonzero(words.data[first:start] == 10)), notice.wording.name,
+                   1 - len(notice.wording.compressor.compress(passage)) / alone, notice.missing,
+                   [_word(words, i) for i in notice.added])
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, line, license, reduction, missing, added``: one row per notice found.
 
-    ``line`` counts from 0, ``reduction`` is the share of the compressed size that the wording
-    saves, ``missing`` and ``added`` are the words that differ from it.  Null and empty texts
-    have no notices.  Each row is scanned by itself, so repeated rows give repeated findings.
-    Other columns are left out.
+    ``line`` counts from 0 and is where the notice starts, ``reduction`` is the share of its
+    compressed size that the wording saves, ``missing`` and ``added`` are the words that differ
+    from it, in lower case.  Null and empty texts have no notices.  Each row is scanned by
+    itself, so repeated rows give repeated findings.  Other columns are left out.
     """
     ship_package(docs.sparkSession)
     ids = docs.schema[id_col].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import re
-
-        cue = re.compile(CUES)
         for batch in batches:
-            rows, found = [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                for line, (name, reduction, missing, added) in scan_text(text, cue):
-                    rows.append(i)
-                    found.append((line, name, reduction, missing, added))
-            columns = [[f[k] for f in found] for k in range(5)]
+            found = list(_scan(batch.column(1)))
+            columns = [[f[k] for f in found] for k in range(6)]
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int32()))]
-                + [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                [batch.column(0).take(pa.array(columns[0], pa.int32()))]
+                + [pa.array(c, t) for c, t in zip(columns[1:], kinds, strict=True)],
                 names=["id", "line", "license", "reduction", "missing", "added"])
 
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
-    return texts.where(F.col("text").rlike(CUES)).mapInArrow(
+    return texts.mapInArrow(
         run, f"id {ids.simpleString()}, line bigint, license string, reduction double, missing array<string>, "
              "added array<string>").withColumnRenamed("id", id_col)

@@ -1,8 +1,16 @@
 """Licence notices: usual wordings, small changes, line breaks and look-alikes.  The texts are made up for the test."""
 
+import random
+
+import pyarrow as pa
+
 from slocast.llm import licenses
 
 
+def found_in(text):
+    return [x[1:3] for x in licenses._scan(pa.array([text]))]
+
+
 def test_notices_and_look_alikes(spark):
     mit = licenses.NOTICES["MIT"][1]
     rows = [
@@ -21,3 +29,19 @@ def test_notices_and_look_alikes(spark):
     changed = next(r for r in got if r.doc_id == 2)
     assert (changed.missing, changed.added) == (["the"], [])
     assert licenses.find_licenses(docs.limit(0)).collect() == []
+
+
+def test_every_notice_in_long_lines():
+    rng = random.Random(3)
+    for name, wordings in licenses.NOTICES.items():
+        for wording in wordings:
+            prose = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(20000)]
+            line = " ".join(prose[:9000] + [wording] + prose[9000:] + ["Released under the MIT License."])
+            assert found_in("\n" + line) == [(1, name), (1, "MIT")]
+
+
+def test_changed_words():
+    text = "This work was licensed by us under the GNU General Public License, version 3."
+    assert found_in(text) == []
+    (row,) = licenses._scan(pa.array(["x", "Ünder. This work is now licensed under the GNU General Public License, version 3"]))
+    assert row[0] == 1 and row[4:] == ([], ["now"]) and row[3] > 0.5
