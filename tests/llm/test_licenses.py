@@ -45,3 +45,30 @@ def test_changed_words():
     assert found_in(text) == []
     (row,) = licenses._scan(pa.array(["x", "Ünder. This work is now licensed under the GNU General Public License, version 3"]))
     assert row[0] == 1 and row[4:] == ([], ["now"]) and row[3] > 0.5
+
+
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+BSD = """// Copyright 2019 The Authors
+
+// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are
+// met:
+"""
+GPL = """# This {} is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+"""
+
+
+def test_wrapped_headers_of_source_files():
+    assert found_in(MPL) == [(0, "MPL-2.0")]
+    assert found_in(BSD) == [(2, "BSD-3-Clause")]
+    assert found_in(GPL.format("program", ";", "", ";", 2)) == [(0, "GPL-2.0")]
+    assert found_in("\n" + GPL.format("program", ":", "", ",", 3)) == [(1, "GPL-3.0")]
+    assert found_in(GPL.format("program", ":", "Affero ", ",", 3)) == [(0, "AGPL-3.0")]
+    assert found_in(GPL.format("library", ";", "Lesser ", ";", "2.1")) == [(0, "LGPL-2.1")]
+    assert found_in(GPL.format("program", ":", "Lesser ", ",", 3)) == [(0, "LGPL-3.0")]
