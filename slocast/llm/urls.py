@@ -8,12 +8,15 @@ fits an address itself always decides for it.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slocast.functions.joins import broadcast_if_small
 from slocast.llm.batches import quoted
 from slocast.llm.components import connected_components
+from slocast.session import ship_package
 from slocast.sources.sinks import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -29,16 +32,29 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def absolute_address(page: str | None, base: str | None, target: str) -> str | None:
+    """Where a link of a page leads, by the page's own address and that of its base element, if it has one."""
+    try:
+        return urljoin(urljoin(page or "", base or ""), target)
+    except ValueError:
+        return None
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``source, target`` of canonical links and of redirects in the pages' own HTML."""
-    tags = F.regexp_extract_all(F.col(quoted(html_col)), F.lit(r"(?is)(<(?:link|meta)\s[^>]*>)"), 1)
-    tag = F.col("tag")
-    target = F.when(tag.rlike(r"(?i)rel\s*=\s*[\"']?canonical"),
-                    F.regexp_extract(tag, r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)", 1)) \
+    """``source, target`` of canonical links and of redirects in the pages' own HTML, as whole addresses."""
+    ship_package(pages.sparkSession)
+    tags = F.regexp_extract_all(F.col(quoted(html_col)), F.lit(r"(?is)(<(?:link|meta|base)\s[^>]*>)"), 1)
+    tag, href = F.col("tag"), r"(?i)\shref\s*=\s*[\"']?\s*([^\"'\s>]+)"
+    base = F.get(F.filter("tags", lambda x: x.rlike("(?i)^<base") & x.rlike(href)), F.lit(0))
+    target = F.when(tag.rlike(r"(?is)^<link.*rel\s*=\s*[\"']?canonical"), F.regexp_extract(tag, href, 1)) \
         .when(tag.rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh"),
-              F.regexp_extract(tag, r"(?i)url\s*=\s*([^\"'\s>]+)", 1))
-    return pages.select(F.col(quoted(url_col)).alias("source"), F.explode(tags).alias("tag")) \
-        .select("source", target.alias("target")).where("target like '%://%'")
+              F.regexp_extract(tag, r"(?i)url\s*=\s*[\"']?\s*([^\"'\s>]+)", 1))
+    links = pages.select(F.col(quoted(url_col)).alias("source"), tags.alias("tags")) \
+        .select("source", F.regexp_extract(base, href, 1).alias("base"), F.explode("tags").alias("tag")) \
+        .select("source", "base", target.alias("target")).where("target <> ''")
+    resolve = F.udf(absolute_address, "string", useArrow=True)
+    return links.select("source", resolve("source", "base", "target").alias("target")) \
+        .where("target like '%://%'")
 
 
 def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

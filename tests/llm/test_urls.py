@@ -35,6 +35,20 @@ def test_links_in_pages(spark):
     assert sorted(map(tuple, urls.page_links(pages).collect())) == [("u", "http://a.com/1"), ("u", "http://b.com/2")]
 
 
+def test_relative_and_quoted_links_in_pages(spark):
+    refresh = """<meta http-equiv="refresh" content="0; url='{}'">"""
+    rows = [("http://a.com/x/1?q", '<link rel="canonical" href="/en/page">', "http://a.com/en/page"),
+            ("https://a.com/x/2", "<link href=//b.com/page rel=canonical>", "https://b.com/page"),
+            ("http://a.com/x/3", refresh.format("https://c.com/3"), "https://c.com/3"),
+            ("http://a.com/x/4", refresh.format("../4"), "http://a.com/4"),
+            ("http://a.com/x/5", '<base href="/y/"><link\nrel="canonical" href="5">', "http://a.com/y/5"),
+            ("http://a.com/x/6", '<link rel="canonical" href="/go?to=http://d.com/">', "http://a.com/go?to=http://d.com/"),
+            ("http://a.com/x/7", '<link rel="canonical" href="http://[bad/">', None),
+            (None, '<link rel="canonical" href="/8">', None), ("http://a.com/x/9", '<meta http-equiv="refresh" content="9">', None)]
+    pages = spark.createDataFrame([r[:2] for r in rows], "url string, html string")
+    assert sorted(map(tuple, urls.page_links(pages).collect())) == sorted((u, t) for u, _, t in rows if t)
+
+
 def test_no_pages_and_no_rules(spark):
     pages = spark.createDataFrame([(1, "http://a.com/")], "page_id bigint, url string")
     links = spark.createDataFrame([], "source string, target string")
