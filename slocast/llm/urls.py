@@ -49,8 +49,10 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     target = F.when(tag.rlike(r"(?is)^<link.*rel\s*=\s*[\"']?canonical"), F.regexp_extract(tag, href, 1)) \
         .when(tag.rlike(r"(?i)http-equiv\s*=\s*[\"']?refresh"),
               F.regexp_extract(tag, r"(?i)url\s*=\s*[\"']?\s*([^\"'\s>]+)", 1))
+    # Other tags are left out first, so that a page's base is looked for once and among few.
+    tags = F.filter(tags, lambda x: x.rlike("(?i)canonical|refresh|^<base"))
     links = pages.select(F.col(quoted(url_col)).alias("source"), tags.alias("tags")) \
-        .select("source", F.regexp_extract(base, href, 1).alias("base"), F.explode("tags").alias("tag")) \
+        .withColumn("base", F.regexp_extract(base, href, 1)).select("source", "base", F.explode("tags").alias("tag")) \
         .select("source", "base", target.alias("target")).where("target <> ''")
     resolve = F.udf(absolute_address, "string", useArrow=True)
     return links.select("source", resolve("source", "base", "target").alias("target")) \
