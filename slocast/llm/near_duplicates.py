@@ -366,6 +366,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     kept = near_duplicate_classes(docs, id_col, text_col, **options).where("kept").select("row_hash")
     hashed = docs.withColumn("_row", F.xxhash64(F.col(quoted(id_col)).cast("bigint"), quoted(text_col)))
-    turn = F.row_number().over(Window.partitionBy("_row").orderBy(F.lit(1)))
+    # Rows without words are copies of nothing, even where they are equal.
+    words = F.coalesce(F.col(quoted(text_col)), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    hashed = hashed.withColumn("_alone", F.when(~words, F.monotonically_increasing_id()))
+    turn = F.row_number().over(Window.partitionBy("_row", "_alone").orderBy(F.lit(1)))
     return hashed.join(kept.withColumnRenamed("row_hash", "_row").distinct(), "_row", "left_semi") \
         .withColumn("_turn", turn).where("_turn = 1").select(*[quoted(c) for c in docs.columns])

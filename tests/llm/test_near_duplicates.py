@@ -68,6 +68,12 @@ def test_odd_rows(spark):
     assert nd.near_duplicate_classes(docs.limit(0)).collect() == []
 
 
+def test_equal_rows_without_words_all_stay(spark):
+    rows = [(1, None), (1, None), (None, " "), (None, " "), (2, "a"), (2, "a")]
+    left = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, rows[:5]))
+
+
 def test_leaders_of_each_set():
     rng = np.random.default_rng(5)
     pool = np.arange(60, dtype=np.uint32)
