@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast.llm import (
-    decontaminate, licenses, mixing, near_duplicates, passages, quality_model, quality_rules, sharding,
+    decontaminate, licenses, manifest, mixing, near_duplicates, passages, quality_model, quality_rules, sharding,
 )
 from slocast.sources.tables import table_path
 
@@ -81,3 +83,20 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its line and how it differs from the usual wording."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried on altered texts for a third of them."""
+    docs = _table(spark, tables_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    first = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.row_digest(*first, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf.alias("digest"),
+                         F.when(altered, manifest.row_digest(*first, lower)).alias("altered"))
+    proven = manifest.prove_rows(manifest.build_manifest(leaves, "digest", "lang", "doc_id"))
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.proven_root(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
