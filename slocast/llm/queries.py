@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast.llm import (
-    decontaminate, licenses, manifest, mixing, near_duplicates, passages, quality_model, quality_rules, sharding,
+    decontaminate, licenses, manifest, mixing, near_duplicates, passages, quality_model, quality_rules, search,
+    sharding,
 )
 from slocast.sources.tables import table_path
 
@@ -100,3 +101,8 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         manifest.proven_root(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
