@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast.llm import (
-    decontaminate, licenses, manifest, mixing, near_duplicates, passages, quality_model, quality_rules, search,
-    sharding,
+    decontaminate, languages, licenses, manifest, mixing, near_duplicates, passages, quality_model, quality_rules,
+    search, sharding,
 )
 from slocast.sources.tables import table_path
 
@@ -106,3 +106,13 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that fit each benchmark item best."""
     return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those that name one."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.fit(docs.where(~held_out))
+    found = languages.identify(docs.select("doc_id", "text"), model, keep_text=False)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.value").alias("lang_pred"),
+                        F.col("language.score").alias("score"))
