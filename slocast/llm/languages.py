@@ -31,7 +31,7 @@ STRETCH = 64
 PART = 16
 FEATURE_BITS = 17
 LEXICON_TIMES = 3      # words seen this often in the sample are features of their own
-ROUNDS = 60
+ROUNDS = 40
 UNKNOWN = "und"
 
 
@@ -81,31 +81,34 @@ def evidence(model: LanguageModel, words: Words) -> np.ndarray:
 
 
 def chances(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over stretches of scores ``(stretch, word, label)``.
+    """Forward-backward over stretches of scores ``(word, stretch, label)``.
 
     Returns each word's chances of the labels, how often labels are expected to follow each
     other, and the logarithm of each stretch's sum over all ways to label it.
     """
-    n, steps, labels = scores.shape
-    inside = np.arange(steps) < lengths[:, None]
+    steps, n, labels = scores.shape
+    inside = np.arange(steps)[:, None] < lengths
     top = scores.max(axis=2, keepdims=True)
-    emit = np.where(inside[:, :, None], np.exp(scores - top), 1.0)
-    change = np.exp(transitions)
-    forward, scale = np.empty_like(emit), np.ones((n, steps))
+    emit = np.exp(scores - top)
+    emit[~inside] = 1.0
+    change, ones = np.exp(transitions), np.ones(labels)
+    forward, scale = np.empty_like(emit), np.empty((steps, n))
     for t in range(steps):
-        now = emit[:, t] * (forward[:, t - 1] @ change if t else 1.0)
-        scale[:, t] = now.sum(axis=1)
-        forward[:, t] = now / scale[:, t, None]
+        now = emit[t] * (forward[t - 1] @ change) if t else emit[t]
+        scale[t] = now @ ones
+        forward[t] = now / scale[t, :, None]
     backward, pairs = np.ones((n, labels)), np.zeros((labels, labels))
     posterior = np.empty_like(emit)
     for t in reversed(range(steps)):
-        posterior[:, t] = forward[:, t] * backward
+        posterior[t] = forward[t] * backward
         if t:
-            ahead = np.where(inside[:, t, None], emit[:, t] * backward / scale[:, t, None], 0.0)
-            pairs += forward[:, t - 1].T @ ahead * change
-            backward = np.where(inside[:, t, None], ahead @ change.T, 1.0)
-    posterior /= posterior.sum(axis=2, keepdims=True)
-    total = np.where(inside, np.log(scale) + top[:, :, 0], 0.0).sum(axis=1)
+            ahead = emit[t] * backward / scale[t, :, None]
+            ahead[~inside[t]] = 0.0
+            pairs += forward[t - 1].T @ ahead * change
+            backward = ahead @ change.T
+            backward[~inside[t]] = 1.0
+    posterior /= (posterior @ ones)[:, :, None]
+    total = np.where(inside, np.log(scale) + top[:, :, 0], 0.0).sum(axis=0)
     return posterior, pairs, total
 
 
@@ -118,9 +121,9 @@ def stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _places(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Word numbers by stretch and position; places after a stretch's end repeat its first word."""
-    step = np.arange(lengths.max(initial=1))
-    return first[:, None] + np.where(step < lengths[:, None], step, 0)
+    """Word numbers by position and stretch; places after a stretch's end repeat its first word."""
+    step = np.arange(lengths.max(initial=1))[:, None]
+    return first + np.where(step < lengths, step, 0)
 
 
 def label_words(model: LanguageModel, words: Words) -> np.ndarray:
@@ -128,7 +131,7 @@ def label_words(model: LanguageModel, words: Words) -> np.ndarray:
     first, lengths = stretches(words.bounds)
     places = _places(first, lengths)
     found = chances(evidence(model, words)[places], model.transitions, lengths)[0]
-    return found[np.arange(places.shape[1]) < lengths[:, None]]
+    return found.transpose(1, 0, 2)[np.arange(len(places)) < lengths[:, None]]
 
 
 def fit_words(languages: list[str], texts: list[str], labels: np.ndarray) -> LanguageModel:
@@ -157,7 +160,7 @@ def fit_words(languages: list[str], texts: list[str], labels: np.ndarray) -> Lan
         for features, owner, n, again, places, lengths, inside, truth, told in parts:
             alone = np.stack([np.bincount(owner, w[features], n) for w in model.weights.T], 1)
             found, pairs, _ = chances(alone[again][places], model.transitions, lengths)
-            rest = truth - found[inside]
+            rest = truth - found.transpose(1, 0, 2)[inside]
             for j in range(k):
                 slopes[0][:, j] += np.bincount(features, np.bincount(again, rest[:, j], n)[owner], size)
             slopes[1] += told - pairs

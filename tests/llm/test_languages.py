@@ -17,18 +17,18 @@ def say(rng, lang, n):
 
 def test_forward_backward():
     rng = np.random.default_rng(1)
-    scores, change, lengths = rng.normal(0, 3, (5, 4, 3)), rng.normal(0, 2, (3, 3)), np.array([4, 1, 3, 2, 4])
+    scores, change, lengths = rng.normal(0, 3, (4, 5, 3)), rng.normal(0, 2, (3, 3)), np.array([4, 1, 3, 2, 4])
     found, pairs, total = languages.chances(scores, change, lengths)
     together = np.zeros((3, 3))
     for i, n in enumerate(lengths):
         mass, words, follows = 0.0, np.zeros((n, 3)), np.zeros((3, 3))
         for way in itertools.product(range(3), repeat=int(n)):
-            p = np.exp(sum(scores[i, t, y] for t, y in enumerate(way)) + sum(change[a, b] for a, b in zip(way, way[1:])))
+            p = np.exp(sum(scores[t, i, y] for t, y in enumerate(way)) + sum(change[a, b] for a, b in zip(way, way[1:])))
             mass += p
             words[range(n), way] += p
             for a, b in zip(way, way[1:]):
                 follows[a, b] += p
-        assert np.allclose(found[i, :n], words / mass) and np.isclose(total[i], np.log(mass))
+        assert np.allclose(found[:n, i], words / mass) and np.isclose(total[i], np.log(mass))
         together += follows / mass
     assert np.allclose(pairs, together)
 
