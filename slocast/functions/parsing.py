@@ -46,3 +46,10 @@ def strict_decimal(c: Column) -> Column:
 def epoch_to_timestamp(epoch_seconds: Column) -> Column:
     """Epoch seconds to TIMESTAMP; NULL when out of the timestamp range."""
     return F.timestamp_micros(F.try_multiply(epoch_seconds, F.lit(1_000_000)))
+
+
+def whole_number(c: Column) -> Column:
+    """A double as decimal text with its fraction cut off; beyond 38 digits, the greatest number that has 38."""
+    most = "9" * 38
+    return F.when(F.abs(c) < 2.0**63, c.try_cast("bigint").cast("string")) \
+        .otherwise(F.coalesce(c.try_cast("decimal(38,0)").cast("string"), F.when(c > 0, most).when(c < 0, "-" + most)))

@@ -24,6 +24,7 @@ from slocast import SLO_MS
 from slocast.functions.parsing import epoch_to_timestamp, strict_long, strict_number, trim_space
 from slocast.operators.rollup import flag_slo
 from slocast.operators.sequence import number_rows, time_block
+from slocast.sources.sinks import stored
 
 RECORD_FIELDS = ["timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean"]
 # Every field is read as text so that quoted and bare numbers, nulls and the
@@ -40,8 +41,10 @@ def classify_lines(archive: DataFrame) -> DataFrame:
     """Add ``kind`` ('record', 'missing_metric', 'reject') and typed fields to each line."""
     # Read as the first of two list elements, so that text after the object, or a second object, shows.
     parsed = F.from_json(F.concat(F.lit("["), "line", F.lit(",{}]")), LINE_SCHEMA, {"allowSingleQuotes": "false"})
-    only = F.when((F.size(parsed) == 2) & F.startswith(trim_space(F.col("line")), F.lit("{")), parsed[0])
-    df = archive.select("line_id", "series_id", "line", only.alias("o"))
+    is_one = F.startswith(trim_space(F.col("line")), F.lit("{"))
+    only = F.transform(F.array(parsed), lambda x: F.when((F.size(x) == 2) & is_one, x[0]))
+    # A generated column is computed once, where a projected one is copied into every use of its fields.
+    df = archive.select("line_id", "series_id", "line", F.explode(only).alias("o"))
     is_object = F.col("o").isNotNull()
     epoch = strict_long(F.col("o.timestamp"))
     violations = strict_long(F.col("o.violations"))
@@ -81,7 +84,8 @@ def replay_archive(archive: DataFrame, slo_ms: int = SLO_MS) -> DataFrame:
 
 def replay_lines(classified: DataFrame, slo_ms: int = SLO_MS) -> DataFrame:
     """Numbered records among classified archive lines."""
-    recs = latest_records(classified)
+    # Written once, as numbering reads them twice.
+    recs = stored(latest_records(classified), "latest-records")
     return flag_slo(number_records(recs), slo_ms).select(*RECORD_COLUMNS)
 
 

@@ -162,36 +162,41 @@ def lead_time_distribution(labels: DataFrame, horizon: int = HORIZON) -> DataFra
     )
 
 
-def running_report(labels: DataFrame, records: DataFrame, every: int = 60,
-                   horizon: int = HORIZON) -> DataFrame:
+def _label_counts() -> dict[str, Column]:
+    counts = {x.lower(): (F.col("label") == x).cast("long") for x in ("TP", "FP", "TN", "FN")}
+    return counts | {"lead": F.when(F.col("label") == "TP", F.col("lead_score")).otherwise(0).cast("long")}
+
+
+def label_totals(labels: DataFrame) -> DataFrame:
+    """``series_id, tp, fp, tn, fn, lead``: labels of each kind per host, and the sum of lead scores."""
+    return labels.groupBy("series_id").agg(*[F.sum(c).alias(k) for k, c in _label_counts().items()])
+
+
+def running_report(labels: DataFrame, records: DataFrame, every: int = 60, horizon: int = HORIZON,
+                   before: DataFrame | None = None) -> DataFrame:
     """Cumulative report at every ``every``-th record, counting records labelled by then.
 
     At record ``s`` the labelled records are those with ``seq <= s - horizon``.
     Each labelled record is assigned to the first report that includes it, and
-    reports are cumulative sums over those assignments.
+    reports are cumulative sums over those assignments.  ``before`` has the totals
+    (see ``label_totals``) of labels from before ``labels`` and ``records`` begin.
     """
     first_report = (F.ceil((F.col("seq") + horizon) / every) * every).cast("bigint")
-    hist = labels.select(
-        "series_id", first_report.alias("seq"),
-        (F.col("label") == "TP").cast("long").alias("tp"),
-        (F.col("label") == "FP").cast("long").alias("fp"),
-        (F.col("label") == "TN").cast("long").alias("tn"),
-        (F.col("label") == "FN").cast("long").alias("fn"),
-        F.when(F.col("label") == "TP", F.col("lead_score")).otherwise(0).cast("long").alias("lead"),
-    )
-    points = (records.groupBy("series_id").agg(F.max("seq").alias("_max"))
-              .where(F.col("_max") >= every)
-              .select("series_id", F.explode(F.sequence(F.lit(every).cast("bigint"),
-                                                        F.col("_max"), F.lit(every).cast("bigint"))).alias("seq"))
-              .select("series_id", "seq", *[F.lit(0).cast("long").alias(c)
-                                             for c in ["tp", "fp", "tn", "fn", "lead"]]))
-    stats = ["tp", "fp", "tn", "fn", "lead"]
+    counts = _label_counts()
+    hist = labels.select("series_id", first_report.alias("seq"), *[c.alias(k) for k, c in counts.items()])
+    step = F.lit(every).cast("bigint")
+    ends = records.groupBy("series_id").agg((F.ceil(F.min("seq") / every) * every).cast("bigint").alias("_min"),
+                                            F.max("seq").alias("_max"))
+    points = (ends.where(F.col("_max") >= F.col("_min"))
+              .select("series_id", F.explode(F.sequence(F.col("_min"), F.col("_max"), step)).alias("seq"))
+              .select("series_id", "seq", *[F.lit(0).cast("long").alias(c) for c in counts]))
     # Labels whose first report lies past the series' end fall out in the join below.
-    per_point = hist.unionByName(points).groupBy("series_id", "seq").agg(
-        *[F.sum(c).alias(c) for c in stats])
+    given = hist.unionByName(points)
+    if before is not None:
+        given = given.unionByName(before.withColumn("seq", F.lit(0).cast("bigint")))
+    per_point = given.groupBy("series_id", "seq").agg(*[F.sum(c).alias(c) for c in counts])
     block = F.floor(F.col("seq") / (every * 10_000))
-    cum = running_sum(per_point, "series_id", ["seq"], block,
-                      {f"c_{c}": F.col(c) for c in stats})
+    cum = running_sum(per_point, "series_id", ["seq"], block, {f"c_{c}": F.col(c) for c in counts})
     valid = points.select("series_id", "seq")
     cum = cum.join(valid, ["series_id", "seq"])
     return cum.select("series_id", "seq",

@@ -22,8 +22,8 @@ CONTEXT = ["series_id", "before", "level"]
 
 
 def cpu_level(cpu: Column) -> Column:
-    """The nearest multiple of ``LEVEL_PERCENT``."""
-    return (F.round(cpu / LEVEL_PERCENT) * LEVEL_PERCENT).cast("int")
+    """The nearest multiple of ``LEVEL_PERCENT`` from 0 to 100."""
+    return (F.round(F.least(F.greatest(cpu, F.lit(0.0)), F.lit(100.0)) / LEVEL_PERCENT) * LEVEL_PERCENT).cast("int")
 
 
 def learn_transitions(records: DataFrame, steps: int = STEPS, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -38,6 +38,22 @@ def learn_transitions(records: DataFrame, steps: int = STEPS, chunk_rows: int =
         .groupBy("date", *CONTEXT, "step", "next").agg(F.count("*").alias("n"))
 
 
+def transitions_into(records: DataFrame, fresh: Column, steps: int = STEPS,
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``date, series_id, before, level, step, next`` for each pair that ends at a ``fresh`` record, with its ``seq``.
+
+    Over all records these are the pairs that ``learn_transitions`` counts, but each is there as soon as
+    its last record is.  ``records`` needs the ``steps + 1`` records before the fresh ones.
+    """
+    levels = records.select("series_id", "seq", utc_date(F.col("ts")).alias("date"), cpu_level(F.col("cpu")).alias("next"),
+                            fresh.alias("fresh"))
+    h, w = with_halo(levels, behind=steps + 1, chunk_rows=chunk_rows), chunk_window()
+    earlier = F.array(*[F.struct(F.lag("date", k).over(w).alias("date"), F.lag("next", k + 1).over(w).alias("before"),
+                                 F.lag("next", k).over(w).alias("level"), F.lit(k).alias("step")) for k in range(1, steps + 1)])
+    pairs = home_rows(h.withColumn("earlier", earlier)).where("fresh").select("series_id", "seq", "next", F.inline("earlier"))
+    return pairs.where("before is not null").select("date", *CONTEXT, "step", "next", "seq")
+
+
 def shares(counts: DataFrame) -> DataFrame:
     """``next, share`` of each context and step over all days learnt."""
     total = Window.partitionBy(*CONTEXT, "step")   # as many rows as there are levels
@@ -54,6 +70,7 @@ def score_levels(records: DataFrame, model: DataFrame, steps: int = STEPS) -> Da
     a context have no forecast.  ``known`` marks hosts that were learnt.
     """
     hosts = model.select("series_id").distinct().withColumn("known", F.lit(True))
+    model = model.where("step is not null")     # rows without a step only name a host
     first = model.where("step = 1").select("series_id", F.col("before").alias("earlier"), F.col("level").alias("before"),
                                            F.col("next").alias("level"), "share")
     # The most frequent level; ties go to the lowest.

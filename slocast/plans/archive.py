@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast import DEFAULT_THRESHOLD, HORIZON
+from slocast.functions.parsing import whole_number
 from slocast.operators import archive as A
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
@@ -25,8 +26,9 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rollup_archive")
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.replay_archive(_archive(spark, tables_dir))
+def records(spark: SparkSession, tables_dir: str, table: str = "rollup_archive") -> DataFrame:
+    """Numbered records of an archive, written once for all that a job does with them."""
+    return stored(A.replay_archive(read_table(spark, tables_dir, table)), "records")
 
 
 def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +169,7 @@ def violation_onset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def republish_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the archived records as host sample messages to a topic dump; returns what was published."""
-    value = F.concat_ws(",", F.unix_seconds("ts"), F.col("cpu").cast("bigint"), F.col("mem").cast("bigint"))
+    value = F.concat_ws(",", F.unix_seconds("ts"), whole_number(F.col("cpu")), whole_number(F.col("mem")))
     messages = stored(records(spark, tables_dir).select(
         "series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), value.alias("value")), "sample-messages")
     write_topic_dump(messages, scratch_path(spark, "stats"), "stats")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast import DEFAULT_THRESHOLD
-from slocast.operators import archive as A
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
 from slocast.operators import transitions as TR
+from slocast.plans.archive import records as archive_records
 from slocast.session import scratch_path
 from slocast.sources.sinks import stored
-from slocast.sources.tables import read_table, table_path
+from slocast.sources.tables import table_path
 from slocast.sources.topics import read_topic_dump
 from slocast.streaming import rollup_service, scorer
 
@@ -26,17 +26,21 @@ def learn_into(records: DataFrame, path: str) -> DataFrame:
 
 def learn_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each cpu level follows each context, per host and day of the training archive."""
-    records = stored(A.replay_archive(read_table(spark, tables_dir, "training_archive")), "training-records")
+    records = archive_records(spark, tables_dir, "training_archive")
     return learn_into(records, scratch_path(spark, "load-model"))
 
 
 def _model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored(TR.shares(learn_load(spark, tables_dir)), "load-shares")
+    records = archive_records(spark, tables_dir, "training_archive")
+    counts = learn_into(records, scratch_path(spark, "load-model"))
+    # Hosts with too few records for a context were learnt as well.
+    hosts = records.select("series_id").distinct()
+    return stored(TR.shares(counts).unionByName(hosts, allowMissingColumns=True), "load-shares")
 
 
 def scored_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records of the rollup archive with scores and forecasts."""
-    records = stored(A.replay_archive(read_table(spark, tables_dir, "rollup_archive")), "records")
+    records = archive_records(spark, tables_dir)
     return TR.score_records(records, _model(spark, tables_dir))
 
 

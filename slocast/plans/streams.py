@@ -29,7 +29,7 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     cols = [c.split(" ")[0] for c in schema.split(", ")]
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path).select(*cols)
 
 
 def run_rollup_service(spark: SparkSession, tables_dir: str, out_dir: str,

@@ -1,80 +1,34 @@
 """Streaming alert feed: one event per alarm and per violating record, as records arrive.
 
-State per series is three numbers (last accepted ts, last seq, last cpu), so
-an alarm is decided the moment its record arrives: the stand-in score needs
-only the previous record.
+The stand-in score needs only the record before, so an alarm is decided the moment its record arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slocast import DEFAULT_THRESHOLD, SLO_MS
+from slocast.operators import evaluate as E
 from slocast.operators.messages import MESSAGE_ID, classify_response_messages
-from slocast.session import ship_package
-from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
+from slocast.streaming.archive_stream import read_archive_stream
+from slocast.streaming.tails import go_on, write_batch
 
-EVENT_SCHEMA = "series_id string, seq long, kind string, ts_us long, model string"
-STATE_SCHEMA = "last_ts long, last_seq long, last_cpu double"
 VIOLATION_SCHEMA = "series_id string, ts timestamp, response_ms long, partition int, offset long"
-NO_TS = -(2 ** 62)
-
-
-def _alert_events_fn(threshold: float, model: str):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (series_id,) = key
-        last_ts, last_seq, last_cpu = state.get if state.exists else (NO_TS, 0, float("nan"))
-        pdf = pd.concat([p.drop(columns="series_id") for p in pdfs], ignore_index=True)
-        rec, new_last = accept_in_order(pdf, last_ts)
-        n = len(rec)
-        if n:
-            seq = last_seq + np.arange(1, n + 1, dtype="int64")
-            cpu = rec["cpu"].to_numpy(dtype="float64")
-            prev = np.concatenate([[last_cpu], cpu[:-1]])
-            score = np.where(seq > 1, np.abs(cpu - prev) / 100.0, 0.0)
-            alarm = (seq > 1) & (score > threshold)
-            viol = rec["violation"].to_numpy(dtype=bool)
-            ts = rec["ts_us"].to_numpy(dtype="int64")
-            out = pd.concat([
-                pd.DataFrame({"seq": seq[alarm], "kind": "alarm", "ts_us": ts[alarm]}),
-                pd.DataFrame({"seq": seq[viol], "kind": "violation", "ts_us": ts[viol]}),
-            ], ignore_index=True)
-            out.insert(0, "series_id", series_id)
-            out["model"] = model
-            state.update((new_last, int(seq[-1]), float(cpu[-1])))
-            yield out[["series_id", "seq", "kind", "ts_us", "model"]]
-        else:
-            state.update((new_last, last_seq, last_cpu))
-    return fn
-
-
-def stream_alert_events(records: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                        model: str = "stand_in") -> DataFrame:
-    """Streaming alarm and violation events from candidate records (see ``archive_stream``)."""
-    ship_package(records.sparkSession)
-    ev = records.groupBy("series_id").applyInPandasWithState(
-        _alert_events_fn(threshold, model), EVENT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return ev.select("series_id", "seq", "kind", F.timestamp_micros("ts_us").alias("ts"), "model")
 
 
-def _sink(out_dir: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
+def deliver_next(out_dir: str, threshold: float = DEFAULT_THRESHOLD):
+    """What writes the alarm and violation events of each micro-batch of archive lines below ``out_dir/events``."""
+    def run(lines: DataFrame, batch_id: int) -> None:
+        scored = E.stand_in_score(go_on(lines, batch_id, out_dir, keep=1))
+        write_batch(E.alert_events(E.raise_alarms(scored, threshold).where("seq > done")), f"{out_dir}/events", batch_id)
     return run
 
 
 def start_alert_feed(spark: SparkSession, archive_path: str, out_dir: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None):
     lines = read_archive_stream(spark, archive_path, max_files_per_trigger)
-    ev = stream_alert_events(candidate_records(lines))
-    w = ev.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(out_dir))
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver_next(out_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return w.start()
 

@@ -1,17 +1,9 @@
-"""Archive lines as a stream of candidate records for the stateful jobs.
-
-Line classification is the same as the batch replay; ordering, numbering and
-the "ignore a record not later than the last accepted one" rule need history
-and so live in the per-series state of the stateful operators.
-"""
+"""Archive lines as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from slocast import SLO_MS
-from slocast.operators.archive import classify_lines
 from slocast.sources.tables import ARCHIVE_SCHEMA
 from slocast.sources.topics import read_files_stream
 
@@ -23,24 +15,3 @@ def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     earlier micro-batch, so a limit on files is only for archives whose files follow each other.
     """
     return read_files_stream(spark, path, ARCHIVE_SCHEMA, max_files_per_trigger)
-
-
-def candidate_records(lines: DataFrame, slo_ms: int = SLO_MS) -> DataFrame:
-    """``series_id, line_id, ts_us, cpu, violation`` for every record line."""
-    c = classify_lines(lines).where(F.col("kind") == "record")
-    return c.select("series_id", "line_id", F.unix_micros("ts").alias("ts_us"), "cpu",
-                    ((F.col("violations") > 0) | (F.col("mean") >= slo_ms)).alias("violation"))
-
-
-def accept_in_order(pdf, last_ts: int):
-    """Sort a group's rows by line_id and keep those later than every earlier accepted ts."""
-    import numpy as np
-
-    pdf = pdf.sort_values("line_id", kind="stable")
-    ts = pdf["ts_us"].to_numpy(dtype="int64")
-    if len(ts) == 0:
-        return pdf, last_ts
-    before = np.maximum.accumulate(np.concatenate([[last_ts], ts[:-1]]))
-    keep = ts > before
-    new_last = int(max(last_ts, ts.max()))
-    return pdf[keep], new_last

@@ -1,155 +1,47 @@
 """Streaming labeller: hold each prediction until its outcome is known, then label it once.
 
-A record's final label depends on the next ``H`` records only (its own next
-violation within ``H`` records, and forgiveness by alarms before ``s + H``
-whose violation also falls before ``s + H``), and a record is mature once
-record ``s + H`` exists.  So the keyed state per series is bounded: the
-unlabelled tail of at most ``H`` records plus the running confusion totals.
-Each label is emitted exactly once, ``H`` records after its own, and a
-running report row is emitted at every ``every``-th record.
+A record's label depends on the next ``horizon`` records only, so a micro-batch needs the last
+``horizon`` records of each host from before it, and one more for the first score.  Labels and
+reports come from the batch operators; the running report starts from totals that the micro-batch
+before left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slocast import DEFAULT_THRESHOLD, HORIZON
-from slocast.session import ship_package
-from slocast.streaming.archive_stream import accept_in_order, candidate_records, read_archive_stream
-
-OUTPUT_SCHEMA = ("kind string, series_id string, seq long, alarm boolean, violation boolean, label string, "
-                 "lead_score int, lead_records int, tp long, fp long, tn long, fn long, "
-                 "avg_lead_score double, accuracy double")
-STATE_SCHEMA = ("last_ts long, last_seq long, last_cpu double, next_label long, b_score array<double>, "
-                "b_viol array<boolean>, tp long, fp long, tn long, fn long, lead_sum long")
-NO_TS = -(2 ** 62)
-# Records labelled at a time: each takes a few hundred bytes while its horizon is looked at.
-SLICE = 100_000
-LABEL_COLUMNS = ["series_id", "seq", "alarm", "violation", "label", "lead_score", "lead_records"]
-REPORT_COLUMNS = ["series_id", "seq", "tp", "fp", "tn", "fn", "avg_lead_score", "accuracy"]
-
-
-def label_window(score: np.ndarray, viol: np.ndarray, first_seq: int, m: int,
-                 threshold: float, horizon: int):
-    """Labels for the first ``m`` records of a buffer holding at least ``m + horizon`` records."""
-    seq = first_seq + np.arange(len(score), dtype="int64")
-    alarm = (seq > 1) & (score > threshold)
-    vw = sliding_window_view(viol, horizon + 1)[:m]
-    has_nv = vw.any(axis=1)
-    nv_off = np.argmax(vw, axis=1)
-    aw = sliding_window_view(alarm, horizon)[:m, 1:]
-    later = sliding_window_view(viol, horizon)[:m, 1:]
-    viol_from_here = np.flip(np.logical_or.accumulate(np.flip(later, axis=1), axis=1), axis=1)
-    forgiven = (aw & viol_from_here).any(axis=1)
-    a = alarm[:m]
-    label = np.where(a & has_nv, "TP", np.where(a, "FP", np.where(has_nv & ~forgiven, "FN", "TN")))
-    tp = a & has_nv
-    lead_records = np.where(tp, nv_off, -1)
-    return seq[:m], a, viol[:m], label, lead_records
-
-
-def _labeller_fn(threshold: float, horizon: int, every: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (series_id,) = key
-        if state.exists:
-            (last_ts, last_seq, last_cpu, next_label, b_score, b_viol, tp, fp, tn, fn_, lead_sum) = state.get
-        else:
-            last_ts, last_seq, last_cpu, next_label = NO_TS, 0, float("nan"), 1
-            b_score, b_viol, tp, fp, tn, fn_, lead_sum = [], [], 0, 0, 0, 0, 0
-        accepted, new_last_ts = accept_in_order(
-            pd.concat([p.drop(columns="series_id") for p in pdfs], ignore_index=True), last_ts)
-        for start in range(0, len(accepted), SLICE):
-            rec = accepted.iloc[start:start + SLICE]
-            n = len(rec)
-            cpu = rec["cpu"].to_numpy(dtype="float64")
-            seq_new = last_seq + np.arange(1, n + 1, dtype="int64")
-            prev = np.concatenate([[last_cpu], cpu[:-1]])
-            score_new = np.where(seq_new > 1, np.abs(cpu - prev) / 100.0, 0.0)
-            score = np.concatenate([np.asarray(b_score, dtype="float64"), score_new])
-            viol = np.concatenate([np.asarray(b_viol, dtype=bool), rec["violation"].to_numpy(dtype=bool)])
-            latest = last_seq + n
-            m = max(0, latest - horizon - next_label + 1)
-            out = []
-            if m:
-                seq, alarm, v, label, lead_rec = label_window(score, viol, next_label, m, threshold, horizon)
-                is_tp = lead_rec >= 0
-                lead_score = np.where(is_tp, horizon - lead_rec, 0)
-                out.append(pd.DataFrame({
-                    "kind": "label", "series_id": series_id, "seq": seq, "alarm": alarm, "violation": v,
-                    "label": label,
-                    "lead_score": pd.Series(lead_score, dtype="Int32").where(is_tp),
-                    "lead_records": pd.Series(lead_rec, dtype="Int32").where(is_tp),
-                }))
-                c_tp = tp + np.cumsum(label == "TP")
-                c_fp = fp + np.cumsum(label == "FP")
-                c_tn = tn + np.cumsum(label == "TN")
-                c_fn = fn_ + np.cumsum(label == "FN")
-                c_lead = lead_sum + np.cumsum(lead_score)
-            points = np.arange((last_seq // every + 1) * every, latest + 1, every, dtype="int64")
-            if len(points):
-                idx = points - horizon - next_label
-                rows = []
-                for p, i in zip(points, idx):
-                    if m and i >= 0:
-                        t = (int(c_tp[i]), int(c_fp[i]), int(c_tn[i]), int(c_fn[i]), int(c_lead[i]))
-                    else:
-                        t = (tp, fp, tn, fn_, lead_sum)
-                    total = sum(t[:4])
-                    rows.append({"kind": "report", "series_id": series_id, "seq": int(p),
-                                 "tp": t[0], "fp": t[1], "tn": t[2], "fn": t[3],
-                                 "avg_lead_score": t[4] / t[0] if t[0] else None,
-                                 "accuracy": (t[0] + t[2]) / total if total else None})
-                out.append(pd.DataFrame(rows))
-            if m:
-                tp, fp, tn, fn_, lead_sum = int(c_tp[-1]), int(c_fp[-1]), int(c_tn[-1]), int(c_fn[-1]), int(c_lead[-1])
-                next_label += m
-                score, viol = score[m:], viol[m:]
-            last_seq, last_cpu, b_score, b_viol = latest, float(cpu[-1]), score, viol
-            if out:
-                res = pd.concat(out, ignore_index=True)
-                for c in OUTPUT_SCHEMA.split(", "):
-                    name = c.split(" ")[0]
-                    if name not in res:
-                        res[name] = None
-                yield res[[c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]]
-        state.update((new_last_ts, last_seq, last_cpu, next_label, np.asarray(b_score).tolist(),
-                      np.asarray(b_viol).tolist(), tp, fp, tn, fn_, lead_sum))
-    return fn
-
-
-def stream_labels(records: DataFrame, threshold: float = DEFAULT_THRESHOLD, horizon: int = HORIZON,
-                  every: int = 60) -> DataFrame:
-    """Label and report rows (``kind`` = 'label' or 'report') from candidate records."""
-    ship_package(records.sparkSession)
-    return records.groupBy("series_id").applyInPandasWithState(
-        _labeller_fn(threshold, horizon, every), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def _sink(out_dir: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.where(F.col("kind") == "label").select(*LABEL_COLUMNS).write.mode("overwrite") \
-                 .parquet(f"{out_dir}/labels/batch_id={batch_id}")
-            batch.where(F.col("kind") == "report").select(*REPORT_COLUMNS).write.mode("overwrite") \
-                 .parquet(f"{out_dir}/reports/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+from slocast.operators import evaluate as E
+from slocast.sources.sinks import stored
+from slocast.streaming.archive_stream import read_archive_stream
+from slocast.streaming.tails import go_on, read_batch, write_batch
+
+TOTALS_SCHEMA = "series_id string, tp bigint, fp bigint, tn bigint, fn bigint, lead bigint"
+
+
+def label_next(out_dir: str, threshold: float = DEFAULT_THRESHOLD, horizon: int = HORIZON, every: int = 60):
+    """What labels each micro-batch of archive lines, to be called with it and its number.
+
+    Writes below ``out_dir`` the labels of records whose outcome it settles, and a report for every
+    ``every``-th record.
+    """
+    def run(lines: DataFrame, batch_id: int) -> None:
+        rows = go_on(lines, batch_id, out_dir, horizon + 1)
+        settled = E.label_all(E.stand_in_score(rows), threshold, horizon).where(F.col("seq") > F.col("done") - horizon)
+        labels = stored(E.label_records(settled), "labels")
+        write_batch(labels, f"{out_dir}/labels", batch_id)
+        before = read_batch(lines, f"{out_dir}/totals", batch_id - 1, TOTALS_SCHEMA)
+        write_batch(E.running_report(labels, rows.where("seq > done"), every, horizon, before), f"{out_dir}/reports", batch_id)
+        totals = before.unionByName(E.label_totals(labels)).groupBy("series_id") \
+            .agg(*[F.sum(c).alias(c) for c in before.columns[1:]])
+        write_batch(totals, f"{out_dir}/totals", batch_id)
     return run
 
 
 def start_labeller(spark: SparkSession, archive_path: str, out_dir: str, checkpoint: str,
                    available_now: bool = True, max_files_per_trigger: int | None = None):
     lines = read_archive_stream(spark, archive_path, max_files_per_trigger)
-    rows = stream_labels(candidate_records(lines))
-    w = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_sink(out_dir))
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(label_next(out_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return w.start()

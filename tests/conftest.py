@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
 from datetime import datetime, timezone
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from slocast.session import build_session
@@ -100,3 +102,16 @@ def assert_same_rows(df, sql: str, tables_dir: str, columns=None):
         extra = [r for r in got if r not in set(expected)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; "
                              f"missing {missing}; extra {extra}")
+
+
+def split_table(src: str, dst_dir: str, order: str, parts: int, start: int = 0, stop: int | None = None):
+    """Write consecutive slices of a table (by ``order``) as separate files, oldest first."""
+    t = pq.read_table(src).sort_by(order)
+    n = t.num_rows
+    os.makedirs(dst_dir, exist_ok=True)
+    bounds = [n * i // parts for i in range(parts + 1)]
+    stop = parts if stop is None else stop
+    for i in range(start, stop):
+        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{dst_dir}/part-{i:03d}.parquet")
+        mtime = time.time() - 1000 + i
+        os.utime(f"{dst_dir}/part-{i:03d}.parquet", (mtime, mtime))

@@ -2,7 +2,9 @@
 
 import re
 
+from slocast.operators.archive import classify_lines
 from slocast.plans import archive, telemetry
+from slocast.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -32,3 +34,10 @@ def test_label_windows_are_chunked(spark, sf001):
     specs = re.findall(r"windowspecdefinition\(([^,]+), ([^,]+), seq", plan)
     assert specs, plan
     assert all(a.startswith("series_id") and b.startswith("_chunk") for a, b in specs), specs
+
+
+def test_archive_lines_are_parsed_once(spark, sf001):
+    lines = classify_lines(read_table(spark, sf001, "rollup_archive"))
+    plan = lines.where("kind = 'record'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1, plan
+    assert "from_json" not in _plan(archive.threshold_sweep(spark, sf001))

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, spark_rows
+from conftest import assert_same_rows, spark_rows, split_table
 from pyspark.sql import functions as F
 
 from slocast.operators import transitions as TR
@@ -16,28 +16,15 @@ from slocast.plans import archive_sql, prediction, streams, telemetry, telemetry
 from slocast.sources import topics
 from slocast.sources.archive import write_rollup_archive
 from slocast.sources.tables import MESSAGE_SCHEMA
-from slocast.streaming import labeller, scorer
-
-
-def _split_table(src: str, dst_dir: str, order: str, parts: int, start: int = 0, stop: int | None = None):
-    """Write consecutive slices of a table (by ``order``) as separate files, oldest first."""
-    t = pq.read_table(src).sort_by(order)
-    n = t.num_rows
-    os.makedirs(dst_dir, exist_ok=True)
-    bounds = [n * i // parts for i in range(parts + 1)]
-    stop = parts if stop is None else stop
-    for i in range(start, stop):
-        pq.write_table(t.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{dst_dir}/part-{i:03d}.parquet")
-        mtime = time.time() - 1000 + i
-        os.utime(f"{dst_dir}/part-{i:03d}.parquet", (mtime, mtime))
+from slocast.streaming import scorer, tails
 
 
 def test_labeller_survives_restart_and_split(spark, odd):
     work = tempfile.mkdtemp(prefix="slocast-label-")
     src = os.path.join(odd, "rollup_archive.parquet")
-    _split_table(src, f"{work}/in", "line_id", 5, 0, 3)
+    split_table(src, f"{work}/in", "line_id", 5, 0, 3)
     streams.run_labeller(spark, f"{work}/in", f"{work}/out", max_files_per_trigger=1)
-    _split_table(src, f"{work}/in", "line_id", 5, 3, 5)
+    split_table(src, f"{work}/in", "line_id", 5, 3, 5)
     labels = streams.run_labeller(spark, f"{work}/in", f"{work}/out", max_files_per_trigger=1)
     assert_same_rows(labels, archive_sql.LABEL_RECORDS_SQL, odd)
     reports = streams.read_folder(spark, f"{work}/out/reports", streams.REPORT_SCHEMA)
@@ -47,16 +34,16 @@ def test_labeller_survives_restart_and_split(spark, odd):
 def test_alert_feed_split_and_restart(spark, odd):
     work = tempfile.mkdtemp(prefix="slocast-alerts-")
     src = os.path.join(odd, "rollup_archive.parquet")
-    _split_table(src, f"{work}/in", "line_id", 4, 0, 2)
+    split_table(src, f"{work}/in", "line_id", 4, 0, 2)
     streams.run_alert_feed(spark, f"{work}/in", f"{work}/out", max_files_per_trigger=1)
-    _split_table(src, f"{work}/in", "line_id", 4, 2, 4)
+    split_table(src, f"{work}/in", "line_id", 4, 2, 4)
     events = streams.run_alert_feed(spark, f"{work}/in", f"{work}/out", max_files_per_trigger=1)
     assert_same_rows(events, archive_sql.ALERT_EVENTS_SQL, odd)
 
 
 def test_archive_files_that_overlap_in_time(spark, odd, monkeypatch):
     monkeypatch.setattr(topics, "TRIGGER_BYTES", 1)
-    monkeypatch.setattr(labeller, "SLICE", 70, raising=False)
+    monkeypatch.setattr(tails, "BLOCK_BITS", 5)
     work = tempfile.mkdtemp(prefix="slocast-overlap-")
     lines = pq.read_table(os.path.join(odd, "rollup_archive.parquet"))
     os.makedirs(f"{work}/in")
@@ -152,7 +139,7 @@ def test_live_predictions_after_restart(spark, odd):
     model = TR.shares(TR.learn_transitions(rollups.where(F.col("series_id").isin(hosts[::2]) & (F.col("seq") <= 200)))).cache()
     for start, stop in ((0, 2), (2, 4)):
         for topic in ("stat_messages", "response_messages"):
-            _split_table(os.path.join(odd, f"{topic}.parquet"), f"{work}/in/{topic}.parquet", "timestamp", 4, start, stop)
+            split_table(os.path.join(odd, f"{topic}.parquet"), f"{work}/in/{topic}.parquet", "timestamp", 4, start, stop)
         out = prediction.run_live_predictions(spark, f"{work}/in", model, f"{work}/out", max_files_per_trigger=1)
     rows = out.collect()
     served = streams.rollup_service.read_service_rollups(spark, f"{work}/out").withColumn("cpu", F.col("cpu").cast("double"))

@@ -32,3 +32,10 @@ def test_sums_beyond_64_bits_do_not_stop_the_job(spark):
                                "series_id string, ts timestamp, response_ms bigint, partition int, offset bigint")
     got = {r.series_id: (r.summation, r["mean"], r["max"]) for r in R.response_rollup(df).collect()}
     assert got == {"h": (None, None, big), "i": (big, big, big)}
+
+
+def test_whole_numbers_of_any_size(spark):
+    values = [54.9, -0.4, 0.0, -7.8, 2.0**60, 1e25, -1e25, 1e300, -1e300, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(parsing.whole_number(F.col("v"))).collect()]
+    assert got == ["54", "0", "0", "-7", str(2**60), "1" + "0" * 25, "-1" + "0" * 25, "9" * 38, "-" + "9" * 38, None]
