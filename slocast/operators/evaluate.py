@@ -298,6 +298,25 @@ def violation_episodes(records: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
                 "max_mean", "max_violations"))
 
 
+def incident_warnings(alarms: DataFrame, horizon: int = HORIZON, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Incidents of broken latency objective, each with the first alarm in the ``horizon`` records before it.
+
+    An incident begins where none of the ``horizon`` records before violates, and lasts until the last
+    violating record before the next one begins.
+    """
+    h, before = with_halo(alarms, behind=horizon, chunk_rows=chunk_rows), chunk_window().rowsBetween(-horizon, -1)
+    starts = F.col("violation") & ~F.coalesce(F.bool_or("violation").over(before), F.lit(False))
+    warning = F.min(F.when(F.col("alarm"), F.struct("seq", "ts"))).over(before)
+    violating = home_rows(h.withColumns({"starts": starts, "warning": F.when(starts, warning)})).where("violation")
+    numbered = running_sum(violating, "series_id", ["seq"], F.floor((F.col("seq") - 1) / chunk_rows),
+                           {"incident": F.col("starts").cast("int")})
+    return numbered.groupBy("series_id", "incident").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"), F.count("*").alias("violating_records"), F.max("warning").alias("w")).select(
+        "series_id", "first_seq", "last_seq", "start_ts", "end_ts", "violating_records", F.col("w.seq").alias("warning_seq"),
+        (F.unix_seconds("start_ts") - F.unix_seconds("w.ts")).alias("lead_seconds"))
+
+
 def violations_by_load(records: DataFrame) -> DataFrame:
     """Share of violating records and mean latency per cpu and memory level, in steps of ten percent."""
     def level(c: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slocast.functions.joins import broadcast_if_small
 from slocast.functions.time import utc_date
 from slocast.operators.sequence import DEFAULT_CHUNK_ROWS, chunk_window, home_rows, with_halo
+from slocast.sources.sinks import stored
 
 STEPS = 7
 LEVEL_PERCENT = 5
@@ -61,6 +62,27 @@ def shares(counts: DataFrame) -> DataFrame:
     return summed.select(*CONTEXT, "step", "next", (F.col("n") / F.sum("n").over(total)).alias("share"))
 
 
+def shares_fed_back(model: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Shares of later levels by feeding forecasts back: each step is the learnt next one after the step before.
+
+    ``model`` is the result of ``shares``, of which only the next step counts; the result can take its place.
+    A context's later levels are a row of a power of the host's transition matrix, multiplied as a join.
+    A way that ends in a context never left again is lost, so shares of later steps may add up to less than 1.
+    """
+    step = stored(model.where("step = 1").select(*CONTEXT, "next", "share"), "next-steps")
+    at = step.select(*CONTEXT, F.col("level").alias("last"), "next", "share")
+    done = at.withColumn("step", F.lit(1))
+    for k in range(2, steps + 1):
+        then = step.select("series_id", F.col("before").alias("last"), F.col("level").alias("next"), F.col("next").alias("then"),
+                           F.col("share").alias("chance"))
+        at = at.join(then, ["series_id", "last", "next"]).groupBy(*CONTEXT, F.col("next").alias("last"), F.col("then").alias("next")) \
+            .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        at = stored(at, "fed-back")
+        done = done.unionByName(at.withColumn("step", F.lit(k)))
+    return done.groupBy(*CONTEXT, "step", "next").agg(F.sum("share").alias("share")) \
+        .unionByName(model.where("step is null").select(*CONTEXT, "step", "next", "share"))
+
+
 def score_levels(records: DataFrame, model: DataFrame, steps: int = STEPS) -> DataFrame:
     """Add ``score``, ``scores`` and ``forecasts`` to records with ``level`` and the two levels before it.
 

@@ -289,3 +289,23 @@ REPUBLISH_SAMPLES_SQL = f"""WITH {ARCHIVE_RECORDS_CTE}
 SELECT series_id, ts, encode(series_id) AS key,
        concat(CAST(epoch(ts) AS BIGINT), ',', CAST(trunc(cpu) AS BIGINT), ',', CAST(trunc(mem) AS BIGINT)) AS value
 FROM records"""
+
+_TRAINING_SQL = REPLAY_ARCHIVE_SQL.replace("rollup_archive", "training_archive")
+
+
+def _shift(metric: str) -> str:
+    return f"""(
+    SELECT series_id, max(abs(a / training_records - b / records)) AS {metric}_shift FROM (
+        SELECT series_id, sum(CAST(NOT now AS DOUBLE)) OVER upto AS a, sum(CAST(now AS DOUBLE)) OVER upto AS b
+        FROM days WINDOW upto AS (PARTITION BY series_id ORDER BY {metric} RANGE UNBOUNDED PRECEDING))
+    JOIN sizes USING (series_id) WHERE training_records > 0 AND records > 0 GROUP BY series_id)"""
+
+
+LOAD_DRIFT_SQL = f"""
+WITH days AS (
+    SELECT series_id, cpu, mem, false AS now FROM ({_TRAINING_SQL})
+    UNION ALL SELECT series_id, cpu, mem, true FROM ({REPLAY_ARCHIVE_SQL})),
+sizes AS (SELECT series_id, count(*) FILTER (NOT now) AS training_records, count(*) FILTER (now) AS records FROM days GROUP BY series_id)
+SELECT series_id, training_records, records, cpu_shift, mem_shift
+FROM sizes LEFT JOIN {_shift("cpu")} c USING (series_id) LEFT JOIN {_shift("mem")} m USING (series_id)
+"""

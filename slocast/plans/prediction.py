@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast import DEFAULT_THRESHOLD
+from slocast.operators import drift, recent
 from slocast.operators import evaluate as E
 from slocast.operators import forecast as FC
 from slocast.operators import transitions as TR
@@ -51,6 +52,31 @@ def score_with_lookahead(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          F.coalesce("alarm", F.lit(False)).alias("alarm"))
 
 
+def score_fed_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``score_with_lookahead``, but looking ahead step by step, each forecast fed back for the next."""
+    model = stored(TR.shares_fed_back(_model(spark, tables_dir)), "fed-back-shares")
+    scored = TR.score_records(archive_records(spark, tables_dir), model)
+    return scored.select("series_id", "seq", "ts", "score", "scores", "forecasts")
+
+
+def incident_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incident of broken latency objective, with the first alarm before it and the seconds left to act."""
+    unsure = F.coalesce(F.exists("scores", lambda x: x > scorer.LIVE_THRESHOLD), F.lit(False))
+    alarms = scored_records(spark, tables_dir).select("series_id", "seq", "ts", "violation", ((F.col("seq") > 1) & unsure).alias("alarm"))
+    return E.incident_warnings(stored(alarms, "alarms"))
+
+
+def load_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each host's load has moved from the day its model learnt from."""
+    return drift.load_drift(archive_records(spark, tables_dir, "training_archive"), archive_records(spark, tables_dir))
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of each host's load forecast one to seven records ahead, next to expecting no change."""
+    records = archive_records(spark, tables_dir, "training_archive")
+    return recent.forecast_skill(stored(recent.forecast_recent(records), "forecasts"))
+
+
 def forecast_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most probable cpu one to seven records ahead of every record."""
     return scored_records(spark, tables_dir).select("series_id", "seq", F.col("cpu").alias("actual"), "forecasts")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast import SLO_MS
-from slocast.functions.time import epoch_seconds
+from slocast.functions.time import epoch_seconds, to_minute
 from slocast.operators import archive as A
 from slocast.operators import evaluate as E
 from slocast.operators import messages as M
 from slocast.operators import quality as Q
 from slocast.operators import rollup as R
+from slocast.operators.requests import request_facts, request_latencies
 from slocast.session import scratch_path
 from slocast.sources.archive import write_rollup_archive
 from slocast.sources.sinks import split_rejects, stored, write_by_date, write_table
@@ -178,3 +179,17 @@ def publish_rollups_to(spark: SparkSession, tables_dir: str, out_dir: str,
 def publish_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render, publish and archive the rollups; return the published messages."""
     return publish_rollups_to(spark, tables_dir, scratch_path(spark, "publish_rollups"))
+
+
+def load_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute by minute what the load-test clients sent and felt, next to load and latency on the hosts."""
+    requests = request_latencies(request_facts(read_table(spark, tables_dir, "page_requests")))
+    answered = F.when(~F.col("is_error"), F.col("latency_ms"))
+    clients = requests.groupBy(to_minute(F.col("started_at")).alias("minute")).agg(
+        F.count("*").alias("requests"), F.count_distinct("session_id").alias("sessions"),
+        F.count_if("is_error").alias("errors"), F.avg(answered).alias("mean_latency_ms"))
+    hosts = rollup_frame(spark, tables_dir).groupBy(to_minute(F.col("ts")).alias("minute")).agg(
+        F.count("*").alias("host_seconds"), F.count_if("violation").alias("violating_seconds"), F.avg("cpu").alias("mean_cpu"))
+    counts = ["requests", "sessions", "errors", "host_seconds", "violating_seconds"]
+    return clients.join(hosts, "minute", "full").fillna(0, counts).select(
+        "minute", *counts[:3], "mean_latency_ms", *counts[3:], "mean_cpu")

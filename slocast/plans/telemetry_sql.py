@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the message and rollup jobs return (test oracles)."""
 
 from slocast.plans.archive_sql import LABELS_CTE, PER_SERIES_REPORT
+from slocast.plans.requests_sql import REQUEST_LATENCIES_SQL
 
 # Valid messages of both topics, each once, with their broker time.
 PARSED_CTE = r"""
@@ -194,3 +195,17 @@ FROM rollup"""
 
 VIOLATING_REQUESTS_SQL = f"""SELECT series_id, ts, response_ms, partition, "offset"
 FROM ({PARSE_RESPONSES_SQL}) WHERE response_ms >= 70"""
+
+LOAD_TEST_REPORT_SQL = f"""
+WITH clients AS (
+    SELECT date_trunc('minute', started_at) AS minute, count(*) AS requests, count(DISTINCT session_id) AS sessions,
+           count(*) FILTER (is_error) AS errors, avg(latency_ms) FILTER (NOT is_error) AS mean_latency_ms
+    FROM ({REQUEST_LATENCIES_SQL}) GROUP BY 1),
+hosts AS (
+    SELECT date_trunc('minute', ts) AS minute, count(*) AS host_seconds, count(*) FILTER (violation) AS violating_seconds,
+           avg(cpu) AS mean_cpu
+    FROM ({BATCH_ROLLUP_SQL}) GROUP BY 1)
+SELECT minute, coalesce(requests, 0) AS requests, coalesce(sessions, 0) AS sessions, coalesce(errors, 0) AS errors,
+       mean_latency_ms, coalesce(host_seconds, 0) AS host_seconds, coalesce(violating_seconds, 0) AS violating_seconds, mean_cpu
+FROM clients FULL JOIN hosts USING (minute)
+"""
