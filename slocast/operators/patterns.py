@@ -4,6 +4,7 @@ A preset says what a record's state is, how many records make up a context and h
 looks.  ``single`` knows the cpu level after the last two.  ``stacked`` adds a second level whose
 context is two such pairs, four records in all, and falls back to the last pair where it has not
 seen the four.  ``stacked_multi`` does the same for cpu and memory together and doesn't look ahead.
+Memory counts by how much it changed since the record before, as its level moves from day to day.
 
 Models are counts: ``series_id, context, step, next, n``.
 """
@@ -32,7 +33,9 @@ class Preset:
 
     def state(self) -> Column:
         cpu = cpu_level(F.col("cpu"))
-        return cpu * 1000 + cpu_level(F.col("mem")) if self.memory else cpu
+        change = F.col("mem") - F.coalesce(F.lag("mem").over(chunk_window()), F.col("mem"))
+        size = F.when(change < 0, -cpu_level(-change)).otherwise(cpu_level(change))
+        return cpu * 1000 + size if self.memory else cpu
 
 
 SINGLE = Preset("single", (2,), STEPS)
@@ -41,6 +44,11 @@ STACKED_MULTI = Preset("stacked_multi", (2, 4), 1, memory=True)
 PRESETS = [SINGLE, STACKED, STACKED_MULTI]
 
 
+def _states(records: DataFrame, preset: Preset, behind: int, ahead: int, chunk_rows: int) -> DataFrame:
+    """Chunks of records with their ``state``; those up to ``behind`` rows back have theirs too."""
+    return with_halo(records, behind=behind + preset.memory, ahead=ahead, chunk_rows=chunk_rows).withColumn("state", preset.state())
+
+
 def _contexts(preset: Preset, upto: int) -> Column:
     """The series of states that end ``upto`` records back, as far as there are records."""
     w = chunk_window()
@@ -51,8 +59,7 @@ def _contexts(preset: Preset, upto: int) -> Column:
 
 def learn_patterns(records: DataFrame, preset: Preset, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """How often each state came 1 to ``steps`` records after each context, from numbered records."""
-    states = records.select("series_id", "seq", preset.state().alias("state"))
-    h = with_halo(states, behind=max(preset.contexts) - 1, ahead=preset.steps, chunk_rows=chunk_rows)
+    h = _states(records.select("series_id", "seq", "cpu", "mem"), preset, max(preset.contexts) - 1, preset.steps, chunk_rows)
     later = F.array(*[F.struct(F.lit(k).alias("step"), F.lead("state", k).over(chunk_window()).alias("next"))
                       for k in range(1, preset.steps + 1)])
     seen = home_rows(h.withColumns({"contexts": _contexts(preset, 0), "later": later}))
@@ -67,8 +74,7 @@ def score_while_learning(records: DataFrame, preset: Preset, chunk_rows: int = D
     been in this place before.  How often it was is a running count by host and context, so records are
     scored in parallel.
     """
-    states = records.select("series_id", "seq", preset.state().alias("state"))
-    h = with_halo(states, behind=max(preset.contexts), chunk_rows=chunk_rows)
+    h = _states(records.select("series_id", "seq", "cpu", "mem"), preset, max(preset.contexts), 0, chunk_rows)
     before = home_rows(h.withColumn("contexts", _contexts(preset, 1)))
     none = F.array(F.array().cast("array<int>"))
     cases = before.select("series_id", "seq", "state", F.explode(
@@ -98,8 +104,7 @@ def score_patterns(records: DataFrame, model: DataFrame, hosts: DataFrame, prese
     sure = F.map_from_entries(F.collect_list(F.struct("step", F.col("most") / F.col("total"))))
     learnt = stored(per_step.groupBy(*PLACE).agg(F.first(at_once, ignorenulls=True).alias("at_once"), sure.alias("sure"))
                     .select(*PLACE, "at_once.*", "sure"), "patterns")
-    states = records.withColumn("state", preset.state())
-    h = with_halo(states, behind=max(preset.contexts), chunk_rows=chunk_rows)
+    h = _states(records, preset, max(preset.contexts), 0, chunk_rows)
     placed = stored(home_rows(h.withColumns({"own": _contexts(preset, 1), "ahead": _contexts(preset, 0)})), "placed-records")
     asked = placed.select("series_id", "seq", "state", F.explode(F.concat(
         F.transform("own", lambda c: F.struct(F.lit(True).alias("own"), c.alias("context"))),

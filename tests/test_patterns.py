@@ -26,7 +26,8 @@ def some_hosts():
 
 def plain(values, preset):
     """Scores of a host's records, each judged before it is learnt."""
-    states = [c * 1000 + m if preset.memory else c for c, m in values]
+    before = [m for _, m in values[:1] + values]
+    states = [(c, m - b) if preset.memory else c for (c, m), b in zip(values, before)]
     seen, out = defaultdict(Counter), []
     for i, state in enumerate(states):
         score = 1.0
