@@ -1,11 +1,10 @@
 """Finding licence notices in documents.
 
-A notice may differ from the usual wording in a fifth of the words.  So many differences
-cannot break every run of words: one of a certain length stays whole.  All such runs of all
-wordings are looked up in the texts, wherever lines break and however long they are.  Around
-each one found, the words are aligned with the wording, and the notice counts if few are
-missing or added; those words are reported, and how much of it zstandard saves with the
-wording as dictionary.
+A notice may differ from the usual wording in a fifth of the words.  So many differences cannot
+break every run of words: one of a certain length stays whole.  Such runs, looked up in the texts
+wherever lines break, give the blocks that may hold a notice.  A block is compressed with each
+wording as zstandard dictionary, and the wordings are tried in the order of what they save: the
+first whose words fit names the licence.  Words that tell licences apart must be the same.
 """
 
 from __future__ import annotations
@@ -41,11 +40,14 @@ NOTICES = {
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.",
                 "This work is in the public domain."],
     "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
         "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
         "your option) any later version.",
@@ -86,6 +88,12 @@ NOTICES = {
 
 # Most words that may differ, as a share of the wording's.
 MAX_DIFFERENCE = 0.2
+# Words that may neither be missing nor added, as they change which licence it is or deny it; nor may numbers.
+DENIALS = frozenset(["not", "no", "never", "nor", "neither", "cannot", "isn", "longer", "except"])
+DECIDING = DENIALS | frozenset([
+    "affero", "agpl", "apache", "attribution", "bsd", "by", "cc", "commons", "creative", "domain", "general", "gnu", "gpl", "lesser",
+    "lgpl", "library", "mit", "mozilla", "mpl", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "public", "sa",
+    "sharealike"])
 
 
 @dataclass
@@ -108,13 +116,13 @@ class Notice:
     end: int
     wording: Wording
     missing: list[str]
-    added: list[int]
+    added: list[str]
+    saved: int      # bytes that the wording saves where the notice was found
 
     @property
-    def rank(self) -> tuple[float, int, int]:
-        """Lowest for the wording that fits best; of equals, the longest."""
-        n = len(self.wording.words)
-        return (len(self.missing) + len(self.added)) / n, -n, self.start
+    def rank(self) -> tuple[int, int, int]:
+        """Lowest for the wording that saves most; of equals, that with the fewest differences."""
+        return -self.saved, len(self.missing) + len(self.added), self.start
 
 
 @lru_cache
@@ -129,31 +137,48 @@ def _wordings() -> tuple[list[Wording], dict[int, tuple[np.ndarray, dict[int, li
             run = -(-(n - most) // (most + 1))
             for at, h in enumerate(window_hashes(hashes, run).tolist()):
                 runs.setdefault(run, {}).setdefault(h, []).append((len(found), at))
-            known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known = zstandard.ZstdCompressionDict(words.data.tobytes(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=3)
             found.append(Wording(name, [_word(words, i) for i in range(n)], hashes.tolist(), most, run,
                                  zstandard.ZstdCompressor(level=3, dict_data=known)))
     return found, {k: (np.array(sorted(v), np.uint64), v) for k, v in runs.items()}
 
 
+@lru_cache(10_000)
+def size_reductions(block: bytes) -> list[tuple[int, int]]:
+    """Bytes that each wording saves as dictionary for a block, and its number; most first."""
+    alone = len(zstandard.ZstdCompressor(level=3).compress(block))
+    return sorted(((alone - len(w.compressor.compress(block)), k) for k, w in enumerate(_wordings()[0])), reverse=True)
+
+
 def _word(words: Words, i: int) -> str:
     return words.data[words.start[i]:words.end[i]].tobytes().decode()
 
 
+def _decides(word: str) -> bool:
+    return word in DECIDING or word.isdecimal()
+
+
 @lru_cache(10_000)
-def align(wording: tuple[int, ...], text: tuple[int, ...]) -> tuple[int, int, list[int], list[int]]:
-    """Where in ``text`` the wording fits best: start, end, places missing in the wording and added in the text."""
+def align(wording: tuple[str, ...], text: tuple[str, ...]) -> tuple[int, int, list[int], list[int]]:
+    """Where in ``text`` the wording fits best: start, end, places missing in the wording and added in the text.
+
+    A word that decides weighs more than all others together.
+    """
+    weights = [[len(wording) + 1 if _decides(word) else 1 for word in words] for words in (wording, text)]
     costs = [[0] * (len(text) + 1)]
     for i, word in enumerate(wording):
-        above, row = costs[-1], [i + 1]
+        above, left = costs[-1], weights[0][i]
+        row = [above[0] + left]
         for j, other in enumerate(text):
-            row.append(above[j] if word == other else min(above[j + 1], row[j]) + 1)
+            row.append(above[j] if word == other else min(above[j + 1] + left, row[j] + weights[1][j]))
         costs.append(row)
     i, j = len(wording), min(range(len(text) + 1), key=costs[-1].__getitem__)
     end, missing, added = j, [], []
     while i:
         if j and wording[i - 1] == text[j - 1]:
             i, j = i - 1, j - 1
-        elif j and costs[i][j] == costs[i][j - 1] + 1:
+        elif j and costs[i][j] == costs[i][j - 1] + weights[1][j - 1]:
             j -= 1
             added.append(j)
         else:
@@ -162,31 +187,47 @@ def align(wording: tuple[int, ...], text: tuple[int, ...]) -> tuple[int, int, li
     return j, end, missing[::-1], added[::-1]
 
 
+def _goes_on(words: Words, start: int, end: int, first: int, last: int) -> bool:
+    """Whether the words around a notice deny it, or make its version another one, as 2.1 is not 2."""
+    if start > first and _word(words, start - 1) in DENIALS:
+        return True
+    follows = end < last and words.start[end] == words.end[end - 1] + 1 and words.data[words.end[end - 1]] == ord(".")
+    return bool(follows) and _word(words, end - 1).isdecimal() and _word(words, end).strip("0").isdecimal()
+
+
+def _winner(words: Words, hashes: np.ndarray, a: int, b: int, first: int, last: int) -> Notice | None:
+    """The wording that saves most of those that fit words ``a`` to ``b`` of a text from ``first`` to ``last``."""
+    around = set(hashes[a:b].tolist())
+    text = tuple(_word(words, i) for i in range(a, b))
+    for saved, k in size_reductions(words.data[words.start[a]:words.end[b - 1]].tobytes()):
+        w = _wordings()[0][k]
+        if len(set(w.hashes).difference(around)) > w.most:
+            continue
+        start, end, missing, added = align(tuple(w.words), text)
+        differing = [w.words[i] for i in missing] + [text[j] for j in added]
+        if len(differing) <= w.most and not any(map(_decides, differing)) and not _goes_on(words, a + start, a + end, first, last):
+            return Notice(a + start, a + end, w, differing[:len(missing)], differing[len(missing):], saved)
+    return None
+
+
 def find_notices(words: Words) -> list[Notice]:
-    """The notices in a group of texts, in order; where several wordings fit the same words, the best."""
+    """The notices in a group of texts, in order; where several fit the same words, the one that saves most."""
     wordings, runs = _wordings()
-    hashes, places = words.hashes(), set()
+    hashes, blocks = words.hashes(), set()
     for run, (known, where) in runs.items():
         windows = window_hashes(hashes, run)
         hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows)
         for at, h in zip(hits.tolist(), windows[hits].tolist(), strict=True):
-            places.update((k, at, at - before) for k, before in where[h])
-    fits, seen = {}, set()
-    for k, at, start in places:
-        if (k, start, text := int(np.searchsorted(words.bounds, at, "right")) - 1) in seen:
-            continue
-        seen.add((k, start, text))
-        w = wordings[k]
-        first = max(start - w.most, int(words.bounds[text]))
-        around = hashes[first:min(start + len(w.words) + w.most, int(words.bounds[text + 1]))].tolist()
-        if len(set(w.hashes).difference(around)) > w.most:
-            continue
-        a, b, missing, added = align(tuple(w.hashes), tuple(around))
-        if len(missing) + len(added) <= w.most:
-            fits[k, first + a, first + b] = Notice(first + a, first + b, w, [w.words[i] for i in missing],
-                                                   [first + j for j in added])
+            text = int(np.searchsorted(words.bounds, at, "right")) - 1
+            first, last = int(words.bounds[text]), int(words.bounds[text + 1])
+            for k, before in where[h]:
+                w = wordings[k]
+                a, b = max(at - before - w.most, first), min(at - before + len(w.words) + w.most, last)
+                if len(set(w.hashes).difference(hashes[a:b].tolist())) <= w.most:
+                    blocks.add((a, b, first, last))
+    found = {(n.start, n.end, n.wording.name): n for block in blocks if (n := _winner(words, hashes, *block))}
     taken, chosen = set(), []
-    for notice in sorted(fits.values(), key=lambda x: x.rank):
+    for notice in sorted(found.values(), key=lambda x: x.rank):
         span = range(notice.start, notice.end)
         if taken.isdisjoint(span):
             taken.update(span)
@@ -199,14 +240,11 @@ def _scan(texts: pa.Array) -> Iterator[tuple[int, int, str, float, list[str], li
     for words in split_words(texts, ALPHANUMERIC, lower=True):
         for notice in find_notices(words):
             text = int(np.searchsorted(words.bounds, notice.start, "right")) - 1
-            first = int(words.text_at[text])
-            start, end = int(words.start[notice.start]), int(words.end[notice.end - 1])
-            whole = texts[words.first_row + text].as_buffer()
-            passage = whole.slice(start - first, end - start).to_pybytes()
+            first, start = int(words.text_at[text]), int(words.start[notice.start])
+            passage = words.data[start:int(words.end[notice.end - 1])].tobytes()
             alone = len(zstandard.ZstdCompressor(level=3).compress(passage))
             yield (words.first_row + text, int(np.count_nonzero(words.data[first:start] == 10)), notice.wording.name,
-                   1 - len(notice.wording.compressor.compress(passage)) / alone, notice.missing,
-                   [_word(words, i) for i in notice.added])
+                   1 - len(notice.wording.compressor.compress(passage)) / alone, notice.missing, notice.added)
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -72,3 +72,17 @@ def test_wrapped_headers_of_source_files():
     assert found_in(GPL.format("program", ":", "Affero ", ",", 3)) == [(0, "AGPL-3.0")]
     assert found_in(GPL.format("library", ";", "Lesser ", ";", "2.1")) == [(0, "LGPL-2.1")]
     assert found_in(GPL.format("program", ":", "Lesser ", ",", 3)) == [(0, "LGPL-3.0")]
+
+
+def test_words_that_tell_licences_apart():
+    work = "This work is licensed under"
+    assert found_in(f"{work} the GNU Affero General Public License, version 3.") == [(0, "AGPL-3.0")]
+    assert found_in(f"{work} a Creative Commons Attribution-NoDerivatives 4.0 International License.") == [(0, "CC-BY-ND-4.0")]
+    for text in (f"{work} a Creative Commons Attribution 3.0 International License.",
+                 f"{work} the GNU Lesser General Public License, version 2.",
+                 f"{work} the GNU General Public License, version 2.1", "This work is not in the public domain.",
+                 "It is not licensed under the Apache License, Version 2.0.", "No longer released under the MIT License."):
+        assert found_in(text) == [], text
+    assert found_in(f"{work} the GNU General Public License, version 3.0 only") == [(0, "GPL-3.0")]
+    both = f"{work} the GNU General Public License, version 2. {work} the GNU General Public License, version 3."
+    assert found_in(both) == [(0, "GPL-2.0"), (0, "GPL-3.0")]
