@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,20 @@ def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name1``, ``name2``, ... that ``df`` has no column for."""
+    taken, found, n = {c.lower() for c in df.columns}, name, 0
+    while found.lower() in taken:
+        n += 1
+        found = f"{name}{n}"
+    return found
+
+
+def packed_rows(df: DataFrame) -> Column:
+    """All columns as one struct called ``row``, so that added columns cannot clash with them; ``row.*`` unpacks it."""
+    return F.struct(*[F.col(quoted(c)) for c in df.columns]).alias("row")
+
+
 def add_results(docs: DataFrame, text_col: str, name: str, fields: dict[str, T.DataType],
                 compute: Callable[[pa.Array], list[pa.Array]], keep_text: bool = True) -> DataFrame:
     """``docs`` with a struct column ``name`` that ``compute`` makes from the texts of each batch.

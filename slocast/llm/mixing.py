@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slocast.functions.joins import broadcast_if_small
-from slocast.llm.batches import quoted
+from slocast.llm.batches import packed_rows, quoted
 from slocast.sources.sinks import stored
 
 
@@ -65,14 +65,13 @@ def mix_sources(docs: DataFrame, rates: DataFrame, source_col: str = "source", i
     empty texts are mixed like others.  A column called ``copy`` is replaced.
     """
     docs = docs.drop("copy")
-    names = [quoted(c) for c in docs.columns]
-    rates = stored(rates.select(F.col("source").alias("_source"), poisson_distribution(F.col("rate")).alias("_upto")),
-                   "repetition-rates")
-    drawn = docs.join(broadcast_if_small(rates), F.col(quoted(source_col)).eqNullSafe(F.col("_source"))) \
-        .withColumn("_at", uniform(seed, quoted(id_col), quoted(text_col))) \
-        .withColumn("_copies", F.size(F.filter("_upto", lambda x: x <= F.col("_at")))) \
-        .where("_copies > 0") \
-        .select(*names, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), quoted(id_col), quoted(text_col), "copy")
-    return drawn.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place") \
-        .select(*names, "copy")
+    rates = stored(rates.select("source", poisson_distribution(F.col("rate")).alias("upto")), "repetition-rates")
+    key = [quoted(id_col), quoted(text_col)]
+    drawn = docs.select(packed_rows(docs), F.col(quoted(source_col)).alias("of"), uniform(seed, *key).alias("at"),
+                        F.xxhash64(F.lit(seed + 1), *key).alias("key"))
+    copies = F.size(F.filter("upto", lambda x: x <= F.col("at")))
+    drawn = drawn.join(broadcast_if_small(rates), F.col("of").eqNullSafe(F.col("source"))).withColumn("copies", copies) \
+        .where("copies > 0").select("row", "key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    # Where a copy goes depends on its number too, so that copies spread over the result.
+    return drawn.withColumn("place", F.xxhash64("key", "copy")).repartition("place").sortWithinPartitions("place") \
+        .select("row.*", "copy")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slocast.functions.joins import broadcast_if_small
-from slocast.llm.batches import add_results, quoted
+from slocast.llm.batches import add_results, packed_rows, quoted
 from slocast.llm.components import connected_components
 from slocast.llm.words import Words, mix, ranges, split_words, window_hashes
 from slocast.session import ship_package
@@ -37,6 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 30, 5
 BLOCK_SHINGLES = 4_000_000
+DARTS = 500_000   # thrown at a time
 LEADERS = 16
 
 # Chance that a region of area 1 has at most 0, 1, 2, ... darts.
@@ -61,7 +62,18 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
 
 
 def dart_signatures(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
-    """For each weighted set the first dart of each of ``k`` coordinates, as sets x k; 0 for empty sets."""
+    """For each weighted set the first dart of each of ``k`` coordinates, as sets x k; 0 for empty sets.
+
+    Small sets need as many darts as others, so sets are taken in parts of about ``DARTS`` darts.
+    """
+    work = np.cumsum(np.maximum(np.diff(bounds), k * math.log(k) + 2 * k) / DARTS).astype(np.int64)
+    cuts = np.unique(np.concatenate([[0], np.flatnonzero(np.diff(work)) + 1, [len(work)]]))
+    parts = [_throw_darts(elements[bounds[a]:bounds[b]], weights[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a], k)
+             for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return np.concatenate(parts) if parts else np.empty((0, k), np.uint64)
+
+
+def _throw_darts(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
     n = len(bounds) - 1
     out = np.full((n, k), np.iinfo(np.uint64).max, np.uint64)
     owner = np.repeat(np.arange(n), np.diff(bounds))
@@ -365,10 +377,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``options`` are those of ``near_duplicate_classes``, which also says what is a class.
     """
     kept = near_duplicate_classes(docs, id_col, text_col, **options).where("kept").select("row_hash")
-    hashed = docs.withColumn("_row", F.xxhash64(F.col(quoted(id_col)).cast("bigint"), quoted(text_col)))
     # Rows without words are copies of nothing, even where they are equal.
     words = F.coalesce(F.col(quoted(text_col)), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    hashed = hashed.withColumn("_alone", F.when(~words, F.monotonically_increasing_id()))
-    turn = F.row_number().over(Window.partitionBy("_row", "_alone").orderBy(F.lit(1)))
-    return hashed.join(kept.withColumnRenamed("row_hash", "_row").distinct(), "_row", "left_semi") \
-        .withColumn("_turn", turn).where("_turn = 1").select(*[quoted(c) for c in docs.columns])
+    hashed = docs.select(packed_rows(docs), F.xxhash64(F.col(quoted(id_col)).cast("bigint"), quoted(text_col)).alias("row_hash"),
+                         F.when(~words, F.monotonically_increasing_id()).alias("alone"))
+    turn = F.row_number().over(Window.partitionBy("row_hash", "alone").orderBy(F.lit(1)))
+    return hashed.join(kept.distinct(), "row_hash", "left_semi").withColumn("turn", turn).where("turn = 1").select("row.*")

@@ -15,13 +15,29 @@ def test_matrix_sums():
 
 
 def test_large_totals_keep_exact_sums(monkeypatch):
-    monkeypatch.setattr(sharding, "EXACT_ROWS", 100)
+    monkeypatch.setattr(sharding, "GENERATOR_ROWS", 100)
     matrix = sharding.communication_matrix([400, 50, 5, 600], 7, 3)
     assert matrix.min() >= 0
     assert matrix.sum(axis=1).tolist() == [400, 50, 5, 600]
     assert np.ptp(matrix.sum(axis=0)) <= 1
 
 
+def test_draws_of_any_size():
+    rng = np.random.default_rng(2)
+    for good, bad, drawn in ((5, 7, 6), (3, 200, 150), (40, 0, 9), (0, 9, 4), (6, 5, 11)):
+        got = [sharding.hypergeometric(rng, good, bad, drawn) for _ in range(4000)]
+        want = rng.hypergeometric(good, bad, drawn, 4000)
+        assert abs(np.mean(got) - np.mean(want)) < 0.2 and abs(np.std(got) - np.std(want)) < 0.15
+    huge = [sharding.hypergeometric(rng, 4 * 10**11, 10**13, 10**6) for _ in range(500)]
+    assert abs(np.mean(huge) - 10**6 * 4 / 104) < 50 and 150 < np.std(huge) < 240
+
+
+def test_equal_rows_are_spread(spark):
+    docs = spark.range(24000).selectExpr("if(id < 1000, -1, id) as doc_id", "'text' as text").coalesce(1)
+    per_shard = sharding.assign_shards(docs, 24).where("doc_id = -1").groupBy("shard").count().collect()
+    assert len(per_shard) == 24 and max(r["count"] for r in per_shard) < 80
+
+
 @pytest.mark.parametrize("block_rows", [5000, 7])
 def test_every_row_once(spark, monkeypatch, block_rows):
     monkeypatch.setattr(sharding, "BLOCK_ROWS", block_rows)
