@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slocast.llm import decontaminate, mixing, near_duplicates, quality_rules, sharding
-from slocast.llm.batches import quoted
+from slocast.llm.batches import free_name
 from slocast.sources.sinks import stored
 from slocast.sources.tables import table_path
 
@@ -16,31 +16,34 @@ SHARDS = 24
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    measured = quality_rules.measure_quality(docs, quality_rules.language_references(docs), name="_quality")
-    return measured.where(quality_rules.is_prose(measured["_quality"])).drop("_quality")
+    """Documents that pass the quality rules.  Null and empty texts don't; repeated rows are judged alike."""
+    name = free_name(docs, "quality")
+    measured = quality_rules.measure_quality(docs, quality_rules.language_references(docs), name=name)
+    return measured.where(quality_rules.is_prose(measured[name])).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
+    """One document of each class of near-duplicates, and of repeated rows.  Texts without words all stay."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a notable share of benchmark items."""
+    """Documents without a notable share of benchmark items.  Null and empty texts have none."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    marked = decontaminate.mark_contamination(docs, benchmark, name="_found")
-    return marked.where(~decontaminate.is_contaminated(marked["_found"])).drop("_found")
+    name = free_name(docs, "found")
+    marked = decontaminate.mark_contamination(docs, benchmark, name=name)
+    return marked.where(~decontaminate.is_contaminated(marked[name])).drop(name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that large and small sources are drawn together."""
-    mixed = mixing.mix_sources(docs, mixing.repetition_rates(docs))
-    return mixed.select(*[quoted(c) for c in docs.columns])
+    """Documents repeated so that large and small sources are drawn together.  Those without a source are one."""
+    plain = docs.withColumnsRenamed({c: free_name(docs, "copy_") for c in docs.columns if c.lower() == "copy"})
+    mixed = mixing.mix_sources(plain, mixing.repetition_rates(docs)).drop("copy")
+    return mixed.toDF(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the shard and slot that a uniform shuffle gives them."""
+    """Documents with the shard and slot that a uniform shuffle gives them, whatever their values."""
     return sharding.assign_shards(docs, SHARDS)
 
 
