@@ -84,7 +84,7 @@ def run_violation_feed(spark: SparkSession, responses_path: str, out_dir: str,
     messages = read_topic_dump(spark, responses_path, True, max_files_per_trigger)
     q = alerts.start_violation_feed(messages, f"{out_dir}/events", f"{out_dir}/_checkpoint")
     q.awaitTermination()
-    return spark.read.schema(alerts.VIOLATION_SCHEMA).parquet(f"{out_dir}/events")
+    return alerts.violation_table(spark, f"{out_dir}/events").read()
 
 
 def violating_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ input tables, so every job can run from a broker or from files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slocast.sources.tables import MESSAGE_SCHEMA
@@ -22,8 +22,25 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
     """Subscribe to a Kafka topic (needs the spark-sql-kafka package on the classpath)."""
     reader = spark.readStream if stream else spark.read
     df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-          .option("subscribe", topic).option("startingOffsets", starting).load())
-    return df.select("key", "value", "topic", "partition", "offset", "timestamp")
+          .option("subscribe", topic).option("startingOffsets", starting).option("includeHeaders", "true").load())
+    return df.select("key", "value", "topic", "partition", "offset", "timestamp", "headers")
+
+
+def batch_header(batch_id: int) -> Column:
+    """Message headers that say which micro-batch published a message."""
+    return F.array(F.struct(F.lit("batch").alias("key"), F.encode(F.lit(str(batch_id)), "UTF-8").alias("value")))
+
+
+def published_once(messages: DataFrame, within: str = "1 hour") -> DataFrame:
+    """Messages without those that a micro-batch published again when it was run again after a failure.
+
+    These have the same key, value and batch number.  A stream remembers messages for the time ``within``
+    after they were published, so the publisher has to be up again by then.
+    """
+    said = ["topic", "key", "value", "headers"]
+    if not messages.isStreaming:
+        return messages.dropDuplicates(said)
+    return messages.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(said)
 
 
 def stream_path(path: str) -> str:
@@ -54,7 +71,7 @@ def read_topic_dump(spark: SparkSession, path: str, stream: bool = False,
 
 def write_topic(df: DataFrame, servers: str, topic: str) -> None:
     """Publish ``key``/``value`` rows to Kafka (batch)."""
-    (df.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
+    (df.select("key", "value", *[c for c in df.columns if c == "headers"]).write.format("kafka").option("kafka.bootstrap.servers", servers)
        .option("topic", topic).save())
 
 

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slocast import DEFAULT_THRESHOLD, SLO_MS
 from slocast.operators import evaluate as E
-from slocast.operators.messages import MESSAGE_ID, classify_response_messages
+from slocast.operators.messages import classify_response_messages
+from slocast.sources.versioned import PartitionedTable, merge_batches
 from slocast.streaming.archive_stream import read_archive_stream
 from slocast.streaming.tails import go_on, write_batch
 
@@ -33,13 +35,17 @@ def start_alert_feed(spark: SparkSession, archive_path: str, out_dir: str, check
     return w.start()
 
 
+def violation_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The delivered events of ``start_violation_feed``."""
+    return PartitionedTable(spark, path, T._parse_datatype_string(VIOLATION_SCHEMA))
+
+
 def start_violation_feed(responses: DataFrame, path: str, checkpoint: str, slo_ms: int = SLO_MS):
-    """Write each valid message of a stream with ``slo_ms`` or more once to ``path``; returns the StreamingQuery.
+    """Deliver each valid message of a stream with ``slo_ms`` or more once to the table at ``path``; returns the StreamingQuery.
 
-    Messages count however late they come, so their identities are remembered without a watermark; only
-    slow requests are.
+    Messages count however late they come.
     """
     slow = classify_response_messages(responses).where(F.col("reason").isNull() & (F.col("response_ms") >= slo_ms))
-    return slow.dropDuplicates(MESSAGE_ID).select("series_id", "ts", "response_ms", "partition", "offset") \
-        .writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
+    deliver = merge_batches(violation_table(responses.sparkSession, path), ["partition", "offset"])
+    return slow.select("series_id", "ts", "response_ms", "partition", "offset").writeStream.foreachBatch(deliver) \
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

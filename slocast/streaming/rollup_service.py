@@ -24,11 +24,10 @@ from slocast import SLO_MS
 from slocast.functions.time import utc_date
 from slocast.operators import messages as M
 from slocast.sources.archive import write_rollup_archive
-from slocast.sources.tables import ROLLUP_TABLE_SCHEMA
-from slocast.sources.topics import read_topic_dump, write_topic, write_topic_dump
-from slocast.sources.versioned import path_exists
+from slocast.sources.tables import REJECT_TABLE_SCHEMA, ROLLUP_TABLE_SCHEMA
+from slocast.sources.topics import batch_header, read_topic_dump, write_topic, write_topic_dump
+from slocast.sources.versioned import PartitionedTable, merge_batches, path_exists
 
-REJECT_COLUMNS = ["topic", "partition", "offset", "key_text", "value_text", "reason"]
 ROLLUP_COLUMNS = ["series_id", "ts", "cpu", "mem", "summation", "count", "max", "violations", "mean",
                   "violation"]
 
@@ -71,7 +70,8 @@ def _publish_batch(out_dir: str, servers: str | None, topic: str, then: Callable
             body = F.to_json(F.struct(
                 F.unix_seconds("ts").alias("timestamp"), "cpu", "mem", "summation", "count", "max",
                 "violations", "mean"))
-            wire = batch.select("series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"))
+            wire = batch.select("series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"),
+                                batch_header(batch_id).alias("headers"))
             write_rollup_archive(wire, f"{out_dir}/archive/{part}", mode="overwrite", append=batch_id)
             if servers:
                 write_topic(wire, servers, topic)
@@ -94,11 +94,17 @@ def start_rollup_service(spark: SparkSession, stats_path: str, responses_path: s
     return serve_rollups(stats, resp, out_dir, checkpoint, delay, available_now, servers, topic)
 
 
+def reject_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The malformed messages that ``start_reject_sink`` kept."""
+    return PartitionedTable(spark, path, REJECT_TABLE_SCHEMA, time_col="broker_ts")
+
+
 def start_reject_sink(stats: DataFrame, responses: DataFrame, path: str, checkpoint: str):
-    """Write each malformed message of two streams once to the table at ``path``; returns the StreamingQuery."""
-    rejects = M.classify_stat_messages(stats).select(*REJECT_COLUMNS).unionByName(
-        M.classify_response_messages(responses).select(*REJECT_COLUMNS)).where("reason is not null")
-    return rejects.dropDuplicates(M.MESSAGE_ID).writeStream.format("parquet").option("path", path) \
+    """Keep each malformed message of two streams once in the table at ``path``; returns the StreamingQuery."""
+    columns = REJECT_TABLE_SCHEMA.names
+    rejects = M.classify_stat_messages(stats).select(*columns).unionByName(
+        M.classify_response_messages(responses).select(*columns)).where("reason is not null")
+    return rejects.writeStream.foreachBatch(merge_batches(reject_table(stats.sparkSession, path), M.MESSAGE_ID)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

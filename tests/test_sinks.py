@@ -1,12 +1,17 @@
 """File sinks round-trip: what is published and archived reads back as what was computed."""
 
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slocast.operators import archive as A
 from slocast.plans import prediction, streams, telemetry
+from slocast.sources import topics
 from slocast.sources.archive import read_rollup_lines, write_rollup_archive
+from slocast.sources.tables import MESSAGE_SCHEMA
+from slocast.streaming import rollup_service
 
 
 def test_rollup_archive_round_trip(spark, sf001):
@@ -50,5 +55,21 @@ def test_rejects_are_delivered_once_over_restarts(spark, sf001):
     out = tempfile.mkdtemp(prefix="slocast-rejects-")
     for _ in range(2):
         streams.run_rollup_service(spark, sf001, out)
-    got = spark.read.parquet(f"{out}/rejects")
+    got = rollup_service.reject_table(spark, f"{out}/rejects").read().drop("broker_ts")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, telemetry.message_rejects(spark, sf001).select(got.columns).collect()))
+
+
+def test_messages_of_a_repeated_batch_are_read_once(spark):
+    # Made-up messages: batch 1 is published twice, and batch 2 says again what batch 1 said.
+    folder = tempfile.mkdtemp(prefix="slocast-repeated-")
+    schema = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("batch", T.IntegerType())])
+    for i, batch in enumerate((1, 1, 2)):
+        rows = [(b"h", f"second {s}".encode(), "aggregate", 0, 10 * i + s, datetime(2026, 3, 2, 0, 0, i), batch) for s in range(3)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{i}")
+    read = [spark.read.schema(schema).parquet(f"{folder}/*"),
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")]
+    once = [topics.published_once(df.withColumn("headers", F.col("batch").cast("string"))) for df in read]
+    assert once[0].count() == 6
+    once[1].writeStream.format("parquet").option("path", f"{folder}-out").option("checkpointLocation", f"{folder}-checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(f"{folder}-out").groupBy("batch").count().orderBy("batch").collect() == [(1, 3), (2, 3)]
