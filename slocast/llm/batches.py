@@ -51,8 +51,10 @@ def add_results(docs: DataFrame, text_col: str, name: str, fields: dict[str, T.D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(at))
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(inner))] + made, names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(inner))] + compute(batch.column(at)), names=names)
+            # Texts may be long, so a batch's memory is given back before the next one is read.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     out = docs.select(*sent).mapInArrow(run, schema)
     result = F.struct(*[F.col(f"r{i}").alias(k) for i, k in enumerate(fields)]).alias(name)
