@@ -5,12 +5,15 @@ with a smaller id: where ``window`` consecutive words also start in the
 reference, a factor begins, and it runs on as long as the following windows are
 known too.  Its words are removed; what lies between factors stays.
 
-The reference is indexed by window fingerprints and dealt into blocks by
-fingerprint, so every document meets every reference block without meeting every
+The reference is indexed by window fingerprints and dealt into blocks by a
+second hash, so every document meets every reference block without meeting every
 other document.  Blocks get packed arrays rather than rows: a batch of documents
 sends each distinct window once, with its first document, so a passage that a
-third of all documents share costs one entry per batch.  Fingerprints have 64
-bits; two different windows share one with a probability of 2**-64.
+third of all documents share costs one entry per batch.
+
+Two windows count as equal if both hashes say so: 64 bits are sent, and the block
+stands for 6 more, or for up to 20 as the documents grow.  Of 10**13 different
+windows, some 100 TB of text, two or three pairs are expected to be taken for equal.
 """
 
 from __future__ import annotations
@@ -61,9 +64,16 @@ def _later(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return later, first
 
 
-def _send(prints: np.ndarray, ids: np.ndarray, blocks: int, salt: int) -> pa.RecordBatch:
+def _blocks_of(hashes: np.ndarray, window: int, blocks: int) -> np.ndarray:
+    """The reference block of every window, from the sum of its words' hashes, which its fingerprint doesn't tell."""
+    upto = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes, out=upto[1:])
+    sums = upto[window:] - upto[:-window]
+    return ((sums >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
+
+
+def _send(prints: np.ndarray, ids: np.ndarray, block: np.ndarray, blocks: int, salt: int) -> pa.RecordBatch:
     later, first = _later(prints, ids)
-    block = ((prints >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
     rows = []
     for found, chosen in ((False, first), (True, later)):
         at = np.flatnonzero(chosen)
@@ -86,21 +96,23 @@ def _send(prints: np.ndarray, ids: np.ndarray, blocks: int, salt: int) -> pa.Rec
 
 def _fingerprints(blocks: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints, ids, held, salt = [], [], 0, 0
+        prints, ids, places, held, salt = [], [], [], 0, 0
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
             for words in split_words(batch.column(1)):
                 starts = window_starts(words.bounds, window)
                 if len(starts):
                     counts = np.maximum(np.diff(words.bounds) - window + 1, 0)
-                    prints.append(window_hashes(words.hashes(), window)[starts])
+                    hashes = words.hashes()
+                    prints.append(window_hashes(hashes, window)[starts])
+                    places.append(_blocks_of(hashes, window, blocks)[starts])
                     ids.append(np.repeat(doc_ids[words.first_row:words.first_row + words.n_texts], counts))
                     held += len(starts)
                 if held >= BATCH_WINDOWS:
-                    yield _send(np.concatenate(prints), np.concatenate(ids), blocks, salt)
-                    prints, ids, held, salt = [], [], 0, salt + 1
+                    yield _send(*map(np.concatenate, (prints, ids, places)), blocks, salt)
+                    prints, ids, places, held, salt = [], [], [], 0, salt + 1
         if held:
-            yield _send(np.concatenate(prints), np.concatenate(ids), blocks, salt)
+            yield _send(*map(np.concatenate, (prints, ids, places)), blocks, salt)
     return run
 
 

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from slocast.llm.passages import remove_repeated_passages
+from slocast.llm.passages import _blocks_of, remove_repeated_passages
+from slocast.llm.words import window_hashes
 
 
 def plain(rows, window):
@@ -44,3 +46,14 @@ def test_equals_plain_version(spark, window):
 def test_no_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, known int, id string, n_words string")
     assert remove_repeated_passages(docs).collect() == []
+
+
+def test_windows_with_one_fingerprint_go_to_different_blocks():
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(0, 1 << 63, 200_000, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    prints, block = window_hashes(hashes, 13), _blocks_of(hashes, 13, 1 << 10)
+    assert len(block) == len(prints)
+    assert np.bincount(block, minlength=1 << 10).min() > 100
+    # Windows whose fingerprints begin alike are spread as widely as any others.
+    alike = block[prints >> np.uint64(56) == 7]
+    assert len(np.unique(alike)) > 500
