@@ -18,15 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slocast.llm.batches import add_results, quoted
+from slocast.llm.batches import add_results, free_name, quoted
 from slocast.llm.words import (
     ALPHANUMERIC, Words, covered, ranges, split_words, window_hashes, window_starts,
 )
-from slocast.session import scratch_path, ship_package
+from slocast.session import ship_package
+from slocast.sources.sinks import stored
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -203,6 +205,33 @@ def _join_hits(a: Column, b: Column) -> Column:
     return F.aggregate(F.array_sort(F.concat(a, b)), F.slice(a, 1, 0), add)
 
 
+def _hits_only(sent):
+    """Hits and items of those texts that have any, under the texts' digests."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, n_hit, hits, items = sent.value.mark(batch.column(1))
+            hit = pc.greater(n_hit, 0)
+            yield pa.RecordBatch.from_arrays([x.filter(hit) for x in (batch.column(0), hits, items)],
+                                             names=["digest", "hits", "items"])
+    return run
+
+
+def _add_hits(marked: DataFrame, name: str, digest: str, found: DataFrame) -> DataFrame:
+    """``marked`` with the hits that ``found`` has for the same texts added to its column ``name``."""
+    more = free_name(marked, f"{name}_more")
+    found = found.groupBy(F.col("digest").alias(digest)).agg(F.struct(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items")).alias(more))
+    own, other = F.col(quoted(name)), F.col(more)
+    hits = _join_hits(own["hits"], other["hits"])
+    joined = F.struct(
+        own["n_words"].alias("n_words"),
+        F.aggregate(hits, F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"]).alias("n_hit"),
+        hits.alias("hits"), F.array_sort(F.array_union(own["items"], other["items"])).alias("items"))
+    result = F.when(other.isNull(), own).otherwise(joined).alias(name)
+    return marked.join(found, digest, "left").select(
+        *[result if c == name else F.col(quoted(c)) for c in marked.columns if c != digest])
+
+
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", name: str = "contamination",
                        window: int = WINDOW_WORDS, keep_text: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with a struct ``name``: ``n_words``, ``n_hit``, ``hits`` and ``items``.
@@ -213,40 +242,35 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     item with fewer words than the window is one window; one without words is never
     found.  Null and empty texts have no words and no hits.  Rows are judged one by
     one, so repeated rows get the same result.  An item without an id marks words but
-    is not named.  A column called ``name`` is replaced.
+    is not named.  A column called ``name`` is replaced; all others stay as they are.
+
+    Each block of items is a pass of its own over the texts, so that tasks hold one at a
+    time.  Passes before the last keep only the hits, once for equal texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
-    done = None
+    text, digest, found = F.col(quoted(text_col)), free_name(docs, f"{name}_digest"), None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         part = part.distinct().toArrow()
         index = Items(part["id"].to_pylist(), part["text"], window)
         shingles = [(w.width, w.shingles) for w in index.sizes]
-        counts = docs.select(quoted(text_col)).mapInArrow(_count(shingles), "size int, shingle bigint, n bigint") \
+        counts = docs.select(text).mapInArrow(_count(shingles), "size int, shingle bigint, n bigint") \
             .groupBy("size", "shingle").agg(F.sum("n").alias("n"))
         index.order_by_rarity([tuple(r) for r in counts.collect()])
         sent = spark.sparkContext.broadcast(index)
-        last = block == blocks - 1
-        fresh = add_results(docs if done is None else done, text_col, name if done is None else "_next", RESULT,
-                            lambda texts, sent=sent: sent.value.mark(texts), keep_text or not last)
-        if done is not None:
-            both = _join_hits(F.col(name)["hits"], F.col("_next")["hits"])
-            fresh = fresh.withColumn("_hits", both).withColumn(name, F.struct(
-                F.col("_next")["n_words"].alias("n_words"),
-                F.aggregate("_hits", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"]).alias("n_hit"),
-                F.col("_hits").alias("hits"),
-                F.array_sort(F.array_union(F.col(name)["items"], F.col("_next")["items"])).alias("items"),
-            )).drop("_next", "_hits")
-        if not last:   # each block of items is a pass of its own, so that tasks hold one at a time
-            path = scratch_path(spark, "contamination")
-            fresh.write.parquet(path)
-            fresh = spark.read.parquet(path)
-        done = fresh
-    return done
+        if block < blocks - 1:
+            hits = docs.select(F.unhex(F.sha2(text, 256)), text).mapInArrow(
+                _hits_only(sent), "digest binary, hits array<struct<start:bigint,end:bigint>>, items array<string>")
+            hits = stored(hits.dropDuplicates(["digest"]), "contamination")
+            found = hits if found is None else found.unionByName(hits)
+    if found is not None:
+        docs = docs.withColumn(digest, F.unhex(F.sha2(text, 256)))
+    marked = add_results(docs, text_col, name, RESULT, lambda texts: sent.value.mark(texts), keep_text)
+    return marked if found is None else _add_hits(marked, name, digest, found)
 
 
 def is_contaminated(result: Column, percent: int = 5) -> Column:

@@ -48,6 +48,20 @@ def test_equals_plain_search(spark, block_bytes):
         assert sum(x.end - x.start for x in r.hits) == r.n_hit
 
 
+def test_columns_of_the_caller_stay(spark):
+    docs = spark.createDataFrame([(1, "one two three", "a", "b", "c"), (2, None, "d", None, "e")],
+                                 "doc_id bigint, text string, contamination_digest string, contamination_more string, `_next` string")
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(["two three", "one two", "three", "four"])],
+                                  "item_id bigint, text string")
+    for keep_text in (True, False):
+        got = mark_contamination(docs, items, block_bytes=8, keep_text=keep_text)
+        assert got.columns == [c for c in docs.columns if keep_text or c != "text"] + ["contamination"]
+        first, second = got.orderBy("doc_id").collect()
+        assert (*first[-4:-1], *second[-4:-1]) == ("a", "b", "c", "d", None, "e")
+        assert (first.contamination.n_hit, first.contamination["items"]) == (3, ["0", "1", "2"])
+        assert (second.contamination.n_words, second.contamination.n_hit) == (0, 0)
+
+
 def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     items = spark.createDataFrame([], "item_id bigint, text string")
