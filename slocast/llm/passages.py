@@ -18,7 +18,7 @@ windows, some 100 TB of text, two or three pairs are expected to be taken for eq
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
 MIN_BLOCKS = 64
 BATCH_WINDOWS = 1_000_000
+PART_WINDOWS = 500_000
 
 _SENT = pa.schema([("block", pa.int32()), ("found", pa.bool_()), ("ids", pa.binary()),
                    ("counts", pa.binary()), ("prints", pa.binary())])
@@ -49,6 +50,20 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses well where numbers are alike."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(kind: type) -> Callable[[pa.Buffer], np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return lambda b: np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(size, -1).T).view(kind)[:, 0]
+
+
+def _joined(column: pa.ChunkedArray, unpack: Callable[[pa.Buffer], np.ndarray]) -> np.ndarray:
+    return np.concatenate([unpack(packed.as_buffer()) for packed in column])
+
+
 def _later(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows have an equal one in a smaller id, and one entry of the first id per window."""
     order = np.argsort(prints)
@@ -77,18 +92,20 @@ def _send(prints: np.ndarray, ids: np.ndarray, block: np.ndarray, blocks: int, s
     rows = []
     for found, chosen in ((False, first), (True, later)):
         at = np.flatnonzero(chosen)
+        if not len(at):
+            continue
         if found:   # already decided here: any block can pass them on
             where = ((ids[at] + salt) % blocks).astype(np.int32)
         else:
             where = block[at]
         order = np.argsort(where, kind="stable")
         at, where = at[order], where[order]
-        run = _runs(where, ids[at]) if len(at) else at
+        run = _runs(where, ids[at])
         counts = np.diff(np.append(run, len(at))).astype(np.int32)
-        edges = _runs(where[run]) if len(run) else run
+        edges = _runs(where[run])
         for lo, hi in zip(edges, np.append(edges[1:], len(run)), strict=True):
             a, b = run[lo], run[hi] if hi < len(run) else len(at)
-            rows.append((where[a], found, ids[at[run[lo:hi]]].tobytes(), counts[lo:hi].tobytes(),
+            rows.append((where[a], found, _planes(ids[at[run[lo:hi]]]), _planes(counts[lo:hi]),
                          prints[at[a:b]].tobytes()))
     return pa.RecordBatch.from_arrays(
         [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(_SENT)], schema=_SENT)
@@ -119,20 +136,20 @@ def _fingerprints(blocks: int, window: int):
 def _look_up(table: pa.Table) -> pa.Table:
     """The windows of one reference block that an earlier document has, by document."""
     found = table["found"].to_numpy(zero_copy_only=False)
-    unpack = lambda name, kind, rows: np.frombuffer(b"".join(table[name].take(rows).to_pylist()), kind)
-    ids, prints = [], []
-    for passed_on in (True, False):
-        rows = pa.array(np.flatnonzero(found == passed_on))
-        if not len(rows):
-            continue
-        who = np.repeat(unpack("ids", np.int64, rows), unpack("counts", np.int32, rows))
-        what = unpack("prints", np.uint64, rows)
-        if not passed_on:
-            later, _ = _later(what, who)
-            who, what = who[later], what[later]
-        ids.append(who)
-        prints.append(what)
-    ids, prints = np.concatenate(ids), np.concatenate(prints)
+    prints = _joined(table["prints"], lambda b: np.frombuffer(b, np.uint64))
+    ids = np.repeat(_joined(table["ids"], _from_planes(np.int64)),
+                    _joined(table["counts"], _from_planes(np.int32)))
+    sizes = [len(p.as_buffer()) // 8 for p in table["prints"]]
+    passed_on = np.repeat(found, sizes)
+    known = passed_on.copy()
+    # Sorting takes many times the memory of what is sorted, so the block is sorted in parts.
+    parts = -(-len(prints) // PART_WINDOWS)
+    part = ((prints >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.uint16)
+    for k in range(parts):
+        at = np.flatnonzero((part == k) & ~passed_on)
+        if len(at):
+            known[at] = _later(prints[at], ids[at])[0]
+    ids, prints = ids[known], prints[known]
     if not len(ids):
         return _KNOWN.empty_table()
     order = np.argsort(ids, kind="stable")

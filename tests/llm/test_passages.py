@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from slocast.llm import passages
 from slocast.llm.passages import _blocks_of, remove_repeated_passages
 from slocast.llm.words import window_hashes
 
@@ -57,3 +59,19 @@ def test_windows_with_one_fingerprint_go_to_different_blocks():
     # Windows whose fingerprints begin alike are spread as widely as any others.
     alike = block[prints >> np.uint64(56) == 7]
     assert len(np.unique(alike)) > 500
+
+
+def test_texts_that_share_nothing_stay_whole(spark):
+    texts = [(i, " ".join(f"w{i}-{k}" for k in range(20))) for i in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    assert sorted(tuple(r) for r in remove_repeated_passages(docs).collect()) == [(i, 20, 0, t) for i, t in texts]
+
+
+def test_a_large_block_is_sorted_in_parts(monkeypatch):
+    rng = np.random.default_rng(4)
+    sent = [passages._send(rng.integers(0, 1 << 62, 4000, dtype=np.uint64) // np.uint64(1 << 50) << np.uint64(50),
+                           np.repeat(np.arange(k, k + 400), 10), np.zeros(4000, np.int32), 1, k) for k in range(5)]
+    block = pa.Table.from_batches(sent)
+    whole = passages._look_up(block)
+    monkeypatch.setattr(passages, "PART_WINDOWS", 700)
+    assert whole.num_rows > 300 and passages._look_up(block) == whole
