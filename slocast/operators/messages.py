@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slocast.functions.joins import gather
 from slocast.functions.parsing import epoch_to_timestamp, trim_space
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -41,6 +42,11 @@ def _field(text: Column, i: int, n: int) -> Column:
     return trim_space(part)
 
 
+def _once(parsed: DataFrame) -> DataFrame:
+    """Parsed messages without copies, which are gathered by their place in the topic."""
+    return gather(parsed, "partition", "offset").distinct()
+
+
 def classify_stat_messages(raw: DataFrame) -> DataFrame:
     """Attach parsed fields and a reject reason (NULL when valid) to every row."""
     df = raw.select(
@@ -107,13 +113,13 @@ def valid_stats(classified: DataFrame, dedupe: bool = True) -> DataFrame:
         "topic", "series_id", "ts", "cpu", "mem", "partition", "offset")
     if dedupe:
         # Copies of a message are whole-row copies, so they parse to equal rows.
-        df = df.distinct()
+        df = _once(df)
     return df.drop("topic")
 
 
 def parse_stats_with_broker_time(raw: DataFrame) -> DataFrame:
     df = classify_stat_messages(raw).where(F.col("reason").isNull())
-    return df.select("topic", "series_id", "ts", "cpu", "mem", "partition", "offset", "broker_ts").distinct()
+    return _once(df.select("topic", "series_id", "ts", "cpu", "mem", "partition", "offset", "broker_ts"))
 
 
 def parse_responses(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -129,13 +135,13 @@ def valid_responses(classified: DataFrame, dedupe: bool = True) -> DataFrame:
     df = classified.where(F.col("reason").isNull()).select(
         "topic", "series_id", "ts", "response_ms", "partition", "offset")
     if dedupe:
-        df = df.distinct()
+        df = _once(df)
     return df.drop("topic")
 
 
 def parse_responses_with_broker_time(raw: DataFrame) -> DataFrame:
     df = classify_response_messages(raw).where(F.col("reason").isNull())
-    return df.select("topic", "series_id", "ts", "response_ms", "partition", "offset", "broker_ts").distinct()
+    return _once(df.select("topic", "series_id", "ts", "response_ms", "partition", "offset", "broker_ts"))
 
 
 def message_rejects(stat_raw: DataFrame, response_raw: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def test_more_messages_get_more_tasks(topics, monkeypatch):
     monkeypatch.setattr(joins, "GATHER_BYTES", 1000)
     stats, responses = topics
     rollup = R.rollup(M.parse_stats(stats, dedupe=False), M.parse_responses(responses, dedupe=False))
-    for df in (rollup,):
+    for df in (rollup, M.parse_responses(responses), M.parse_stats_with_broker_time(stats)):
         assert df.count() == 3000
         assert df.rdd.getNumPartitions() > 20
 
