@@ -30,6 +30,11 @@ def test_more_messages_get_more_tasks(topics, monkeypatch):
         assert df.rdd.getNumPartitions() > 20
 
 
+def test_a_value_is_parsed_once(topics):
+    for df in (M.parse_stats(topics[0], dedupe=False), M.parse_responses(topics[1], dedupe=False)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_rows_of_no_table_are_gathered_too(spark):
     df = spark.createDataFrame([(1,), (1,), (2,)], "a int")
     assert joins.gather_tasks(df) is None or joins.gather_tasks(df) >= 1
