@@ -1,12 +1,11 @@
 """The aggregator service: a streaming per-second rollup of both topics.
 
-Both topics are parsed, watermarked on event time (6 s by default) and
-unioned.  Each has a watermark of its own and the slower one counts, as the
-topics differ in size and one may be read ahead of the other.  Copies of a message are dropped while its second is open; one
-aggregation per (host, 1-second window) then folds the last sample and the
-latency statistics together, and append mode emits each second exactly once,
-when the watermark passes its end.  Messages whose second has already been
-emitted are dropped, never revised.
+A second is over once both topics have messages from more than the delay (6 s by default) later;
+the slower topic counts, as the topics differ in size and one may be read ahead of the other.
+Each micro-batch rolls up the seconds that it ends with the batch operators and leaves the
+messages of the others in a table named after it, which the next one reads.  So what is kept
+between micro-batches is a few seconds of messages, however large a backlog is.  Each second is
+emitted once; messages that come after that are dropped, and the second is never revised.
 
 Each micro-batch is written by ``foreachBatch`` into folders named after the
 batch id (rollup table, JSON-lines archive, topic dump or Kafka), so a batch
@@ -17,70 +16,73 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slocast import SLO_MS
 from slocast.functions.time import utc_date
 from slocast.operators import messages as M
+from slocast.operators import rollup as R
+from slocast.session import scratch_path
 from slocast.sources.archive import write_rollup_archive
-from slocast.sources.tables import REJECT_TABLE_SCHEMA, ROLLUP_TABLE_SCHEMA
+from slocast.sources.tables import MESSAGE_TABLE_SCHEMA, REJECT_TABLE_SCHEMA, ROLLUP_TABLE_SCHEMA
 from slocast.sources.topics import batch_header, read_topic_dump, write_topic, write_topic_dump
-from slocast.sources.versioned import PartitionedTable, merge_batches, path_exists
+from slocast.sources.versioned import PartitionedTable, merge_batches, path_exists, remove_folder
+from slocast.streaming.tails import read_batch, write_batch
 
 ROLLUP_COLUMNS = ["series_id", "ts", "cpu", "mem", "summation", "count", "max", "violations", "mean",
                   "violation"]
+LATEST_SCHEMA = "kind string, latest bigint"
+# What a rollup needs of a message.
+MESSAGES = T.StructType([f for f in MESSAGE_TABLE_SCHEMA.fields if f.name not in ("topic", "broker_ts")])
 
 
-def stream_rollup(stat_raw: DataFrame, response_raw: DataFrame, delay: str = "6 seconds",
-                  slo_ms: int = SLO_MS) -> DataFrame:
-    """Streaming rollup rows (append mode) from two streaming message DataFrames."""
-    s = M.classify_stat_messages(stat_raw).where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "series_id", "ts", "cpu", "mem",
-        F.lit(None).cast("bigint").alias("response_ms"), F.lit(True).alias("is_sample"))
-    r = M.classify_response_messages(response_raw).where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "series_id", "ts", F.lit(None).cast("int").alias("cpu"),
-        F.lit(None).cast("int").alias("mem"), "response_ms", F.lit(False).alias("is_sample"))
-    u = (s.withWatermark("ts", delay).unionByName(r.withWatermark("ts", delay))
-         .withColumn("second", F.window("ts", "1 second"))
-         .dropDuplicates(["topic", "partition", "offset", "second"]))
-    counted = ~F.col("is_sample") & (F.col("response_ms") > 0)
-    agg = u.groupBy("series_id", "second").agg(
-        F.max_by(F.struct("cpu", "mem"), F.when(F.col("is_sample"), F.struct("offset", "partition"))).alias("w"),
-        F.count_if("is_sample").alias("_samples"),
-        F.try_sum(F.when(counted, F.col("response_ms"))).alias("summation"),
-        F.count_if(counted).alias("count"),
-        F.max(F.when(counted, F.col("response_ms"))).alias("max"),
-        F.count_if(counted & (F.col("response_ms") >= slo_ms)).alias("violations"))
-    out = agg.where((F.col("_samples") > 0) & (F.col("count") > 0) & (F.col("w.cpu") != 0))
-    return out.select(
-        "series_id", F.col("second.start").alias("ts"), F.col("w.cpu").alias("cpu"),
-        F.col("w.mem").alias("mem"), "summation", "count", "max", "violations",
-        F.expr("summation div count").alias("mean"),
-    ).withColumn("violation", (F.col("violations") > 0) | (F.col("mean") >= slo_ms))
-
-
-def _publish_batch(out_dir: str, servers: str | None, topic: str, then: Callable[[DataFrame, int], None] | None):
+def _is_over(latest: dict[str, int], delay: str) -> Column:
+    """Whether a message's second is over, by the ``latest`` event second of each kind of message."""
+    if len(latest) < 2:
+        return F.lit(False)
+    return F.col("ts") <= F.expr(f"timestamp_seconds({min(latest.values())}) - interval {delay} - interval 1 second")
+
+
+def roll_up_batch(fresh: DataFrame, batch_id: int, folder: str, delay: str = "6 seconds", slo_ms: int = SLO_MS) -> DataFrame:
+    """Rollups of the seconds that end with a micro-batch of typed messages; what the next one needs is kept in ``folder``.
+
+    ``fresh`` is read several times.
+    """
+    before = read_batch(fresh, f"{folder}/latest", batch_id - 1, LATEST_SCHEMA)
+    seen = fresh.groupBy("kind").agg(F.max(F.unix_seconds("ts")).alias("latest")).unionByName(before)
+    write_batch(seen.groupBy("kind").agg(F.max("latest").alias("latest")), f"{folder}/latest", batch_id)
+    after = read_batch(fresh, f"{folder}/latest", batch_id, LATEST_SCHEMA)
+    was_over, is_over = (_is_over({r["kind"]: r["latest"] for r in at.collect()}, delay) for at in (before, after))
+    messages = fresh.where(~was_over).unionByName(read_batch(fresh, f"{folder}/open", batch_id - 1, MESSAGES))
+    write_batch(messages.where(~is_over), f"{folder}/open", batch_id)
+    ended = messages.where(is_over)
+    return R.rollup(ended.where("kind = 'sample'"), ended.where("kind = 'response'"), slo_ms)
+
+
+def _serve_batch(out_dir: str, delay: str, servers: str | None, topic: str, then: Callable[[DataFrame, int], None] | None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            part = f"batch_id={batch_id}"
-            batch.withColumn("date", utc_date(F.col("ts"))).write.mode("overwrite") \
-                 .partitionBy("date").parquet(f"{out_dir}/rollups/{part}")
-            body = F.to_json(F.struct(
-                F.unix_seconds("ts").alias("timestamp"), "cpu", "mem", "summation", "count", "max",
-                "violations", "mean"))
-            wire = batch.select("series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"),
-                                batch_header(batch_id).alias("headers"))
-            write_rollup_archive(wire, f"{out_dir}/archive/{part}", mode="overwrite", append=batch_id)
-            if servers:
-                write_topic(wire, servers, topic)
-            else:
-                write_topic_dump(wire, f"{out_dir}/topic/{part}", topic, mode="overwrite")
-            if then:
-                then(batch, batch_id)
-        finally:
-            batch.unpersist()
+        spark, part = batch.sparkSession, f"batch_id={batch_id}"
+        # Parsed once; each kind of message is then read by itself.
+        staged = scratch_path(spark, "arrived")
+        batch.write.partitionBy("kind").parquet(staged)
+        fresh = spark.read.schema(MESSAGES).parquet(staged)
+        roll_up_batch(fresh, batch_id, f"{out_dir}/state", delay).withColumn("date", utc_date(F.col("ts"))) \
+            .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/rollups/{part}")
+        remove_folder(spark, staged)    # made above
+        rollups = spark.read.schema(ROLLUP_TABLE_SCHEMA).parquet(f"{out_dir}/rollups/{part}").select(*ROLLUP_COLUMNS)
+        body = F.to_json(F.struct(
+            F.unix_seconds("ts").alias("timestamp"), "cpu", "mem", "summation", "count", "max", "violations", "mean"))
+        wire = rollups.select("series_id", "ts", F.encode("series_id", "UTF-8").alias("key"), body.alias("value"),
+                              batch_header(batch_id).alias("headers"))
+        write_rollup_archive(wire, f"{out_dir}/archive/{part}", mode="overwrite", append=batch_id)
+        if servers:
+            write_topic(wire, servers, topic)
+        else:
+            write_topic_dump(wire, f"{out_dir}/topic/{part}", topic, mode="overwrite")
+        if then:
+            then(rollups, batch_id)
     return run
 
 
@@ -116,9 +118,8 @@ def serve_rollups(stats: DataFrame, responses: DataFrame, out_dir: str, checkpoi
     ``then`` gets the rollups of each micro-batch and its number after they are published.  A
     micro-batch that is run again after a restart has the same number and the same rollups.
     """
-    writer = (stream_rollup(stats, responses, delay).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_publish_batch(out_dir, servers, topic, then)))
+    writer = (M.typed_messages(stats, responses).select(*MESSAGES.names).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_serve_batch(out_dir, delay, servers, topic, then)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slocast import SLO_MS
 from slocast.operators.archive import RECORD_COLUMNS, classify_lines, number_records
 from slocast.operators.rollup import flag_slo
-from slocast.sources.sinks import stored
+from slocast.sources.sinks import no_rows, stored
 
 RECORD_SCHEMA = ("series_id string, seq bigint, ts timestamp, cpu double, mem double, violations bigint, mean bigint, "
                  "violation boolean")
@@ -41,7 +41,7 @@ def accept_in_order(lines: DataFrame, reached: DataFrame) -> DataFrame:
 def read_batch(like: DataFrame, folder: str, batch_id: int, schema: str) -> DataFrame:
     """What a micro-batch left below ``folder``; the one before the first left nothing."""
     spark = like.sparkSession
-    return spark.read.schema(schema).parquet(f"{folder}/{batch_id}") if batch_id >= 0 else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{batch_id}") if batch_id >= 0 else no_rows(spark, schema)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

@@ -6,6 +6,7 @@ from slocast.functions import joins
 from slocast.operators import messages as M
 from slocast.operators import rollup as R
 from slocast.sources.tables import MESSAGE_SCHEMA
+from slocast.streaming import rollup_service
 
 
 @pytest.fixture
@@ -30,6 +31,16 @@ def test_more_messages_get_more_tasks(topics, monkeypatch):
         assert df.rdd.getNumPartitions() > 20
 
 
+def test_a_backlog_leaves_only_open_seconds(topics, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "GATHER_BYTES", 1000)
+    typed = M.typed_messages(*topics).select(*rollup_service.MESSAGES.names)
+    rollups = rollup_service.roll_up_batch(typed, 0, f"{tmp_path}/state")
+    assert rollups.count() == 2993
+    assert rollups.rdd.getNumPartitions() > 20
+    # Seven seconds with a sample and a response, each stored twice.
+    assert typed.sparkSession.read.parquet(f"{tmp_path}/state/open/0").count() == 28
+
+
 def test_a_value_is_parsed_once(topics):
     for df in (M.parse_stats(topics[0], dedupe=False), M.parse_responses(topics[1], dedupe=False)):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
