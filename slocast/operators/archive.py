@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slocast import SLO_MS
+from slocast.functions.joins import gather
 from slocast.functions.parsing import epoch_to_timestamp, strict_long, strict_number, trim_space
 from slocast.operators.rollup import flag_slo
 from slocast.operators.sequence import number_rows, time_block
@@ -66,7 +67,7 @@ def classify_lines(archive: DataFrame) -> DataFrame:
 
 def latest_records(classified: DataFrame) -> DataFrame:
     """One record per ``(series_id, ts)``: the line with the greatest ``line_id``."""
-    recs = classified.where(F.col("kind") == "record")
+    recs = gather(classified.where(F.col("kind") == "record").drop("kind", "line"), "series_id", "ts")
     best = F.max_by(F.struct("line_id", "cpu", "mem", "violations", "mean"), F.col("line_id"))
     return (recs.groupBy("series_id", "ts").agg(best.alias("r"))
                 .select("series_id", "ts", "r.line_id", "r.cpu", "r.mem", "r.violations", "r.mean"))

@@ -3,9 +3,10 @@
 import pytest
 
 from slocast.functions import joins
+from slocast.operators import archive as A
 from slocast.operators import messages as M
 from slocast.operators import rollup as R
-from slocast.sources.tables import MESSAGE_SCHEMA
+from slocast.sources.tables import ARCHIVE_SCHEMA, MESSAGE_SCHEMA
 from slocast.streaming import rollup_service
 
 
@@ -31,6 +32,15 @@ def test_more_messages_get_more_tasks(topics, monkeypatch):
         assert df.rdd.getNumPartitions() > 20
 
 
+def test_archive_lines_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "GATHER_BYTES", 1000)
+    line = """concat('{"timestamp":', id, ',"cpu":5,"mem":6,"violations":0,"mean":3}') line"""
+    spark.range(3000).selectExpr("id line_id", "'web-1' series_id", line).coalesce(1).write.parquet(f"{tmp_path}/lines")
+    latest = A.latest_records(A.classify_lines(spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{tmp_path}/lines")))
+    assert latest.count() == 3000
+    assert latest.rdd.getNumPartitions() > 20
+
+
 def test_a_backlog_leaves_only_open_seconds(topics, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "GATHER_BYTES", 1000)
     typed = M.typed_messages(*topics).select(*rollup_service.MESSAGES.names)
