@@ -27,9 +27,11 @@ from slocast.operators.rollup import flag_slo
 from slocast.operators.sequence import number_rows, time_block
 from slocast.sources.sinks import stored
 
-RECORD_FIELDS = ["timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean"]
+# The fields that a record is made of; others are skipped unread.
+RECORD_FIELDS = ["timestamp", "cpu", "mem", "violations", "mean"]
 # Every field is read as text so that quoted and bare numbers, nulls and the
-# strings "None"/"null" can be told apart by explicit rules.
+# strings "None"/"null" can be told apart by explicit rules.  Turning a number
+# into text is most of the work of reading a line.
 LINE_SCHEMA = "array<struct<" + ", ".join(f"`{f}`: string" for f in RECORD_FIELDS) + ">>"
 RECORD_COLUMNS = ["series_id", "seq", "ts", "cpu", "mem", "violations", "mean", "violation"]
 

@@ -34,6 +34,8 @@ from slocast.streaming.tails import read_batch, write_batch
 ROLLUP_COLUMNS = ["series_id", "ts", "cpu", "mem", "summation", "count", "max", "violations", "mean",
                   "violation"]
 LATEST_SCHEMA = "kind string, latest bigint"
+# Partitions that a task writes side by side; beyond these it sorts its rows.
+OPEN_FILES = 4
 # What a rollup needs of a message.
 MESSAGES = T.StructType([f for f in MESSAGE_TABLE_SCHEMA.fields if f.name not in ("topic", "broker_ts")])
 
@@ -65,6 +67,8 @@ def _serve_batch(out_dir: str, delay: str, servers: str | None, topic: str, then
     def run(batch: DataFrame, batch_id: int) -> None:
         spark, part = batch.sparkSession, f"batch_id={batch_id}"
         # Parsed once; each kind of message is then read by itself.
+        # A task has messages of few kinds and days, so it keeps their files open instead of sorting by them.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
         staged = scratch_path(spark, "arrived")
         batch.write.partitionBy("kind").parquet(staged)
         fresh = spark.read.schema(MESSAGES).parquet(staged)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slocast import DEFAULT_THRESHOLD
 from slocast.operators.archive import classify_lines, latest_records
 from slocast.operators.transitions import STEPS, cpu_level, score_levels
+from slocast.sources.sinks import no_rows
 from slocast.sources.versioned import path_exists
 from slocast.streaming.archive_stream import read_archive_stream
 
@@ -30,7 +31,7 @@ def _score_next(fresh: DataFrame, batch_id: int, model: DataFrame, out_dir: str,
     spark = fresh.sparkSession
     before = f"{out_dir}/last/{batch_id - 1}"
     last = spark.read.schema(LAST_SCHEMA).parquet(before) if path_exists(spark, before) \
-        else spark.createDataFrame([], LAST_SCHEMA)
+        else no_rows(spark, LAST_SCHEMA)
     reached = last.groupBy("series_id").agg(F.max("ts").alias("reached"))
     fresh = fresh.join(reached, "series_id", "left").where("reached is null or ts > reached").drop("reached")
     rows = fresh.withColumn("fresh", F.lit(True)) \

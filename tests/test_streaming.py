@@ -157,6 +157,36 @@ def test_live_predictions_after_restart(spark, odd):
     assert sorted(alerts) == sorted((r.series_id, r.ts) for r in rows if r.alarm)
 
 
+def test_the_first_micro_batch_is_not_matched_with_earlier_ones(spark):
+    # Made-up records.
+    fresh = spark.range(20).selectExpr("'h' as series_id", "timestamp_seconds(id) as ts", "double(id) as cpu")
+    model = TR.shares(TR.learn_transitions(fresh.withColumn("seq", F.unix_seconds("ts") + 1)))
+    plans = []
+
+    def finish(scored):
+        plans.append(scored._jdf.queryExecution().optimizedPlan().toString())
+        return scored.select("series_id", "ts", "score")
+
+    out = tempfile.mkdtemp(prefix="slocast-first-")
+    for batch_id, part in enumerate([F.col("cpu") < 10, F.col("cpu") >= 8]):
+        scorer._score_next(fresh.where(part), batch_id, model, out, finish)
+    assert ["reached" in p and "Join" in p.split("InMemoryRelation")[1].split("Window")[0] for p in plans] == [False, True]
+    assert spark.read.parquet(f"{out}/scores").count() == 20
+
+
+def test_messages_are_staged_unsorted(spark, sf001, monkeypatch):
+    writers, option, roll_up = [], "spark.sql.maxConcurrentOutputFileWriters", streams.rollup_service.roll_up_batch
+
+    def spy(fresh, *args):
+        writers.append(int(fresh.sparkSession.conf.get(option)))
+        return roll_up(fresh, *args)
+
+    monkeypatch.setattr(streams.rollup_service, "roll_up_batch", spy)
+    assert streams.run_rollup_service(spark, sf001, tempfile.mkdtemp(prefix="slocast-staged-")).count() > 0
+    # One for each kind of message; the caller's session stays as it was.
+    assert writers and min(writers) >= 2 and spark.conf.get(option) == "0"
+
+
 def test_archive_replay_takes_slices_in_any_cut(spark, odd):
     work = tempfile.mkdtemp(prefix="slocast-replay-")
     wire = telemetry.rollup_wire(telemetry.rollup_frame(spark, odd)).cache()
